@@ -47,7 +47,8 @@ def as_order_lines(demand_with_rules: DataFrame) -> DataFrame:
 def supplier_order_lines(demand: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The order lines of all active suppliers. Pack rules are printed but change no quantity."""
     rules = products.select("sku", "is_active", "pack_size", "moq", "unit_of_measure")
-    lines = placeable(demand, suppliers, "supplier_name").join(rules, "sku", "left")
+    placed = placeable(demand.drop("pack_size", "moq"), suppliers, "supplier_name")
+    lines = placed.join(rules, "sku", "left")
     defaults = {"pack_size": 1, "moq": 1, "unit_of_measure": DEFAULT_UNIT}
     return as_order_lines(
         lines.withColumns({rule: if_active(rule, default) for rule, default in defaults.items()})

@@ -21,7 +21,7 @@ def next_day(*keys: str) -> Column:
 
 def days_around(start: int, end: int, key: str = "sku") -> WindowSpec:
     """The rows of the same key dated ``start`` to ``end`` days from this row, both included."""
-    return Window.partitionBy(key).orderBy("batch_date").rangeBetween(start, end)
+    return Window.partitionBy(key).orderBy(F.unix_date("batch_date")).rangeBetween(start, end)
 
 
 def calendar_length(rows: DataFrame) -> Column:

@@ -39,37 +39,41 @@ def daily_replenishment_run(
     lake_dir: str | None = None,
     day: str | date | None = None,
     stage: str | None = None,
+    resume: bool = False,
     policy: str = "round10",
-    thresholds: Thresholds = Thresholds(),
+    large_order: int = Thresholds.large_order,
+    high_value: int = Thresholds.high_value,
     database: str | None = None,
     masters: TableSource | None = None,
 ) -> DataFrame:
     """Run the whole batch, or one ``stage`` of it, and return each day's audit row.
 
-    The status is OK, NO_ORDERS, NO_STOCK, or INCOMPLETE while stages are still to run. Name a
-    catalog ``database`` to publish the aggregate too, and give ``masters`` to take products and
-    suppliers from elsewhere, such as the master database.
+    The status is OK, NO_ORDERS, NO_STOCK, or INCOMPLETE while stages are still to run. With
+    ``resume``, what the lake's log shows as finished is not redone. Name a catalog ``database``
+    to publish the aggregate too, and give ``masters`` to take products and suppliers from
+    elsewhere, such as the master database.
     """
     if stage == "publish" and database is None:
         raise ValueError("the publish stage needs a database to publish in")
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    thresholds = Thresholds(large_order, high_value)
     batch = DailyBatch(
         tables.orders, tables.stock, masters or tables, lake, policy, thresholds, database
     )
     days = batch.input_days() if day is None else [parse_day(day)]
-    batch.run(days, only=STAGES if stage is None else [stage])
+    batch.run(days, only=STAGES if stage is None else [stage], resume=resume)
     return batch.audit(days)
 
 
 DAILY_REPLENISHMENT_RUN_SQL = f"""
 WITH {DEMAND_CTES},
 days AS (
-    SELECT batch_date,
-           (SELECT count(*) FROM sales WHERE sales.batch_date = d.batch_date) AS skus_sold,
-           CASE WHEN skus_sold = 0 THEN 'NO_ORDERS'
+    SELECT batch_date, count(sku) AS skus_sold,
+           CASE WHEN count(sku) = 0 THEN 'NO_ORDERS'
                 WHEN batch_date NOT IN (SELECT batch_date FROM stock_snapshots) THEN 'NO_STOCK'
                 ELSE 'OK' END AS status
-    FROM (SELECT batch_date FROM store_orders UNION SELECT batch_date FROM stock_snapshots) d),
+    FROM (SELECT batch_date FROM store_orders UNION SELECT batch_date FROM stock_snapshots)
+    LEFT JOIN sales USING (batch_date) GROUP BY batch_date),
 figures AS (
     SELECT batch_date, count(sku) AS demand_rows, coalesce(sum(worth), 0)::DOUBLE AS demand_value,
            count(DISTINCT supplier_id) FILTER (is_active) AS supplier_orders,
@@ -85,17 +89,22 @@ FROM days LEFT JOIN figures USING (batch_date)"""
 
 
 def replenishment_resume(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, last_stage: str = "exceptions"
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, stop_after: str = "aggregate"
 ) -> DataFrame:
-    """Finish whatever the lake's log shows to be unfinished, and measure the stored stages.
+    """A restart drill: stop the batch after a stage, start it anew, and measure what is stored.
 
-    Finished stages are not redone, and half-written output is replaced. So wherever an earlier
-    run stopped, the lake ends up as after an unbroken run, and a further start changes nothing.
+    The second start knows only what the lake's log tells it. Finished stages are not redone and
+    half-written output is replaced, so the supplier orders are those of an unbroken run, and a
+    further start changes nothing.
     """
+    chain = ["aggregate", "demand", "orders"]
+    if stop_after not in chain:
+        raise ValueError(f"cannot stop after {stop_after!r}; choose from {chain}")
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    batch = DailyBatch(tables.orders, tables.stock, tables, lake)
-    wanted = list(STAGES)[: list(STAGES).index(last_stage) + 1]
-    batch.run(batch.input_days(), only=wanted, resume=True)
+    first, second = (DailyBatch(tables.orders, tables.stock, tables, lake) for _ in range(2))
+    days = first.input_days()
+    first.run(days, only=chain[: chain.index(stop_after) + 1], resume=True)
+    second.run(days, only=chain, resume=True)
     stored = {
         "aggregate": lake.sku_daily.read().select("batch_date", "total_quantity"),
         "demand": lake.net_demand.read().select("batch_date", "final_order_qty"),
