@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stockwright import plans
 from stockwright.functions.dates import parse_day
 from stockwright.plans.daily import daily_replenishment_run
+from stockwright.plans.ingest import daily_run_from_files
 from stockwright.session import build_session
 from stockwright.sources.database import MasterDatabase
 from stockwright.sources.day_table import WRITE_OPTIONS
@@ -31,7 +32,8 @@ def find_jobs() -> dict[str, Job]:
     """The jobs by name: the public functions in ``stockwright.plans`` that take a session first."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, job in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
+        module = importlib.import_module(found.name)
+        for name, job in inspect.getmembers(module, inspect.isfunction):
             takes_session = next(iter(inspect.signature(job).parameters), None) == "spark"
             if takes_session and job.__module__ == found.name and not name.startswith("_"):
                 jobs[name] = job
@@ -70,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         writer.options(**WRITE_OPTIONS.get(options.format, {})).save(options.output)
     else:
         result.show(options.show, truncate=False)
-    if options.job is daily_replenishment_run:
+    if options.job in (daily_replenishment_run, daily_run_from_files):
         return int(not result.filter(~F.col("status").isin("OK", "INCOMPLETE")).isEmpty())
     return 0
 

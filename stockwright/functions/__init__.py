@@ -1 +1 @@
-"""Column expressions that the operators share."""
+"""Column expressions and small helpers that the operators share."""

@@ -63,7 +63,7 @@ def score(traits: DataFrame, min_score: float) -> DataFrame:
     normal = F.coalesce("store", "chain")
     steps = {name: F.abs(F.col(name) - normal[name].mean) / normal[name].spread for name in TRAITS}
     distance = F.sqrt(sum(step * step for step in steps.values()))
-    named = (F.struct(step.alias("step"), F.lit(name).alias("trait")) for name, step in steps.items())
+    named = (F.struct(steps[name].alias("step"), F.lit(name).alias("trait")) for name in TRAITS)
     return rows.join(join_side(normals), "store_id", "left").select(
         *_ORDER,
         *_SIZE,

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import or_zero
+from stockwright.session import together
 from stockwright.sources.storage import materialize
 
 # k-means can settle on a poor split, so the best of several starts is kept.
@@ -51,11 +51,7 @@ def segment(profiles: DataFrame, count: int) -> DataFrame:
 
 
 def _best_split(points: DataFrame, count: int) -> KMeansModel:
-    @inheritable_thread_target(points.sparkSession)
-    def fit(seed: int) -> KMeansModel:
-        # Running until no centre moves makes every centre the mean of its segment.
-        until_settled = {"tol": 1e-9, "maxIter": 500}
-        return KMeans(k=count, seed=seed, predictionCol="segment", **until_settled).fit(points)
-
-    with ThreadPoolExecutor(_STARTS) as pool:
-        return min(pool.map(fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    # Running until no centre moves makes every centre the mean of its segment.
+    settings = {"k": count, "tol": 1e-9, "maxIter": 500, "predictionCol": "segment"}
+    fits = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(_STARTS))
+    return min(together(points.sparkSession, *fits), key=lambda model: model.summary.trainingCost)

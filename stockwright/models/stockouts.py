@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import last_day
+from stockwright.functions.frames import stacked
 from stockwright.functions.quantities import at_least, or_zero
 from stockwright.models.risk import with_risk
 from stockwright.operators.aggregate import daily_stock
-from stockwright.operators.quality import stacked
 from stockwright.operators.timeline import days_around
 from stockwright.sources.storage import materialize
 

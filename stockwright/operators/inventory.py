@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import last_day
+from stockwright.functions.frames import stacked
 from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, total
 from stockwright.operators.aggregate import DAY_AND_SKU, daily_stock
 from stockwright.operators.exceptions import is_low_stock
 from stockwright.operators.ordering import active
-from stockwright.operators.quality import stacked
+from stockwright.operators.ranking import running_total
 from stockwright.operators.timeline import by_day, days_around, next_day
 from stockwright.schemas import MONEY
 from stockwright.sources.storage import join_side
@@ -243,36 +244,29 @@ def state_changes(stock_totals: DataFrame, products: DataFrame) -> DataFrame:
     return states.filter(F.col("state") != F.col("previous_state"))
 
 
-def first_breaches(lines: DataFrame, stock: DataFrame, slot_minutes: int = 15) -> DataFrame:
+def first_breaches(lines: DataFrame, stock: DataFrame) -> DataFrame:
     """The first instant of each day at which a SKU's running sales exceed the morning's stock.
 
-    A best seller's day is never sorted as a whole. It is summed in time slots first, and only the
-    slots in which the stock can be passed are looked at instant by instant.
+    Most SKUs never sell that much, which their day's total shows. Only the others are followed
+    instant by instant, and a best seller's day is split over as many tasks as it needs.
     """
-    minutes = F.timestamp_diff("minute", F.col("batch_date").cast("timestamp_ntz"), "received_at")
-    slotted = lines.withColumn("slot", F.floor(minutes / slot_minutes))
-    slot_key = [*DAY_AND_SKU, "slot"]
-    morning, before = F.col("morning_stock"), F.col("sold_before")
-    through_day = Window.partitionBy(*DAY_AND_SKU).orderBy("slot")
-    earlier_slots = through_day.rowsBetween(Window.unboundedPreceding, -1)
-    passed_earlier = F.bool_or(before + F.col("sold") > morning).over(earlier_slots)
-    open_slots = (
-        slotted.groupBy(*slot_key)
-        .agg(total("quantity").alias("sold"), F.sum(at_least("quantity", 0)).alias("peak"))
+    morning = F.col("morning_stock")
+    at_risk = (
+        lines.groupBy(*DAY_AND_SKU)
+        .agg(F.sum(at_least("quantity", 0)).alias("peak"))
         .join(daily_stock(stock).withColumnRenamed("current_stock", "morning_stock"), DAY_AND_SKU)
-        .withColumn("sold_before", or_zero(F.sum("sold").over(earlier_slots)))
-        .withColumn("passed", passed_earlier.eqNullSafe(True))
-        .filter(~F.col("passed") & (before + F.col("peak") > morning))
-        .select(*slot_key, morning, before)
+        .filter(F.col("peak") > morning)
+        .drop("peak")
     )
-    through_slot = Window.partitionBy(*slot_key).orderBy("received_at")
-    return (
-        slotted.join(join_side(open_slots), slot_key)
-        .groupBy(*slot_key, "morning_stock", "sold_before", "received_at")
+    instants = (
+        lines.join(join_side(at_risk), DAY_AND_SKU)
+        .groupBy(*DAY_AND_SKU, morning, "received_at")
         .agg(total("quantity").alias("sold"))
-        .withColumn("running", before + F.sum("sold").over(through_slot))
+    )
+    return (
+        running_total(instants, DAY_AND_SKU, ["received_at"], running=F.col("sold"))
         .filter(F.col("running") > morning)
-        .groupBy(*DAY_AND_SKU, "morning_stock")
+        .groupBy(*DAY_AND_SKU, morning)
         .agg(
             F.min("received_at").alias("breach_at"),
             F.min_by("running", "received_at").alias("demand_at_breach"),

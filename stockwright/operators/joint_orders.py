@@ -45,7 +45,8 @@ class Costs:
 
         Demand is taken to be logistic: close to normal, with a closed form for the shortfall.
         """
-        surplus, scale = F.col("current_stock") + quantity - F.col("expected_demand"), F.col("scale")
+        scale = F.col("scale")
+        surplus = F.col("current_stock") + quantity - F.col("expected_demand")
         shortfall = at_least(-surplus, 0.0) + scale * F.log1p(F.exp(-F.abs(surplus) / scale))
         per_unit = self.holding * (surplus + shortfall) + self.shortage * shortfall
         return F.col("unit_price").cast("double") * per_unit

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import last_day
+from stockwright.functions.frames import stacked
 from stockwright.functions.labels import all_labels
 from stockwright.functions.quantities import at_least, or_zero, round_to_step, total, total_if
 from stockwright.operators.demand import ORDER_STEP
-from stockwright.operators.quality import stacked
 from stockwright.operators.timeline import by_day
 from stockwright.schemas import MONEY
 

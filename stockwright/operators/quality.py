@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from stockwright.functions.dates import last_day, strict_date
+from stockwright.functions.frames import labelled
 from stockwright.functions.items import item_count, items_quantity
 from stockwright.functions.labels import all_labels, first_label, is_true
 from stockwright.functions.quantities import is_finite, or_zero, total, total_if
@@ -18,16 +18,6 @@ from stockwright.operators.lines import is_on_time, order_lines
 from stockwright.operators.timeline import next_day
 
 
-def stacked(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of several frames together, matched by column name; absent columns are null."""
-    return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
-
-
-def labelled(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """``stacked`` with a first column that names the frame each row came from."""
-    return stacked(rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table."""
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from stockwright.functions.frames import small_frame
 from stockwright.operators.exceptions import Thresholds
 from stockwright.plans import stages
 from stockwright.plans.stages import Days, Outcomes
@@ -16,7 +17,7 @@ from stockwright.sources.catalog import Catalog
 from stockwright.sources.day_table import days_in
 from stockwright.sources.lake import AUDIT, Lake
 from stockwright.sources.run_log import DONE, SKIPPED, STARTED, Outcome, RunLog
-from stockwright.sources.tables import TableSource, small_frame
+from stockwright.sources.tables import TableSource
 
 # The stages in running order, each with the chain of stages whose output it rests on.
 STAGES = {
@@ -52,7 +53,7 @@ class DailyBatch:
 
     def input_days(self) -> list[date]:
         """Every day for which orders or stock have come in."""
-        return days_in(self.orders.select("batch_date").union(self.stock.select("batch_date")))
+        return days_in(self.orders, self.stock)
 
     def run(self, days: Days, only: Collection[str] = STAGES, resume: bool = False) -> None:
         """Run the stages in ``only`` for ``days``. With ``resume``, finished work is not redone.
@@ -109,9 +110,10 @@ class DailyBatch:
         outcomes = [self.outcome(stage, day) for stage in _AUDITED]
         sold, demand, orders, flagged = outcomes
         figures = {"skus_sold": sold.row_count if sold else None}
-        for outcome in outcomes:
-            if outcome is None or outcome.status != DONE:
-                return figures | {"status": outcome.status if outcome else "INCOMPLETE"}
+        if failures := [outcome.status for outcome in outcomes if outcome and outcome.failed]:
+            return figures | {"status": failures[0]}
+        if not all(outcome and outcome.status == DONE for outcome in outcomes):
+            return figures | {"status": "INCOMPLETE"}
         return figures | {
             "status": "OK",
             "demand_rows": demand.row_count,

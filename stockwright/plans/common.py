@@ -28,9 +28,9 @@ def demand_of(tables: Tables, policy: str = "round10") -> DataFrame:
     return demand.to_order(needs_of(tables), policy)
 
 
-def requested_days(day: str | date | None, rows: DataFrame) -> list[date]:
-    """The one day that was asked for, or every day of ``rows``."""
-    return days_in(rows) if day is None else [parse_day(day)]
+def requested_days(day: str | date | None, *tables: DataFrame) -> list[date]:
+    """The one day that was asked for, or every day of the tables."""
+    return days_in(*tables) if day is None else [parse_day(day)]
 
 
 def money_as_double(rows: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import parse_day
+from stockwright.functions.frames import labelled
 from stockwright.functions.quantities import total
 from stockwright.operators import aggregate, exceptions
 from stockwright.operators.exceptions import Thresholds
 from stockwright.operators.lines import sold_lines
-from stockwright.operators.quality import labelled
 from stockwright.plans import stages
 from stockwright.plans.batch import STAGES, DailyBatch
 from stockwright.plans.common import (
@@ -30,6 +30,7 @@ from stockwright.plans.common import (
 )
 from stockwright.sources.catalog import Catalog
 from stockwright.sources.lake import Lake
+from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables, TableSource
 
 
@@ -48,10 +49,11 @@ def daily_replenishment_run(
 ) -> DataFrame:
     """Run the whole batch, or one ``stage`` of it, and return each day's audit row.
 
-    The status is OK, NO_ORDERS, NO_STOCK, or INCOMPLETE while stages are still to run. With
-    ``resume``, what the lake's log shows as finished is not redone. Name a catalog ``database``
-    to publish the aggregate too, and give ``masters`` to take products and suppliers from
-    elsewhere, such as the master database.
+    The status is OK, INCOMPLETE while stages are still to run, or a failure: NO_ORDERS, NO_STOCK,
+    or NO_INPUT for a stage that was run before the one it rests on. With ``resume``, what the
+    lake's log shows as finished is not redone. Name a catalog ``database`` to publish the
+    aggregate too, and give ``masters`` to take products and suppliers from elsewhere, such as
+    the master database.
     """
     if stage == "publish" and database is None:
         raise ValueError("the publish stage needs a database to publish in")
@@ -194,8 +196,7 @@ def net_demand_calculation(
 ) -> DataFrame:
     """The demand stage: what to order per day and SKU, from the stored aggregate and the stock."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    arrivals = tables.orders.select("batch_date").union(tables.stock.select("batch_date"))
-    days = requested_days(day, arrivals)
+    days = requested_days(day, tables.orders, tables.stock)
     fill_in_aggregate(tables, lake, days)
     stages.report("demand", stages.demand_stage(lake, tables.stock, tables, days, policy))
     return money_as_double(lake.net_demand.read(days))
@@ -217,9 +218,8 @@ def supplier_order_generation(
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     days = requested_days(day, tables.orders)
     fill_in_demand(tables, lake, days)
-    lines = stages.order_lines_or_stand_in(lake.net_demand.read(days), tables)
-    lines = stages.store_orders(lake, lines, days)
-    stages.report("orders", stages.order_outcomes(lines, days))
+    lines = materialize(stages.order_lines_or_stand_in(lake.net_demand.read(days), tables))
+    stages.report("orders", stages.store_orders(lake, lines, days))
     return money_as_double(lines.drop("supplier_name"))
 
 
@@ -316,7 +316,7 @@ def fallback_supplier_orders(
     as in a new lake, it warns and carries on with stand-ins.
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    lines = stages.order_lines_or_stand_in(demand_of(tables), lake.masters)
+    lines = stages.order_lines_or_stand_in(materialize(demand_of(tables)), lake.masters)
     return money_as_double(lines).select(
         "batch_date",
         "supplier_id",

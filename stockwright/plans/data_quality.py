@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.frames import labelled, stacked
 from stockwright.operators import aggregate, estimates, quality
 from stockwright.operators.lines import order_lines
 from stockwright.plans import stages
 from stockwright.plans.common import SALES_CTES, VALID_ORDER_DATE
 from stockwright.plans.daily import fill_in_aggregate
+from stockwright.session import together
 from stockwright.sources.day_table import days_in
 from stockwright.sources.lake import Lake
 from stockwright.sources.storage import materialize
@@ -59,7 +61,7 @@ def duplicate_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         name: quality.duplicate_keys(tables.read(name), key).withColumnRenamed(key[0], "code")
         for name, key in BUSINESS_KEYS.items()
     }
-    return quality.labelled("table_name", repeated).select(
+    return labelled("table_name", repeated).select(
         "table_name", "code", "warehouse_id", "batch_date", "row_count"
     )
 
@@ -81,7 +83,7 @@ def orphan_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     pointing["store_orders"] = order_lines(tables.orders, missing_sku=None)
     used = {name: quality.codes_in(rows, FOREIGN_KEYS[name]) for name, rows in pointing.items()}
     known = (quality.codes_in(tables.read(owner), [code]) for code, owner in CODE_OWNERS.items())
-    return quality.orphans(quality.labelled("table_name", used), quality.stacked(known))
+    return quality.orphans(labelled("table_name", used), stacked(known))
 
 
 _ITEM_CODES = """(SELECT coalesce(item.sku, item.product_id) AS sku
@@ -105,7 +107,7 @@ def null_value_check(spark: SparkSession, data_dir: str) -> DataFrame:
         name: quality.missing_values(tables.read(name), columns)
         for name, columns in REQUIRED_COLUMNS.items()
     }
-    return quality.labelled("table_name", profiles)
+    return labelled("table_name", profiles)
 
 
 NULL_VALUE_CHECK_SQL = "\nUNION ALL ".join(
@@ -158,8 +160,12 @@ def order_line_validation(
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     days = days_in(tables.orders)
     lines = quality.with_line_faults(order_lines(tables.orders), tables.products)
-    lake.clean_lines.replace_days(lines.filter(~F.col("is_faulty")), days)
-    lake.faulty_lines.replace_days(lines.filter("is_faulty").hint("rebalance", "batch_date"), days)
+    clean, faulty = lines.filter(~F.col("is_faulty")), lines.filter("is_faulty")
+    together(
+        spark,
+        lambda: lake.clean_lines.replace_days(clean, days),
+        lambda: lake.faulty_lines.replace_days(faulty.hint("rebalance", "batch_date"), days),
+    )
     return lake.faulty_lines.read(days).select("batch_date", "order_id", "line_no", "sku", "faults")
 
 
@@ -185,11 +191,13 @@ def order_deduplication(
     """
     orders, lake = Tables(spark, data_dir).orders, Lake.at(spark, lake_dir)
     days = days_in(orders)
-    for table, rows in (
-        (lake.latest_orders, quality.latest_orders(orders)),
-        (lake.unidentified_orders, orders.filter(F.col("order_id").isNull())),
-    ):
-        table.replace_days(rows.hint("rebalance", "batch_date"), days)
+    latest = quality.latest_orders(orders).hint("rebalance", "batch_date")
+    unidentified = orders.filter(F.col("order_id").isNull()).hint("rebalance", "batch_date")
+    together(
+        spark,
+        lambda: lake.latest_orders.replace_days(latest, days),
+        lambda: lake.unidentified_orders.replace_days(unidentified, days),
+    )
     return lake.latest_orders.read(days).drop("items")
 
 
@@ -213,10 +221,13 @@ def late_order_restatement(
     Returns the corrections. Only days with late orders are rewritten.
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    fill_in_aggregate(tables, lake, days_in(tables.orders))
     lines = aggregate.lines_by_sales_date(tables.orders)
-    corrections = materialize(aggregate.late_corrections(lines))
-    days = days_in(corrections, "sales_date")
+    _, corrections = together(
+        spark,
+        lambda: fill_in_aggregate(tables, lake, days_in(tables.orders)),
+        lambda: materialize(aggregate.late_corrections(lines)),
+    )
+    days = days_in(corrections, column="sales_date")
     restated = aggregate.restate(lake.sku_daily.read(days), lines, corrections)
     stages.store_aggregate(lake, restated, days)
     return corrections
@@ -308,7 +319,8 @@ expected AS (
                AS batch_date
     FROM store_orders WHERE store_id IS NOT NULL GROUP BY store_id),
 silent AS (
-    SELECT *, batch_date - (row_number() OVER (PARTITION BY store_id ORDER BY batch_date))::INT AS run
+    SELECT *,
+           batch_date - (row_number() OVER (PARTITION BY store_id ORDER BY batch_date))::INT AS run
     FROM expected ANTI JOIN store_orders USING (store_id, batch_date))
 SELECT store_id, min(batch_date) AS gap_start, max(batch_date) AS gap_end,
        count(*)::INT AS gap_days, max(batch_date) = (FROM latest) AS still_open

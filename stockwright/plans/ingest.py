@@ -8,18 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.frames import labelled, stacked
 from stockwright.functions.quantities import total
 from stockwright.operators import aggregate, demand, ordering
 from stockwright.operators.lines import order_lines, sold_lines
-from stockwright.operators.quality import labelled
 from stockwright.plans import stages
-from stockwright.plans.common import DEMAND_CTES, SALES_CTES, money_as_double
+from stockwright.plans.batch import DailyBatch
+from stockwright.plans.common import DEMAND_CTES, SALES_CTES, money_as_double, requested_days
+from stockwright.plans.daily import DAILY_REPLENISHMENT_RUN_SQL
+from stockwright.session import together
 from stockwright.sources import landing, raw_files
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.day_table import days_in
+from stockwright.sources.day_table import DayTable, days_in
 from stockwright.sources.lake import Lake
 from stockwright.sources.storage import materialize
-from stockwright.sources.tables import Tables
+from stockwright.sources.tables import Tables, TableSource
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +41,17 @@ def accept_stock_files(lake: Lake, files: DataFrame, days: list[date]) -> DataFr
     return raw_files.good_stock(parsed)
 
 
+def accept_files(
+    lake: Lake, order_files: DataFrame, stock_files: DataFrame, days: list[date]
+) -> list[DataFrame]:
+    """The orders and the stock counts in the days' files. What cannot be loaded is quarantined."""
+    return together(
+        lake.spark,
+        lambda: raw_files.good_orders(accept_order_files(lake, order_files, days)),
+        lambda: materialize(accept_stock_files(lake, stock_files, days)),
+    )
+
+
 def _compact(rejects: DataFrame) -> DataFrame:
     """Rejects are thinly spread over all tasks; gather them so that they make few files."""
     return rejects.hint("rebalance", "batch_date")
@@ -49,7 +63,8 @@ arrays AS (
     WHERE CASE WHEN json_valid(file_text) THEN json_type(file_text) = 'ARRAY' END),
 good_files AS (
     SELECT * FROM arrays
-    WHERE list_has_all(['OBJECT', 'NULL'], json_type(doc, '$[*]') || json_type(doc, '$[*].items[*]'))
+    WHERE list_has_all(['OBJECT', 'NULL'],
+              json_type(doc, '$[*]') || json_type(doc, '$[*].items[*]'))
       AND list_has_all(['ARRAY', 'NULL'], json_type(doc, '$[*].items'))
       AND list_has_all(['VARCHAR', 'NULL'],
               json_type(doc, '$[*].order_id') || json_type(doc, '$[*].store_id')
@@ -126,12 +141,20 @@ STOCK_FILE_LOAD_SQL = f"WITH {STOCK_FILE_CTES} SELECT * FROM file_stock"
 def raw_file_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine and list the order files and stock lines that senders have to deliver again."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    order_days, stock_days = days_in(tables.order_files), days_in(tables.stock_files)
+
+    def quarantine(table: DayTable, files: DataFrame, rejects: DataFrame) -> DataFrame:
+        days = days_in(files)
+        table.replace_days(_compact(rejects), days)
+        return table.read(days).drop("raw_text")
+
     bad_files = raw_files.order_rejects(raw_files.parse_order_files(tables.order_files))
-    lake.rejected_order_files.replace_days(_compact(bad_files), order_days)
-    accept_stock_files(lake, tables.stock_files, stock_days)
-    bad_lines = lake.rejected_stock_lines.read(stock_days)
-    return lake.rejected_order_files.read(order_days).unionByName(bad_lines).drop("raw_text")
+    bad_lines = raw_files.stock_rejects(raw_files.parse_stock_files(tables.stock_files))
+    stored = together(
+        spark,
+        lambda: quarantine(lake.rejected_order_files, tables.order_files, bad_files),
+        lambda: quarantine(lake.rejected_stock_lines, tables.stock_files, bad_lines),
+    )
+    return stacked(stored)
 
 
 RAW_FILE_REJECTS_SQL = f"""
@@ -151,16 +174,25 @@ def replenishment_from_raw_files(
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     order_zone, stock_zone = lake.landed_order_files, lake.landed_stock_files
-    days = sorted(
-        {*landing.land(tables.order_files, order_zone), *landing.land(tables.stock_files, stock_zone)}
+    order_days, stock_days = together(
+        spark,
+        lambda: landing.land(tables.order_files, order_zone),
+        lambda: landing.land(tables.stock_files, stock_zone),
     )
-    good_files = accept_order_files(lake, landing.landed_files(order_zone, days), days)
-    sales = materialize(aggregate.daily_sales(sold_lines(raw_files.good_orders(good_files))))
-    stock = materialize(accept_stock_files(lake, landing.landed_files(stock_zone, days), days))
+    days = sorted({*order_days, *stock_days})
+    order_files, stock_files = (landing.landed_files(z, days) for z in (order_zone, stock_zone))
+    orders, stock = accept_files(lake, order_files, stock_files, days)
+    sales = materialize(aggregate.daily_sales(sold_lines(orders)))
     demand_rows = demand.to_order(demand.needs(sales, stock, tables.products))
-    lines = ordering.supplier_order_lines(demand_rows, tables.products, tables.suppliers)
-    lines = stages.store_orders(lake, lines, days)
-    stages.report("replenishment", stages.missing_inputs(days, sales, stock))
+    lines = materialize(
+        ordering.supplier_order_lines(demand_rows, tables.products, tables.suppliers)
+    )
+    placed, failures = together(
+        spark,
+        lambda: stages.store_orders(lake, lines, days),
+        lambda: stages.missing_inputs(days, sales, stock),
+    )
+    stages.report("replenishment", placed | failures)
     return money_as_double(lines).select(
         "batch_date", "supplier_id", "sku", "quantity_ordered", "line_total"
     )
@@ -182,6 +214,40 @@ WHERE suppliers.is_active AND quantity_ordered > 0
   AND batch_date IN (SELECT batch_date FROM file_stock)"""
 
 
+def daily_run_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    day: str | date | None = None,
+    policy: str = "round10",
+    database: str | None = None,
+    masters: TableSource | None = None,
+) -> DataFrame:
+    """Run the whole daily batch on the JSON order files and CSV stock files as they were sent.
+
+    It is ``daily_replenishment_run`` for a site that keeps no order and stock tables.
+    """
+    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    files = tables.order_files, tables.stock_files
+    days = requested_days(day, *files)
+    orders, stock = accept_files(lake, *(stages.on_days(days, kind) for kind in files), days)
+    batch = DailyBatch(orders, stock, masters or tables, lake, policy, database=database)
+    batch.run(days)
+    return batch.audit(days)
+
+
+DAILY_RUN_FROM_FILES_SQL = f"""
+WITH {ORDER_FILE_CTES}, {STOCK_FILE_CTES},
+stock_snapshots AS (FROM file_stock),
+store_orders AS (
+    SELECT batch_date, NULL AS received_at, order_id, store_id, order_date,
+           [struct_pack(sku, product_id := sku, quantity, unit_price)] AS items
+    FROM file_lines
+    UNION ALL BY NAME SELECT batch_date FROM order_files
+    UNION ALL BY NAME SELECT batch_date FROM stock_files)
+FROM ({DAILY_REPLENISHMENT_RUN_SQL})"""
+
+
 def order_day_reload(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load redelivered and new days into the order line table, and total it per day and SKU.
 
@@ -191,10 +257,16 @@ def order_day_reload(spark: SparkSession, data_dir: str, lake_dir: str | None =
     """
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     table = lake.order_lines
-    if new_days := sorted(set(days_in(tables.orders)) - set(table.days())):
-        lines = order_lines(stages.on_days(new_days, tables.orders))
-        table.replace_days(lines.withColumn("source", F.lit("TABLE")), new_days)
-    good_files = accept_order_files(lake, tables.order_files, days_in(tables.order_files))
+
+    def load_new_days() -> None:
+        if new_days := sorted(set(days_in(tables.orders)) - set(table.days())):
+            lines = order_lines(stages.on_days(new_days, tables.orders))
+            table.replace_days(lines.withColumn("source", F.lit("TABLE")), new_days)
+
+    files = tables.order_files
+    _, good_files = together(
+        spark, load_new_days, lambda: accept_order_files(lake, files, days_in(files))
+    )
     delivered = order_lines(raw_files.good_orders(good_files))
     table.replace_days(delivered.withColumn("source", F.lit("FILES")), days_in(good_files))
     return (
@@ -230,13 +302,20 @@ def lake_catalog_setup(
     for name, table in layout.items():
         catalog.register(name, table)
 
-    days = days_in(tables.orders.select("batch_date").union(tables.stock.select("batch_date")))
-    lake.raw_orders.replace_days(tables.orders, days)
-    lake.raw_stock.replace_days(tables.stock, days)
-    totals = stages.store_aggregate(lake, aggregate.sku_daily(sold_lines(tables.orders)), days)
-    need_rows = demand.needs(aggregate.sales_from_aggregate(totals), tables.stock, tables.products)
-    stages.store_demand(lake, demand.to_order(need_rows), days)
+    days = days_in(tables.orders, tables.stock)
 
+    def store_processed() -> None:
+        totals = stages.store_aggregate(lake, aggregate.sku_daily(sold_lines(tables.orders)), days)
+        sales = aggregate.sales_from_aggregate(totals)
+        need_rows = demand.needs(sales, tables.stock, tables.products)
+        stages.store_demand(lake, demand.to_order(need_rows), days)
+
+    together(
+        spark,
+        store_processed,
+        lambda: lake.raw_orders.replace_days(tables.orders, days),
+        lambda: lake.raw_stock.replace_days(tables.stock, days),
+    )
     for name, table in layout.items():
         if table.days():
             catalog.add_days(name)

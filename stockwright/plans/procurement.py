@@ -146,7 +146,8 @@ def supplier_order_documents(
 SUPPLIER_ORDER_DOCUMENTS_SQL = f"""
 WITH {DEMAND_CTES},
 packed AS (
-    SELECT *, greatest(ceil(need / pack) * pack, least_qty)::BIGINT AS qty FROM needs WHERE need > 0)
+    SELECT *, greatest(ceil(need / pack) * pack, least_qty)::BIGINT AS qty
+    FROM needs WHERE need > 0)
 SELECT batch_date AS order_date, supplier_id, supplier_name, contact_email, contact_phone,
        lead_time_days,
        list(struct_pack(sku, product_name, category, quantity_ordered := qty,

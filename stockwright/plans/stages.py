@@ -13,13 +13,14 @@ from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators import aggregate, demand, exceptions, ordering, stand_ins
 from stockwright.operators.lines import sold_lines
+from stockwright.session import together
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.day_table import DayTable, days_in, one_file_each
+from stockwright.sources.day_table import DayTable, days_in, one_file_each, sorted_files
 from stockwright.sources.lake import Lake
 from stockwright.sources.run_log import Outcome
 from stockwright.sources.storage import materialize
@@ -39,41 +40,53 @@ _NAMED_IN_WARNING = 20
 
 def aggregate_stage(lake: Lake, orders: DataFrame, days: Days) -> Outcomes:
     """Store the days' sold lines and their SKU aggregate. A day without lines fails."""
-    lake.sold_lines.replace_days(sold_lines(on_days(days, orders)), days)
-    rows = store_aggregate(lake, aggregate.sku_daily(lake.sold_lines.read(days)), days)
-    totals = aggregate.sales_totals(rows)
-    return _outcomes(totals.withColumnRenamed("sku_count", "row_count"), days, NO_ORDERS)
+    lines = sold_lines(on_days(days, orders))
+    _, rows = together(
+        lake.spark,
+        lambda: lake.sold_lines.replace_days(lines, days),
+        lambda: store_aggregate(lake, aggregate.sku_daily(lines), days),
+    )
+    return _sales_outcomes(rows, days)
 
 
 def store_aggregate(lake: Lake, rows: DataFrame, days: Days) -> DataFrame:
     """Store the SKU aggregate of ``days``, best sellers first."""
-    rows = materialize(rows)
-    lake.sku_daily.replace_days(rows.orderBy("batch_date", F.desc("total_quantity"), "sku"), days)
-    return rows
+    return _store_sorted(lake.sku_daily, rows, days, F.desc("total_quantity"))
 
 
 def publish_stage(lake: Lake, catalog: Catalog, days: Days) -> Outcomes:
     """Publish the days' aggregate for other tools, and count what the catalog then finds."""
-    totals = aggregate.sales_totals(publish_copies(lake, catalog, days)["parquet"])
-    return _outcomes(totals.withColumnRenamed("sku_count", "row_count"), days, NO_ORDERS)
+    return _sales_outcomes(publish_copies(lake, catalog, days)["parquet"], days)
 
 
 def publish_copies(lake: Lake, catalog: Catalog, days: Days) -> dict[str, DataFrame]:
     """Copy the stored aggregate to Parquet and JSON Lines, and register a table over each copy.
 
-    Returns the registered tables' rows of those days by format. The JSON copy is a convenience:
-    if it fails, it is reported and left out.
+    Returns the registered tables' rows of those days by format. A copy fails unless its table
+    finds as many rows as the aggregate has. The JSON copy is a convenience: if it fails, it is
+    reported and left out.
     """
-    stored = lake.sku_daily.read(days)
     catalog.create_database(lake.path("catalog"))
-    lake.sku_daily_parquet.replace_days(stored, days)
-    copies = {t.file_format: _register(catalog, t) for t in (lake.sku_daily, lake.sku_daily_parquet)}
-    try:
-        lake.sku_daily_json.replace_days(stored, days)
-        copies["json"] = _register(catalog, lake.sku_daily_json)
-    except (PySparkException, Py4JJavaError) as error:
-        log.warning("the JSON copy of the aggregate failed: %s", str(error).partition("\n")[0])
-    return {file_format: on_days(days, rows) for file_format, rows in copies.items()}
+    stored = _registered(catalog, lake.sku_daily, days)
+    expected = stored.count()
+
+    def publish(copy: DayTable) -> DataFrame:
+        copy.replace_days(stored, days)
+        published = _registered(catalog, copy, days)
+        if (found := published.count()) != expected:
+            raise OSError(f"{copy.path} holds {found} rows instead of {expected}")
+        log.info("published %d rows as %s", found, copy.file_format)
+        return published
+
+    def publish_json() -> dict[str, DataFrame]:
+        try:
+            return {"json": publish(lake.sku_daily_json)}
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            log.warning("the JSON copy of the aggregate failed: %s", str(error).partition("\n")[0])
+            return {}
+
+    parquet, json = together(lake.spark, lambda: publish(lake.sku_daily_parquet), publish_json)
+    return {"csv": stored, "parquet": parquet} | json
 
 
 def demand_stage(
@@ -81,9 +94,13 @@ def demand_stage(
 ) -> Outcomes:
     """Store the days' net demand. A day without an aggregate or without stock counts fails."""
     sales, stock = aggregate.sales_from_aggregate(lake.sku_daily.read(days)), on_days(days, stock)
-    rows = store_demand(lake, demand_or_stand_in(sales, stock, masters, policy), days)
+    rows, failures = together(
+        lake.spark,
+        lambda: store_demand(lake, demand_or_stand_in(sales, stock, masters, policy), days),
+        lambda: missing_inputs(days, sales, stock),
+    )
     totals = demand.demand_totals(rows).withColumnRenamed("sku_count", "row_count")
-    return _outcomes(totals, days) | missing_inputs(days, sales, stock)
+    return _outcomes(totals, days) | failures
 
 
 def demand_or_stand_in(
@@ -99,9 +116,7 @@ def demand_or_stand_in(
 
 def store_demand(lake: Lake, rows: DataFrame, days: Days) -> DataFrame:
     """Store the demand rows of ``days``, most costly first."""
-    rows = materialize(rows)
-    lake.net_demand.replace_days(rows.orderBy("batch_date", F.desc("order_value"), "sku"), days)
-    return rows
+    return _store_sorted(lake.net_demand, rows, days, F.desc("order_value"))
 
 
 def missing_inputs(days: Days, sales: DataFrame, stock: DataFrame) -> Outcomes:
@@ -112,14 +127,12 @@ def missing_inputs(days: Days, sales: DataFrame, stock: DataFrame) -> Outcomes:
 
 def orders_stage(lake: Lake, masters: TableSource, days: Days) -> Outcomes:
     """Write the days' supplier orders and their manifest."""
-    lines = store_orders(lake, order_lines_or_stand_in(lake.net_demand.read(days), masters), days)
-    lake.order_manifest.replace_days(one_file_each(ordering.manifest(lines), ["batch_date"]), days)
-    return order_outcomes(lines, days)
+    lines = materialize(order_lines_or_stand_in(lake.net_demand.read(days), masters))
+    return store_orders(lake, lines, days)
 
 
 def order_lines_or_stand_in(demand_rows: DataFrame, masters: TableSource) -> DataFrame:
-    """The supplier order lines, with stand-in suppliers if a master cannot be read."""
-    demand_rows = materialize(demand_rows)
+    """The order lines of stored demand, with stand-in suppliers if a master cannot be read."""
     products, suppliers = (read_if_possible(masters, name) for name in ("products", "suppliers"))
     if products is None or suppliers is None:
         log.warning("carrying on with stand-in suppliers and pack rules")
@@ -130,27 +143,30 @@ def order_lines_or_stand_in(demand_rows: DataFrame, masters: TableSource) -> Dat
     return ordering.supplier_order_lines(demand_rows, products, suppliers)
 
 
-def store_orders(lake: Lake, lines: DataFrame, days: Days) -> DataFrame:
-    """Write one CSV per day and supplier, most costly line first."""
-    lines = materialize(lines)
+def store_orders(lake: Lake, lines: DataFrame, days: Days) -> Outcomes:
+    """Write one CSV per day and supplier, most costly line first, and the manifest of the files."""
     files = one_file_each(lines, ordering.ORDER_KEY, F.desc("line_total"), "sku")
-    lake.supplier_orders.replace_days(files, days)
-    return lines
-
-
-def order_outcomes(lines: DataFrame, days: Days) -> Outcomes:
-    totals = ordering.order_totals(ordering.manifest(lines))
+    manifest = ordering.manifest(lines)
     names = {"line_count": "row_count", "order_count": "supplier_count"}
-    return _outcomes(totals.withColumnsRenamed(names), days)
+    return together(
+        lake.spark,
+        lambda: _outcomes(ordering.order_totals(manifest).withColumnsRenamed(names), days),
+        lambda: lake.order_manifest.replace_days(one_file_each(manifest, ["batch_date"]), days),
+        lambda: lake.supplier_orders.replace_days(files, days),
+    )[0]
 
 
 def exceptions_stage(lake: Lake, days: Days, thresholds: exceptions.Thresholds) -> Outcomes:
     """Write a JSON report for each day with exceptions. A day without demand passes quietly."""
     flags = exceptions.flagged(lake.net_demand.read(days), thresholds)
     text = exceptions.report_text(one_file_each(flags, ["batch_date"]))
-    lake.exception_reports.replace_days(text.sortWithinPartitions("batch_date", "line_no"), days)
-    counts = exceptions.severity_counts(flags)
-    return _outcomes(counts.withColumnRenamed("total_exceptions", "row_count"), days)
+    reports = text.sortWithinPartitions("batch_date", "line_no")
+    counts = exceptions.severity_counts(flags).withColumnRenamed("total_exceptions", "row_count")
+    return together(
+        lake.spark,
+        lambda: _outcomes(counts, days),
+        lambda: lake.exception_reports.replace_days(reports, days),
+    )[0]
 
 
 def report(stage: str, outcomes: Mapping[date, Outcome]) -> None:
@@ -178,10 +194,22 @@ def _outcomes(totals: DataFrame, days: Days, without_rows: Outcome = Outcome())
     return outcomes
 
 
-def _register(catalog: Catalog, copy: DayTable) -> DataFrame:
+def _sales_outcomes(sku_daily: DataFrame, days: Days) -> Outcomes:
+    totals = aggregate.sales_totals(sku_daily).withColumnRenamed("sku_count", "row_count")
+    return _outcomes(totals, days, NO_ORDERS)
+
+
+def _store_sorted(table: DayTable, rows: DataFrame, days: Days, order: Column) -> DataFrame:
+    # Sorting samples its input before it reads it, which would compute the rows twice.
+    rows = materialize(rows)
+    table.replace_days(sorted_files(rows, "batch_date", order, "sku"), days)
+    return rows
+
+
+def _registered(catalog: Catalog, copy: DayTable, days: Days) -> DataFrame:
     name = f"sku_daily_{copy.file_format}"
     catalog.register(name, copy, replace=True)
     if copy.days():
         catalog.add_days(name)
     catalog.verify(name, copy)
-    return catalog.read(name)
+    return on_days(days, catalog.read(name))

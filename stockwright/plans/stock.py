@@ -16,7 +16,8 @@ from stockwright.sources.tables import Tables
 PAIR_CTE = """
 counts AS (
     SELECT warehouse_id, sku, batch_date, sum(available_qty)::BIGINT AS units FROM stock_snapshots
-    WHERE warehouse_id IS NOT NULL AND sku IS NOT NULL AND available_qty IS NOT NULL GROUP BY ALL)"""
+    WHERE warehouse_id IS NOT NULL AND sku IS NOT NULL AND available_qty IS NOT NULL
+    GROUP BY ALL)"""
 
 STOCK_TODAY = "(SELECT max(batch_date) FROM stock_snapshots)"
 

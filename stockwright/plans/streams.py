@@ -62,7 +62,9 @@ FROM (SELECT *, {VALID_ORDER_DATE} AS sales_date FROM lines)
 WHERE batch_date - sales_date IN (0, 1, 2) GROUP BY ALL"""
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stream_order_dedup(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
     """Pass each order on once, although stores repeat and resend them."""
     copies = FirstCopies(Lake.at(spark, lake_dir))
     copies.start(Tables(spark, data_dir).stream("store_orders")).awaitTermination()

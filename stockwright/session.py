@@ -1,9 +1,15 @@
-"""A Spark session with the settings that suit the jobs. They also run on any other session."""
+"""The Spark session: the settings that suit the jobs, and running several actions on it at once.
+
+The jobs give the same results on any other session.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -13,8 +19,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the aggregation after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Input comes roughly in time order, so a task writes few days and need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Listing a few months of day folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Let Spark reclaim a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -26,3 +38,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that the last tasks of one leave no core idle.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -6,12 +6,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwright.functions.frames import small_frame, stacked
 from stockwright.sources import storage
-from stockwright.sources.tables import small_frame
 
 _CSV = {
     "header": "true",
@@ -29,9 +29,10 @@ READ_OPTIONS = {
 }
 
 
-def days_in(rows: DataFrame, column: str = "batch_date") -> list[date]:
-    """The distinct days of a table, in order. The calendar bounds the list."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+def days_in(*tables: DataFrame, column: str = "batch_date") -> list[date]:
+    """The distinct days of the tables, in order. The calendar bounds the list."""
+    days = stacked(rows.select(column) for rows in tables).distinct()
+    return sorted(row[0] for row in days.collect())
 
 
 @dataclass(frozen=True)
@@ -114,14 +115,19 @@ class DayTable:
         return writer.options(partitionOverwriteMode=overwrite_mode, **options)
 
 
-def one_file_each(rows: DataFrame, keys: list[str], *order) -> DataFrame:
-    """Lay rows out so that a write partitioned by ``keys`` gives one sorted file per partition.
+def one_file_each(rows: DataFrame, keys: list[str], *order: str | Column) -> DataFrame:
+    """Lay rows out so that a write partitioned by ``keys`` gives one sorted file per partition."""
+    return rows.repartition(_writer_count(rows), *keys).sortWithinPartitions(*keys, *order)
 
-    The task count is fixed: such a write costs per file, not per byte, and Spark would otherwise
-    merge the small partitions into one task.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
+
+def sorted_files(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Lay rows out so that the written files, taken by name, are sorted. A large day is split."""
+    return rows.repartitionByRange(_writer_count(rows), *order).sortWithinPartitions(*order)
+
+
+def _writer_count(rows: DataFrame) -> int:
+    """A partitioned write costs per file, so small partitions must not be merged in one task."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _file_name(path: str) -> str:

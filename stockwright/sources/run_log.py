@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, fields
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.sources import storage
-from stockwright.sources.tables import small_frame
 
 STARTED = "STARTED"
 DONE = "DONE"
@@ -40,7 +40,7 @@ class Outcome:
 
 
 class RunLog:
-    """The log under ``path``, with the latest entry of each stage and day at hand."""
+    """The JSON Lines files under ``path``, with the latest entry of each stage and day at hand."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -52,17 +52,17 @@ class RunLog:
                 self._latest[stage, day] = entry_no, Outcome(*outcome)
 
     def read(self) -> DataFrame:
-        """The whole history."""
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        """The whole history. A line that a crash cut off never happened."""
+        lines = self.spark.read.text(self.path).filter(F.col("value").endswith("}"))
+        return lines.select(F.inline(F.array(F.from_json("value", _SCHEMA))))
 
     def append(self, stage: str, outcomes: Mapping[date, Outcome]) -> None:
         entry_no = max((number for number, _ in self._latest.values()), default=0) + 1
-        rows = [
-            {"entry_no": entry_no, "stage": stage, "batch_date": day, **asdict(outcome)}
-            for day, outcome in outcomes.items()
-        ]
-        entries = small_frame(self.spark, rows, _SCHEMA).withColumn("logged_at", F.now())
-        entries.coalesce(1).write.mode("append").parquet(self.path)
+        now = datetime.now(timezone.utc).isoformat(timespec="milliseconds")
+        entry = {"entry_no": entry_no, "stage": stage, "logged_at": now}
+        lines = (entry | {"batch_date": str(day)} | asdict(one) for day, one in outcomes.items())
+        text = "".join(f"{json.dumps(line)}\n" for line in lines)
+        storage.write_note(self.spark, f"{self.path}/{entry_no:09d}.json", text)
         self._latest.update({(stage, day): (entry_no, one) for day, one in outcomes.items()})
 
     def outcome(self, stage: str, day: date, after: tuple[str, ...] = ()) -> Outcome | None:

@@ -1,26 +1,29 @@
-"""The input tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The input tables: one Parquet file or folder each, named ``<table>.parquet``.
+
+The raw order and stock files may instead lie loose in ``orders/YYYY-MM-DD`` and
+``stock/YYYY-MM-DD``.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from stockwright.schemas import INPUT_TABLES
+from stockwright.sources import day_folders, storage
 
 log = logging.getLogger(__name__)
 
 # The most input that one micro-batch takes, so that a long backlog is worked off in steps.
 BYTES_PER_TRIGGER = 64 * 2**30
 
+_LOOSE_FOLDERS = {"order_files": "orders", "stock_files": "stock"}
+
 
 class TableSource(Protocol):
     """Anything that hands out tables by name: a folder, the lake's masters or a database."""
@@ -55,15 +58,24 @@ class Tables:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if root := self._loose_root(name):
+            return day_folders.read_files(self.spark, root)
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name))
 
     def stream(self, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """The table as a stream that picks up each of its files once."""
+        if root := self._loose_root(name):
+            return day_folders.stream_files(self.spark, root, bytes_per_trigger)
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         # A file stream takes a folder or a pattern; this pattern matches a lone file as well.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(pattern)
 
+    def _loose_root(self, name: str) -> str | None:
+        if name in _LOOSE_FOLDERS and not storage.exists(self.spark, self.location(name)):
+            return f"{self.data_dir}/{_LOOSE_FOLDERS[name]}"
+        return None
+
 
 def read_if_possible(source: TableSource, name: str) -> DataFrame | None:
     """The named table, or ``None`` with a warning if it is missing, damaged or unreachable."""
@@ -74,9 +86,3 @@ def read_if_possible(source: TableSource, name: str) -> DataFrame | None:
         log.warning("cannot read %s: %s", name, str(error).partition("\n")[0])
         return None
     return rows
-
-
-def small_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
-    """A few rows of bookkeeping as a DataFrame. Going through Arrow needs no Python workers."""
-    declared = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(declared)), declared)

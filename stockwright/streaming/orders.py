@@ -97,7 +97,8 @@ class FirstCopies:
     @staticmethod
     def _earliest(copies: DataFrame) -> DataFrame:
         copy = F.struct("received_at", "total_quantity", "line_count", "store_id", "received_on")
-        return copies.groupBy("order_id").agg(F.min(copy).alias("kept")).select("order_id", "kept.*")
+        earliest = copies.groupBy("order_id").agg(F.min(copy).alias("kept"))
+        return earliest.select("order_id", "kept.*")
 
 
 class HourlySales:
@@ -123,5 +124,6 @@ class HourlySales:
             items_value().alias("total_value"),
             F.to_date("received_at").alias("received_on"),
         )
-        sink = sinks.MergeSink(self.totals, sinks.summed_by("received_on", "hour_start", "store_id"))
+        per_hour = sinks.summed_by("received_on", "hour_start", "store_id")
+        sink = sinks.MergeSink(self.totals, per_hour)
         return sinks.start(sized, self.lake, "hourly_sales", sink, every)

@@ -105,7 +105,7 @@ class MergeSink:
         if self.moving_key:
             holders = self.table.read().join(updates, list(self.moving_key), "left_semi")
             touched = touched.union(holders.select(day))
-        return days_in(touched, day)
+        return days_in(touched, column=day)
 
     @property
     def _undo(self) -> str:

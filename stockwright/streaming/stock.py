@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.functions.frames import stacked
 from stockwright.functions.quantities import or_zero
 from stockwright.operators import demand, inventory
 from stockwright.operators.aggregate import DAY_AND_SKU
 from stockwright.operators.inventory import PAIR
 from stockwright.operators.lines import sold_lines
-from stockwright.operators.quality import stacked
 from stockwright.operators.ranking import top_rows
 from stockwright.sources.day_table import days_in
 from stockwright.sources.lake import Lake
@@ -123,7 +123,9 @@ class NetDemand:
         self.totals = lake.day_table("streams/net_demand/totals", self.TOTALS)
         self.demand = lake.day_table("streams/net_demand/demand", self.DEMAND)
 
-    def start(self, orders: DataFrame, stock: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, orders: DataFrame, stock: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
         sold = sold_lines(orders).select(*DAY_AND_SKU, or_zero("quantity").alias("daily_demand"))
         counted = stock.select(*DAY_AND_SKU, or_zero("available_qty").alias("available_qty"))
         return sinks.start(stacked([sold, counted]), self.lake, "net_demand", self._store, every)
