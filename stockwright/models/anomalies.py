@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,15 @@ def order_traits(orders: DataFrame, products: DataFrame) -> DataFrame:
     sizes = dict(zip(_SIZE, (item_count(), items_quantity(), items_value(finite_only=True))))
     listed = products.select("sku", F.col("unit_price").cast("double").alias("list_price"))
     paid, list_price, quantity = F.col("unit_price"), F.col("list_price"), or_zero("quantity")
-    price_gap = F.when(is_finite(paid), F.abs(F.asinh(paid) - F.asinh(list_price)))
+    price_gap = F.when(is_finite(paid), F.abs(_magnitude(paid) - _magnitude(list_price)))
     return (
         order_lines(orders.withColumns(sizes))
         .join(listed, "sku", "left")
         .groupBy(*_ORDER, *_SIZE)
         .agg(
             F.log("line_count").alias("basket_size"),
-            F.asinh(F.max(F.abs(quantity.cast("bigint")))).alias("largest_quantity"),
-            F.asinh("order_value").alias("basket_value"),
+            _magnitude(F.max(F.abs(quantity.cast("bigint")))).alias("largest_quantity"),
+            _magnitude(F.col("order_value")).alias("basket_value"),
             or_zero(F.max(price_gap)).alias("price_gap"),
             F.avg(list_price.isNull().cast("int")).alias("unknown_share"),
             F.avg((quantity <= 0).cast("int")).alias("void_share"),
@@ -73,6 +75,12 @@ def score(traits: DataFrame, min_score: float) -> DataFrame:
     )
 
 
+def _magnitude(amount: Column) -> Column:
+    """A logarithm that keeps the sign and is finite for any amount."""
+    size = F.least(F.abs(amount), F.lit(sys.float_info.max))
+    return F.when(amount < 0, -F.log1p(size)).otherwise(F.log1p(size))
+
+
 def _store_normal(name: str) -> Column:
     chain = F.col("chain")[name]
     reach = _CLIP * chain.spread

@@ -4,10 +4,11 @@ Each product is a newsvendor problem: stock left at the end of the period costs
 demand not met costs shortage. A supplier's products are tied together only by its minimum, so:
 
 1. every product gets its own cheapest quantity;
-2. an order under the minimum is topped up with the packs that add the least cost per MAD;
+2. an order under the minimum is filled with the packs that add the least cost per MAD while it
+   stays under, and the one product that then closes the gap most cheaply does so;
 3. the order is placed only if it still beats ordering nothing from that supplier.
 
-Steps 1 and 3 are exact. Step 2 is the greedy answer to a knapsack problem, and so can exceed the
+Steps 1 and 3 are exact. Step 2 is a greedy answer to a knapsack problem, and so can exceed the
 optimum by about the cost of its last addition.
 """
 
@@ -19,12 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.frames import stacked
 from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, round_to_packs
 from stockwright.operators.ordering import active, placeable
-from stockwright.operators.ranking import running_total
+from stockwright.operators.ranking import running_total, top_rows
 from stockwright.schemas import MONEY
-from stockwright.sources.storage import materialize
+from stockwright.sources.storage import join_side, materialize
 
 # Top-ups are offered pack by pack at first and then in ever larger steps, up to a billion packs.
 _EXTRA_PACKS = sorted({*range(9), *(round(8 * 1.4**power) for power in range(56))})
@@ -126,31 +128,45 @@ def _own_best(costs: Costs) -> Column:
 
 
 def _top_ups(products: DataFrame, costs: Costs) -> DataFrame:
-    """The raised ``quantity`` of the products that lift a short order to its minimum."""
-    own_best, pack, price = F.col("own_best_qty"), F.col("pack_size"), F.col("unit_price")
-    own_value = F.sum(own_best * price)
-    short = (
-        products.groupBy("supplier_id")
-        .agg(own_value.alias("value"), (F.max("min_order_value") - own_value).alias("lacking"))
-        .filter((F.col("value") > 0) & (F.col("lacking") > 0))
+    """The ``quantity`` of each product of a short order, once the order reaches its minimum."""
+    quantity, price = F.col("quantity"), F.col("unit_price")
+    own = _short_orders(products, F.col("own_best_qty"))
+    filled = materialize(_filled(own, costs).drop("lacking"))
+    enough = round_to_packs(quantity + F.ceil(F.col("lacking") / price), F.col("pack_size"))
+    closing = F.greatest(enough, _smallest_order())
+    cheapest = [costs.expected(closing) - costs.expected(quantity), "sku"]
+    closers = top_rows(_short_orders(filled, quantity), ["supplier_id"], cheapest, 1)
+    both = stacked([filled, closers.withColumn("quantity", closing)])
+    return both.groupBy("sku").agg(F.max(quantity).alias("quantity"))
+
+
+def _short_orders(products: DataFrame, quantity: Column) -> DataFrame:
+    """The products of the orders that are worth something, with the value they are ``lacking``."""
+    value = F.sum(quantity * F.col("unit_price"))
+    orders = products.groupBy("supplier_id").agg(
+        value.alias("value"), (F.max("min_order_value") - value).cast(MONEY).alias("lacking")
     )
+    short = orders.filter((F.col("value") > 0) & (F.col("lacking") > 0)).drop("value")
+    return products.join(join_side(short), "supplier_id")
+
+
+def _filled(short: DataFrame, costs: Costs) -> DataFrame:
+    """Add the ``quantity`` reached by the cheapest steps that together leave the order short."""
+    own_best, pack, price = F.col("own_best_qty"), F.col("pack_size"), F.col("unit_price")
+    lower, upper, lacking = F.col("lower"), F.col("upper"), F.col("lacking")
     first_rung = F.greatest(own_best, _smallest_order())
     ladder = F.transform(F.lit(_EXTRA_PACKS), lambda packs: first_rung + packs.cast("long") * pack)
-    lower, upper = F.col("lower"), F.col("upper")
     added_cost = costs.expected(upper) - costs.expected(lower)
     steps = (
-        products.join(short, "supplier_id")
-        .withColumn("ladder", ladder)
+        short.withColumn("ladder", ladder)
         .select("*", F.posexplode("ladder").alias("rung", "upper"))
         .withColumn("lower", F.coalesce(F.get("ladder", F.col("rung") - 1), own_best))
-        .filter((upper > lower) & ((lower - own_best) * price < F.col("lacking")))
+        .filter((upper > lower) & ((lower - own_best) * price < lacking))
         .withColumn("step_value", ((upper - lower) * price).cast(MONEY))
         .withColumn("cost_per_mad", F.round(added_cost / F.col("step_value"), 9))
         .drop("ladder")
     )
     cheapest_first = ["cost_per_mad", "rung", "sku"]
     queued = running_total(steps, ["supplier_id"], cheapest_first, added=F.col("step_value"))
-    still_lacking = (F.col("lacking") - F.col("added") + F.col("step_value")).cast(MONEY)
-    enough = round_to_packs(lower + F.ceil(still_lacking / price).cast("bigint"), pack)
-    quantity = F.least(upper, F.greatest(enough, _smallest_order()))
-    return queued.filter(still_lacking > 0).groupBy("sku").agg(F.max(quantity).alias("quantity"))
+    reached = F.when(F.col("added") < lacking, upper).otherwise(own_best)
+    return queued.groupBy(*short.columns).agg(F.max(reached).alias("quantity"))

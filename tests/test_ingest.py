@@ -59,7 +59,7 @@ def test_a_bad_stock_line_does_not_affect_its_neighbours(spark, tables, lake_dir
 
 
 def test_a_redelivery_replaces_the_day_and_clears_its_quarantine(spark, tables, lake_dir):
-    first = [order_file("a.json", item("OLD")), raw_file("b.json", "["), order_file("c", None, on=1)]
+    first = [order_file("a.json", item("OLD")), raw_file("b", "["), order_file("c", None, on=1)]
     ingest.order_file_flattening(spark, tables(order_files=first), lake_dir)
     again = tables(order_files=[order_file("a.json", item("NEW"))])
     ingest.order_file_flattening(spark, again, lake_dir)
