@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.items import item_count, items_quantity, items_value
 from stockwright.functions.quantities import at_least, is_finite, or_zero
+from stockwright.operators.joins import lookup
 from stockwright.operators.lines import order_lines
-from stockwright.sources.storage import join_side, materialize
+from stockwright.sources.storage import materialize
 
 # The traits of an order, each with the least deviation that counts as one step from normal.
 # Without it, a trait that hardly ever varies would turn any difference into an alarm.
@@ -38,8 +39,7 @@ def order_traits(orders: DataFrame, products: DataFrame) -> DataFrame:
     paid, list_price, quantity = F.col("unit_price"), F.col("list_price"), or_zero("quantity")
     price_gap = F.when(is_finite(paid), F.abs(_magnitude(paid) - _magnitude(list_price)))
     return (
-        order_lines(orders.withColumns(sizes))
-        .join(listed, "sku", "left")
+        lookup(order_lines(orders.withColumns(sizes)), listed, ["sku"], "left")
         .groupBy(*_ORDER, *_SIZE)
         .agg(
             F.log("line_count").alias("basket_size"),
@@ -59,14 +59,14 @@ def score(traits: DataFrame, min_score: float) -> DataFrame:
     """
     traits = materialize(traits)
     chain = traits.agg(*(_normal(F.avg(name), F.var_pop(name), name) for name in TRAITS))
-    rows = traits.withColumn("chain", chain.select(F.struct("*")).scalar())
+    rows = traits.withColumn("chain", materialize(chain.select(F.struct("*"))).scalar())
     stores = rows.filter(F.col("store_id").isNotNull()).groupBy("store_id", "chain")
     normals = stores.agg(F.struct(*map(_store_normal, TRAITS)).alias("store")).drop("chain")
     normal = F.coalesce("store", "chain")
     steps = {name: F.abs(F.col(name) - normal[name].mean) / normal[name].spread for name in TRAITS}
     distance = F.sqrt(sum(step * step for step in steps.values()))
     named = (F.struct(steps[name].alias("step"), F.lit(name).alias("trait")) for name in TRAITS)
-    return rows.join(join_side(normals), "store_id", "left").select(
+    return lookup(rows, materialize(normals), ["store_id"], "left").select(
         *_ORDER,
         *_SIZE,
         distance.alias("score"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stockwright.models.risk import with_risk
 from stockwright.operators.purchasing import with_due_dates
+from stockwright.sources.storage import materialize
 
 # What is known of a line when it is ordered. Hashing keeps the model's size fixed.
 _TRAITS = ["supplier_id", "warehouse_id", "due_weekday"]
@@ -17,14 +18,16 @@ _HASH_BUCKETS = 2**14
 def delay_risks(purchases: DataFrame, suppliers: DataFrame, recent_days: int) -> DataFrame:
     """The risk and the outcome of each line ordered in the last ``recent_days`` and due by now.
 
-    The model learns only from lines that were ordered and due before those days.
+    The model learns only from lines that were ordered and due before those days. Lines with the
+    same traits are counted up first, so the fit costs no more for a longer ledger.
     """
     on_time = F.col("received_date") <= F.col("due_date")
     lines = with_due_dates(purchases, suppliers).withColumns(
         {"is_late": ~on_time.eqNullSafe(True), "due_weekday": F.dayname("due_date")}
     )
     start = F.date_sub("today", recent_days - 1)
-    history = lines.filter(F.greatest("order_date", "due_date") < start)
+    earlier = lines.filter(F.greatest("order_date", "due_date") < start)
+    history = materialize(earlier.groupBy(*_TRAITS, "is_late").count())
     recent = lines.filter((F.col("order_date") >= start) & (F.col("due_date") <= F.col("today")))
     encoder = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASH_BUCKETS)
     return with_risk(recent, history, "is_late", encoder).select(

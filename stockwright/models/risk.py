@@ -8,20 +8,23 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.functions.quantities import total, total_if
+
 
 def with_risk(
     cases: DataFrame, history: DataFrame, outcome: str, encoder: Transformer
 ) -> DataFrame:
     """Add to ``cases`` the ``risk`` of the boolean ``outcome``, as learnt from ``history``.
 
-    ``encoder`` makes the ``features`` column, with values of the order of 1. Each weight has a
-    standard normal prior, so a rare feature is not trusted. A history that lacks one of the two
-    outcomes teaches nothing but their rate.
+    A row of the history stands for ``count`` equal cases. ``encoder`` makes the ``features``
+    column, with values of the order of 1. Each weight has a standard normal prior, so a rare
+    feature is not trusted. A history that lacks one of the two outcomes teaches only their rate.
     """
-    known, happened = history.agg(F.count("*"), F.count_if(outcome)).first()
+    known, happened = history.agg(total("count"), total_if(F.col(outcome), "count")).first()
     if happened in (0, known):
         return cases.withColumn("risk", F.lit((happened + 1) / (known + 2)))
     examples = encoder.transform(history).withColumn("label", F.col(outcome).cast("double"))
-    model = LogisticRegression(regParam=1 / known, standardization=False, tol=1e-4).fit(examples)
+    prior = {"regParam": 1 / known, "standardization": False}
+    model = LogisticRegression(weightCol="count", tol=1e-4, **prior).fit(examples)
     scored = model.transform(encoder.transform(cases))
     return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("risk"))

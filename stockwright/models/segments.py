@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import or_zero
+from stockwright.operators.joins import lookup
 from stockwright.session import together
 from stockwright.sources.storage import materialize
 
@@ -21,8 +22,8 @@ def store_profiles(lines: DataFrame, products: DataFrame, min_lines: int) -> Dat
     """Each store's share of lines per category, where it has ``min_lines`` of known products."""
     lines_by_category = F.map_from_entries(F.collect_list(F.struct("category", "count")))
     stores = (
-        lines.filter(F.col("store_id").isNotNull())
-        .join(products.select("sku", "category"), "sku")
+        lookup(lines, products.select("sku", "category"), ["sku"])
+        .filter(F.col("store_id").isNotNull())
         .groupBy("store_id", "category")
         .count()
         .groupBy("store_id")

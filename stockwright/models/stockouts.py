@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import last_day
-from stockwright.functions.frames import stacked
 from stockwright.functions.quantities import at_least, or_zero
 from stockwright.models.risk import with_risk
-from stockwright.operators.aggregate import daily_stock
+from stockwright.operators.aggregate import DAY_AND_SKU, daily_stock
 from stockwright.operators.timeline import days_around
 from stockwright.sources.storage import materialize
 
@@ -28,7 +27,8 @@ def stockout_risks(
     signals = _signals()
     later = F.sum("current_stock").over(days_around(days_ahead, days_ahead))
     cases = materialize(
-        stacked([daily_stock(stock), sales])
+        daily_stock(stock)
+        .join(sales, DAY_AND_SKU, "left")
         .join(products.select("sku", "safety_stock_qty"), "sku")
         .select(
             "sku",
@@ -43,7 +43,7 @@ def stockout_risks(
     recent = cases.filter(F.col("age") < recent_days + days_ahead)
     history = cases.filter(F.col("age") >= recent_days + 2 * days_ahead)
     encoder = VectorAssembler(inputCols=list(signals), outputCol="features")
-    return with_risk(recent, history, "ran_out", encoder).select(
+    return with_risk(recent, history.withColumn("count", F.lit(1)), "ran_out", encoder).select(
         "sku", "batch_date", "current_stock", "ran_out", "risk"
     )
 
@@ -51,7 +51,9 @@ def stockout_risks(
 def _signals() -> dict[str, Column]:
     """What the morning's count and the days before it tell. Sales of the day itself are unknown."""
     stock, lately = F.col("current_stock"), days_around(-_LOOK_BACK_DAYS, -1)
-    pace = F.avg("daily_demand").over(lately)
+    sold = or_zero("daily_demand")
+    pace = F.avg(sold).over(lately)
+    last_week = F.coalesce(F.avg(sold).over(days_around(-7, -6)), pace)
     yesterday = F.coalesce(F.sum(stock).over(days_around(-1, -1)), stock)
     cover = _log_ratio(stock, pace)
     return {
@@ -61,7 +63,7 @@ def _signals() -> dict[str, Column]:
         "cover_yesterday": _log_ratio(yesterday, pace),
         "usual_cover": _log_ratio(F.coalesce(F.avg(stock).over(lately), stock), pace),
         "safety_cover": _log_ratio(F.col("safety_stock_qty"), pace),
-        "same_days_last_week": _log_ratio(F.avg("daily_demand").over(days_around(-7, -6)), pace),
+        "same_days_last_week": _log_ratio(last_week, pace),
         "share_of_days_out": or_zero(F.avg((stock <= 0).cast("int")).over(lately)),
     }
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stockwright.functions.dates import strict_date
 from stockwright.functions.items import item_count, items_value
 from stockwright.functions.quantities import or_zero, total, total_if
+from stockwright.operators.joins import lookup
 from stockwright.operators.lines import line_value, order_lines
-from stockwright.sources.storage import join_side
+from stockwright.sources.storage import materialize
 
 DAY_AND_SKU = ["batch_date", "sku"]
 
@@ -117,7 +118,7 @@ def restate(aggregate: DataFrame, dated_lines: DataFrame, corrections: DataFrame
     Corrected rows are recomputed from their lines rather than added to. That keeps the distinct
     counts right, and applying the same corrections again changes nothing.
     """
-    corrected = join_side(corrections.select(F.col("sales_date").alias("batch_date"), "sku"))
+    corrected = materialize(corrections.select(F.col("sales_date").alias("batch_date"), "sku"))
     lines = dated_lines.withColumn("batch_date", F.col("sales_date"))
-    restated = sku_daily(lines.join(corrected, DAY_AND_SKU, "left_semi"))
+    restated = sku_daily(lookup(lines, corrected, DAY_AND_SKU, "left_semi"))
     return aggregate.join(corrected, DAY_AND_SKU, "left_anti").unionByName(restated)

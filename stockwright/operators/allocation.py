@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import total, whole_div
 from stockwright.operators.aggregate import DAY_AND_SKU
-from stockwright.sources.storage import join_side
+from stockwright.operators.joins import lookup
+from stockwright.sources.storage import materialize
 
 
 def trace_to_orders(demand: DataFrame, lines: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def trace_to_orders(demand: DataFrame, lines: DataFrame) -> DataFrame:
     figures = ("daily_demand", "current_stock", "final_order_qty")
     source = [*DAY_AND_SKU, "order_id", "store_id"]
     return (
-        lines.join(join_side(demand.select(*DAY_AND_SKU, *figures)), DAY_AND_SKU)
+        lookup(lines, materialize(demand.select(*DAY_AND_SKU, *figures)), DAY_AND_SKU)
         .groupBy(*source, *figures)
         .agg(F.count("*").alias("line_count"), total("quantity").alias("sold_quantity"))
         .select(*source, "line_count", "sold_quantity", *figures)
@@ -30,8 +31,8 @@ def allocate_to_stores(demand: DataFrame, lines: DataFrame) -> DataFrame:
     """
     sold, ordered = F.col("sold_quantity"), F.col("final_order_qty")
     stores = (
-        lines.filter(F.col("store_id").isNotNull())
-        .join(join_side(demand.select(*DAY_AND_SKU, ordered)), DAY_AND_SKU)
+        lookup(lines, materialize(demand.select(*DAY_AND_SKU, ordered)), DAY_AND_SKU)
+        .filter(F.col("store_id").isNotNull())
         .groupBy(*DAY_AND_SKU, ordered, "store_id")
         .agg(F.sum("quantity").alias("sold_quantity"))
         .filter(sold > 0)

@@ -11,11 +11,12 @@ from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, total
 from stockwright.operators.aggregate import DAY_AND_SKU, daily_stock
 from stockwright.operators.exceptions import is_low_stock
+from stockwright.operators.joins import lookup
 from stockwright.operators.ordering import active
 from stockwright.operators.ranking import running_total
 from stockwright.operators.timeline import by_day, days_around, next_day
 from stockwright.schemas import MONEY
-from stockwright.sources.storage import join_side
+from stockwright.sources.storage import materialize
 
 PAIR = ["warehouse_id", "sku"]
 
@@ -259,7 +260,7 @@ def first_breaches(lines: DataFrame, stock: DataFrame) -> DataFrame:
         .drop("peak")
     )
     instants = (
-        lines.join(join_side(at_risk), DAY_AND_SKU)
+        lookup(lines, materialize(at_risk), DAY_AND_SKU)
         .groupBy(*DAY_AND_SKU, morning, "received_at")
         .agg(total("quantity").alias("sold"))
     )

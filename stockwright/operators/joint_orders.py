@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from stockwright.functions.frames import stacked
 from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, round_to_packs
+from stockwright.operators.joins import lookup
 from stockwright.operators.ordering import active, placeable
 from stockwright.operators.ranking import running_total, top_rows
 from stockwright.schemas import MONEY
-from stockwright.sources.storage import join_side, materialize
+from stockwright.sources.storage import materialize
 
 # Top-ups are offered pack by pack at first and then in ever larger steps, up to a billion packs.
 _EXTRA_PACKS = sorted({*range(9), *(round(8 * 1.4**power) for power in range(56))})
@@ -98,7 +99,7 @@ def optimize(outlook: DataFrame, costs: Costs) -> DataFrame:
     )
     decisions = proposed.groupBy("supplier_id").agg(decision.alias("decision"))
     final = F.when(F.col("decision") == "WAIT", 0).otherwise(quantity)
-    return proposed.join(decisions, "supplier_id").select(
+    return lookup(proposed, materialize(decisions), ["supplier_id"]).select(
         "supplier_id",
         "sku",
         "decision",
@@ -147,7 +148,7 @@ def _short_orders(products: DataFrame, quantity: Column) -> DataFrame:
         value.alias("value"), (F.max("min_order_value") - value).cast(MONEY).alias("lacking")
     )
     short = orders.filter((F.col("value") > 0) & (F.col("lacking") > 0)).drop("value")
-    return products.join(join_side(short), "supplier_id")
+    return lookup(products, materialize(short), ["supplier_id"])
 
 
 def _filled(short: DataFrame, costs: Costs) -> DataFrame:

@@ -64,12 +64,14 @@ def order_file_name() -> Column:
 
 def manifest(order_lines: DataFrame) -> DataFrame:
     """One row per supplier order, with its file name, size and value."""
-    return order_lines.groupBy(*ORDER_KEY, "supplier_name").agg(
-        order_file_name().alias("file_name"),
-        F.count("*").alias("product_count"),
-        F.sum("quantity_ordered").alias("total_quantity"),
-        F.sum("line_total").alias("total_value"),
-    )
+    orders = order_lines.groupBy(*ORDER_KEY, "supplier_name")
+    return _named(orders.agg(*_order_size("quantity_ordered", "line_total")))
+
+
+def manifest_of_demand(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The ``manifest`` of the orders that the demand rows would make."""
+    orders = demand.groupBy(*ORDER_KEY).agg(*_order_size("final_order_qty", "order_value"))
+    return _named(placeable(orders, suppliers, "supplier_name"))
 
 
 def order_totals(order_manifest: DataFrame) -> DataFrame:
@@ -134,11 +136,7 @@ def unplaced(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
 def suppliers_skipped(unplaced_rows: DataFrame) -> DataFrame:
     """Per day, the suppliers that have demand but get no order, and how much is lost with them."""
     named = unplaced_rows.filter(F.col("supplier_id").isNotNull())
-    return named.groupBy(*ORDER_KEY, "reason").agg(
-        F.count("*").alias("product_count"),
-        F.sum("quantity").alias("total_quantity"),
-        F.sum("value").alias("total_value"),
-    )
+    return named.groupBy(*ORDER_KEY, "reason").agg(*_order_size("quantity", "value"))
 
 
 def order_values(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -160,14 +158,30 @@ def below_minimum(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def delivery_calendar(demand: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """What the orders bring in, per day of arrival and category."""
-    lines = placeable(demand, suppliers, "lead_time_days").join(
-        products.select("sku", F.col("pack_size").alias("units_per_pack")), "sku"
-    )
     packs = ceil_div(F.col("final_order_qty"), at_least("units_per_pack", 1))
-    arrival = F.date_add("batch_date", "lead_time_days").alias("delivery_date")
-    return lines.groupBy(arrival, "category").agg(
-        F.count_distinct("supplier_id").alias("supplier_count"),
-        F.count("*").alias("line_count"),
-        F.sum("final_order_qty").alias("total_quantity"),
-        F.sum(packs).alias("total_packs"),
+    shipments = (
+        demand.join(products.select("sku", F.col("pack_size").alias("units_per_pack")), "sku")
+        .groupBy(*ORDER_KEY, "category")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("final_order_qty").alias("total_quantity"),
+            F.sum(packs).alias("total_packs"),
+        )
     )
+    arrival = F.date_add("batch_date", "lead_time_days").alias("delivery_date")
+    sums = (F.sum(name).alias(name) for name in ("line_count", "total_quantity", "total_packs"))
+    arrivals = placeable(shipments, suppliers, "lead_time_days").groupBy(arrival, "category")
+    return arrivals.agg(F.count_distinct("supplier_id").alias("supplier_count"), *sums)
+
+
+def _order_size(quantity: str, value: str) -> list[Column]:
+    return [
+        F.count("*").alias("product_count"),
+        F.sum(quantity).alias("total_quantity"),
+        F.sum(value).alias("total_value"),
+    ]
+
+
+def _named(orders: DataFrame) -> DataFrame:
+    size = ("product_count", "total_quantity", "total_value")
+    return orders.select(*ORDER_KEY, "supplier_name", order_file_name().alias("file_name"), *size)

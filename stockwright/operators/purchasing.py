@@ -10,6 +10,7 @@ from stockwright.functions.frames import stacked
 from stockwright.functions.labels import all_labels
 from stockwright.functions.quantities import at_least, or_zero, round_to_step, total, total_if
 from stockwright.operators.demand import ORDER_STEP
+from stockwright.operators.joins import lookup
 from stockwright.operators.timeline import by_day
 from stockwright.schemas import MONEY
 
@@ -113,9 +114,9 @@ def audit_findings(purchases: DataFrame, products: DataFrame) -> DataFrame:
     same_line = ("supplier_id", "order_date", "warehouse_id", "sku", "quantity_ordered")
     originals = purchases.groupBy(*same_line).agg(F.min("line_id").alias("line_id"))
     terms = F.struct("supplier_id", "unit_price", "pack_size", "moq").alias("product")
-    lines = purchases.join(
+    lines = lookup(purchases, products.select("sku", terms), ["sku"], "left").join(
         originals.select("line_id", F.lit(True).alias("original")), "line_id", "left"
-    ).join(products.select("sku", terms), "sku", "left")
+    )
     product, quantity, price = F.col("product"), F.col("quantity_ordered"), F.col("unit_price")
     findings = {
         "WRONG_TOTAL": F.col("line_total") != quantity * price,

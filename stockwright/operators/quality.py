@@ -14,6 +14,7 @@ from stockwright.functions.frames import labelled
 from stockwright.functions.items import item_count, items_quantity
 from stockwright.functions.labels import all_labels, first_label, is_true
 from stockwright.functions.quantities import is_finite, or_zero, total, total_if
+from stockwright.operators.joins import lookup
 from stockwright.operators.lines import is_on_time, order_lines
 from stockwright.operators.timeline import next_day
 
@@ -89,7 +90,7 @@ def with_line_faults(lines: DataFrame, products: DataFrame) -> DataFrame:
         "BAD_QUANTITY": or_zero("quantity") <= 0,
         "BAD_PRICE": ~(is_finite(price) & (price > 0)),
     }
-    joined = lines.join(products.select("sku", F.lit(True).alias("known")), "sku", "left")
+    joined = lookup(lines, products.select("sku", F.lit(True).alias("known")), ["sku"], "left")
     return joined.select(
         *lines.columns,
         F.greatest(*faults.values()).alias("is_faulty"),

@@ -9,12 +9,13 @@ from stockwright.functions.dates import week_start
 from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, total, total_if, whole_div
 from stockwright.operators.aggregate import DAY_AND_SKU
+from stockwright.operators.joins import lookup
 from stockwright.operators.lines import is_on_time, line_value, order_lines
 from stockwright.operators.ordering import active
 from stockwright.operators.ranking import running_total, top_rows
 from stockwright.operators.timeline import days_around
 from stockwright.schemas import MONEY
-from stockwright.sources.storage import join_side
+from stockwright.sources.storage import materialize
 
 
 def rolling_demand(sales: DataFrame) -> DataFrame:
@@ -112,9 +113,8 @@ def weekly_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
         .filter(F.col("count") > 1)
         .select("order_id", F.col("order_id").alias("spread_id"))
     )
-    lines = order_lines(sold.join(join_side(spread), "order_id", "left")).join(
-        products.select("sku", "category"), "sku", "left"
-    )
+    marked = lookup(sold, materialize(spread), ["order_id"], "left")
+    lines = lookup(order_lines(marked), products.select("sku", "category"), ["sku"], "left")
     base = [*cell, "spread_id"]
     cells = lines.groupingSets([[*base, "category"], base], *base, "category").agg(
         F.grouping("category").alias("all_categories"),

@@ -33,9 +33,7 @@ flags AS (
 
 
 def _manifest_of(tables: Tables) -> DataFrame:
-    lines = ordering.placeable(demand_of(tables), tables.suppliers, "supplier_name")
-    names = {"final_order_qty": "quantity_ordered", "order_value": "line_total"}
-    return ordering.manifest(lines.withColumnsRenamed(names))
+    return ordering.manifest_of_demand(demand_of(tables), tables.suppliers)
 
 
 def _as_json(documents: DataFrame, *keys) -> DataFrame:

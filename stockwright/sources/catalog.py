@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.sources.day_table import READ_OPTIONS, DayTable
-from stockwright.sources.tables import TableSource
 
 
 @dataclass(frozen=True)
@@ -80,17 +79,16 @@ def create_day_view(name: str, rows: DataFrame, today: date | Column | None = No
 
 def run_select(
     spark: SparkSession,
-    source: TableSource,
-    table_names: Iterable[str],
+    views: Mapping[str, DataFrame],
     statement: str,
     parameters: Mapping[str, object] | Sequence[object] | None = None,
 ) -> DataFrame:
-    """Run a SELECT over the named tables, binding its ``:name`` or ``?`` parameters as values.
+    """Run a SELECT over the given views, binding its ``:name`` or ``?`` parameters as values.
 
     Anything but a query is refused before it can run.
     """
-    for name in table_names:
-        source.read(name).createOrReplaceTempView(name)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
     query = statement.strip().removesuffix(";")
     try:
         # Only a query can stand in a FROM clause, and analysing one runs nothing.

@@ -9,10 +9,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_BYTES = 32 * 2**20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,17 +37,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def join_side(rows: DataFrame, limit_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Materialize a derived join side, and broadcast it if it measures under ``limit_bytes``.
-
-    Spark cannot foresee that an aggregate comes out small, and would shuffle the large side
-    before it finds out. Over the limit the join is left to Spark, which splits its hot keys.
-    """
-    stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= limit_bytes else stored
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stockwright.operators.joins import BROADCAST_SETTING, lookup
 from stockwright.plans import data_quality, master_data, procurement, sales, stock
-from stockwright.sources.storage import join_side
 
 
 @pytest.fixture
@@ -50,8 +50,10 @@ def test_masters_are_broadcast_only_by_their_size(spark, small_dir, plan_of, con
     assert not re.search("Broadcast|Cartesian|Python", plan_of(job(spark, small_dir)))
 
 
-def test_a_derived_side_over_the_limit_is_not_broadcast(spark, plan_of, configure):
+def test_a_lookup_over_the_limit_shuffles_only_the_rare_keys(spark, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     facts, side = spark.range(1000), spark.range(100).withColumn("label", F.lit("x"))
-    assert "BroadcastHashJoin" in plan_of(facts.join(join_side(side), "id"))
-    assert "Broadcast" not in plan_of(facts.join(join_side(side, limit_bytes=100), "id"))
+    assert "SortMergeJoin" not in plan_of(lookup(facts, side, ["id"]))
+    configure({BROADCAST_SETTING: "100"})
+    plan = plan_of(lookup(facts, side, ["id"]))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftAnti" in plan
