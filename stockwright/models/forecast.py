@@ -100,7 +100,8 @@ def _blend(history: DataFrame) -> Column:
     )
     encoder = VectorAssembler(inputCols=_LEVELS, outputCol="features")
     regression = LinearRegression(weightCol="weight", fitIntercept=False, solver="normal")
-    weights = regression.fit(encoder.transform(examples)).coefficients
+    # The last digits depend on the order in which tasks finish; without them a rerun is identical.
+    weights = regression.fit(encoder.transform(examples)).coefficients.toArray().round(6)
     return sum(F.col(name) * float(weight) for name, weight in zip(_LEVELS, weights))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.quantities import total, whole_div
 from stockwright.operators.aggregate import DAY_AND_SKU
 from stockwright.operators.joins import lookup
+from stockwright.operators.ranking import running_total
 from stockwright.sources.storage import materialize
 
 
@@ -23,26 +24,57 @@ def trace_to_orders(demand: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def allocate_to_stores(demand: DataFrame, lines: DataFrame) -> DataFrame:
+def allocate_to_stores(
+    demand: DataFrame, lines: DataFrame, stores_per_task: int = 1_000_000
+) -> DataFrame:
     """Share each ordered quantity among the stores by their sales, by largest remainder.
 
-    Shares are exact whole-number divisions, so the parts always add up to the order. Lines are
-    summed per store first, which leaves even a best seller one row per store.
+    Shares are exact whole-number divisions, so the parts always add up to the order. An order
+    with more than ``stores_per_task`` stores is ranked over several tasks, to the same result.
     """
     sold, ordered = F.col("sold_quantity"), F.col("final_order_qty")
-    stores = (
+    stores = materialize(
         lookup(lines, materialize(demand.select(*DAY_AND_SKU, ordered)), DAY_AND_SKU)
         .filter(F.col("store_id").isNotNull())
         .groupBy(*DAY_AND_SKU, ordered, "store_id")
         .agg(F.sum("quantity").alias("sold_quantity"))
         .filter(sold > 0)
     )
-    order = Window.partitionBy(*DAY_AND_SKU)
-    claim, all_sold = ordered.cast("decimal(18,0)") * sold, F.sum(sold).over(order)
-    shares = stores.withColumns(
-        {"whole": whole_div(claim, all_sold), "remainder": (claim % all_sold).cast("bigint")}
+    sizes = stores.groupBy(*DAY_AND_SKU).agg(
+        F.count("*").alias("stores"), F.sum(sold).alias("all_sold")
     )
-    left_over = ordered - F.sum("whole").over(order)
-    place = F.row_number().over(order.orderBy(F.desc("remainder"), "store_id"))
-    allocated = F.col("whole") + (place <= left_over).cast("int")
-    return shares.select(*DAY_AND_SKU, "store_id", sold, allocated.alias("allocated_quantity"))
+    crowded = materialize(sizes.filter(F.col("stores") > stores_per_task))
+    if crowded.isEmpty():
+        return _allocate_in_one_task(stores)
+    many = _with_shares(lookup(stores, crowded, DAY_AND_SKU), F.col("all_sold"))
+    ranked = running_total(many, DAY_AND_SKU, _by_remainder(), place=F.lit(1), given=F.col("whole"))
+    others = _allocate_in_one_task(lookup(stores, crowded, DAY_AND_SKU, "left_anti"))
+    return others.union(_with_left_overs(ranked, F.col("place"), F.col("given_in_group")))
+
+
+def _allocate_in_one_task(stores: DataFrame) -> DataFrame:
+    order = Window.partitionBy(*DAY_AND_SKU)
+    shares = _with_shares(stores, F.sum("sold_quantity").over(order))
+    place = F.row_number().over(order.orderBy(*_by_remainder()))
+    return _with_left_overs(shares, place, F.sum("whole").over(order))
+
+
+def _with_shares(stores: DataFrame, all_sold: Column) -> DataFrame:
+    """Add each store's ``whole`` units and the ``remainder`` of that division."""
+    ordered, sold, divisor = F.col("final_order_qty"), F.col("sold_quantity"), F.col("all_sold")
+    # Decimal division is slow, so it is kept for a product that overflows 64 bits.
+    claims = F.try_multiply(ordered, sold), ordered.cast("decimal(18,0)") * sold
+    whole = F.coalesce(*(whole_div(claim, divisor) for claim in claims))
+    remainder = F.coalesce(*((claim % divisor).cast("bigint") for claim in claims))
+    divided = stores.withColumn("all_sold", all_sold)
+    return divided.withColumns({"whole": whole, "remainder": remainder})
+
+
+def _by_remainder() -> list[Column]:
+    return [F.desc("remainder"), F.asc("store_id")]
+
+
+def _with_left_overs(shares: DataFrame, place: Column, given: Column) -> DataFrame:
+    one_more = place <= F.col("final_order_qty") - given
+    allocated = (F.col("whole") + one_more.cast("int")).alias("allocated_quantity")
+    return shares.select(*DAY_AND_SKU, "store_id", "sold_quantity", allocated)

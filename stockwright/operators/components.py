@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwright.operators.joins import lookup
 from stockwright.sources.storage import materialize
 
 
@@ -13,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each step hooks neighbours onto the lowest node nearby, so long chains fold up in about
     logarithmically many steps and the number of edges never grows. Minima come from aggregates,
-    so no node's neighbours are gathered in one place.
+    and the root of a large component is looked up as a hot key, so no task gathers a component.
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hook each node's higher neighbours onto its lowest neighbour, if that is lower than it."""
     lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    hooked = edges.join(lowest, "root", "left")
+    hooked = lookup(edges, materialize(lowest), ["root"], "left")
     return hooked.select("node", F.coalesce("lowest", "root").alias("root"))
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.labels import first_label
 from stockwright.operators.ordering import active
-from stockwright.operators.ranking import top_rows
-from stockwright.sources.storage import materialize
+from stockwright.operators.ranking import sorted_blocks, top_rows
 
 
 @dataclass(frozen=True)
@@ -154,23 +153,25 @@ def price_history(feed: DataFrame) -> DataFrame:
     """Each SKU's list prices as numbered periods that neither overlap nor leave gaps.
 
     Of changes made at the same instant the last to arrive counts. A SKU's history is never
-    sorted as a whole: every day is worked through on its own, and one summary row per day
-    carries the price, the version count and the next change across days.
+    sorted in one task: it is cut into blocks, and one summary row per block carries the price,
+    the version count and the next change across them.
     """
     price, at = F.col("unit_price"), F.col("changed_at")
-    in_day = Window.partitionBy("sku", "day").orderBy(at)
-    steps = materialize(
+    offers = (
         feed.dropna(subset=["sku", "unit_price", "changed_at"])
         .groupBy("sku", at)
         .agg(F.max_by(price, "feed_id").alias("unit_price"))
-        .withColumn("day", F.to_date(at))
-        .withColumn("earlier", F.lag(price).over(in_day))
+    )
+    in_block = Window.partitionBy("sku", "_block").orderBy(at)
+    steps = (
+        sorted_blocks(offers, ["sku", at])
+        .withColumn("earlier", F.lag(price).over(in_block))
         .filter(~price.eqNullSafe(F.col("earlier")))
     )
-    across_days = Window.partitionBy("sku").orderBy("day")
-    carried = F.col("opening").eqNullSafe(F.lag("closing").over(across_days))
-    days = (
-        steps.groupBy("sku", "day")
+    across_blocks = Window.partitionBy("sku").orderBy("_block")
+    carried = F.col("opening").eqNullSafe(F.lag("closing").over(across_blocks))
+    summaries = (
+        steps.groupBy("sku", "_block")
         .agg(
             F.min_by(price, at).alias("opening"),
             F.max_by(price, at).alias("closing"),
@@ -183,20 +184,21 @@ def price_history(feed: DataFrame) -> DataFrame:
         .filter(F.col("changes") > 0)
     )
     first_change = F.when(F.col("carried"), F.col("second_step")).otherwise(F.col("first_step"))
-    links = days.select(
+    links = summaries.select(
         "sku",
-        "day",
+        "_block",
         "carried",
-        (F.sum("changes").over(across_days) - F.col("changes")).alias("versions_before"),
-        F.lead(first_change).over(across_days).alias("next_change"),
+        (F.sum("changes").over(across_blocks) - F.col("changes")).alias("versions_before"),
+        F.lead(first_change).over(across_blocks).alias("next_change"),
     )
     is_change = F.col("earlier").isNotNull() | ~F.col("carried")
-    return steps.join(links, ["sku", "day"]).filter(is_change).select(
+    changes = steps.join(links, ["sku", "_block"]).filter(is_change)
+    return changes.select(
         "sku",
-        (F.col("versions_before") + F.row_number().over(in_day)).cast("int").alias("version"),
+        (F.col("versions_before") + F.row_number().over(in_block)).cast("int").alias("version"),
         price,
         at.alias("valid_from"),
-        F.coalesce(F.lead(at).over(in_day), "next_change").alias("valid_to"),
+        F.coalesce(F.lead(at).over(in_block), "next_change").alias("valid_to"),
     )
 
 

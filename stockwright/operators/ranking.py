@@ -22,6 +22,14 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) ->
     return rows.withColumn("position", position).filter(F.col("position") <= count)
 
 
+def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
+    """Add the ``_block`` that each row falls in when the sorted rows are cut into even parts.
+
+    The cuts come from a sample, so the blocks are stored to be the same for every reader.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
+
+
 def running_total(
     rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
 ) -> DataFrame:
@@ -31,13 +39,8 @@ def running_total(
     blocks instead, and each block starts from the total of the blocks before it. ``order`` must
     leave no ties, and no amount may be null.
     """
-    # Block bounds come from a sample, so the blocks are stored before they are read twice.
     # The keys travel as one struct, which also joins where they are null or absent.
-    blocks = materialize(
-        rows.repartitionByRange(*keys, *order).select(
-            "*", F.struct(*keys).alias("_group"), F.spark_partition_id().alias("_block")
-        )
-    )
+    blocks = sorted_blocks(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
     block_sums = blocks.groupBy("_group", "_block").agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )

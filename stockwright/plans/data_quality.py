@@ -12,7 +12,7 @@ from stockwright.plans import stages
 from stockwright.plans.common import SALES_CTES, VALID_ORDER_DATE
 from stockwright.plans.daily import fill_in_aggregate
 from stockwright.session import together
-from stockwright.sources.day_table import days_in
+from stockwright.sources.day_table import days_in, few_files
 from stockwright.sources.lake import Lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables
@@ -164,7 +164,7 @@ def order_line_validation(
     together(
         spark,
         lambda: lake.clean_lines.replace_days(clean, days),
-        lambda: lake.faulty_lines.replace_days(faulty.hint("rebalance", "batch_date"), days),
+        lambda: lake.faulty_lines.replace_days(few_files(faulty), days),
     )
     return lake.faulty_lines.read(days).select("batch_date", "order_id", "line_no", "sku", "faults")
 
@@ -191,8 +191,8 @@ def order_deduplication(
     """
     orders, lake = Tables(spark, data_dir).orders, Lake.at(spark, lake_dir)
     days = days_in(orders)
-    latest = quality.latest_orders(orders).hint("rebalance", "batch_date")
-    unidentified = orders.filter(F.col("order_id").isNull()).hint("rebalance", "batch_date")
+    latest = few_files(quality.latest_orders(orders))
+    unidentified = few_files(orders.filter(F.col("order_id").isNull()))
     together(
         spark,
         lambda: lake.latest_orders.replace_days(latest, days),

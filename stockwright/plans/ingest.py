@@ -19,7 +19,7 @@ from stockwright.plans.daily import DAILY_REPLENISHMENT_RUN_SQL
 from stockwright.session import together
 from stockwright.sources import landing, raw_files
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.day_table import DayTable, days_in
+from stockwright.sources.day_table import DayTable, days_in, few_files
 from stockwright.sources.lake import Lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables, TableSource
@@ -30,14 +30,14 @@ log = logging.getLogger(__name__)
 def accept_order_files(lake: Lake, files: DataFrame, days: list[date]) -> DataFrame:
     """Parse the days' order files once, quarantine the bad ones and return the good ones."""
     parsed = materialize(raw_files.parse_order_files(files))
-    lake.rejected_order_files.replace_days(_compact(raw_files.order_rejects(parsed)), days)
+    lake.rejected_order_files.replace_days(few_files(raw_files.order_rejects(parsed)), days)
     return parsed.filter(F.col("reason").isNull())
 
 
 def accept_stock_files(lake: Lake, files: DataFrame, days: list[date]) -> DataFrame:
     """Quarantine the bad lines of the days' stock files and return the good ones."""
     parsed = raw_files.parse_stock_files(files)
-    lake.rejected_stock_lines.replace_days(_compact(raw_files.stock_rejects(parsed)), days)
+    lake.rejected_stock_lines.replace_days(few_files(raw_files.stock_rejects(parsed)), days)
     return raw_files.good_stock(parsed)
 
 
@@ -52,11 +52,6 @@ def accept_files(
     )
 
 
-def _compact(rejects: DataFrame) -> DataFrame:
-    """Rejects are thinly spread over all tasks; gather them so that they make few files."""
-    return rejects.hint("rebalance", "batch_date")
-
-
 ORDER_FILE_CTES = """
 arrays AS (
     SELECT file_path, batch_date, file_text::JSON AS doc FROM order_files
@@ -144,7 +139,7 @@ def raw_file_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None =
 
     def quarantine(table: DayTable, files: DataFrame, rejects: DataFrame) -> DataFrame:
         days = days_in(files)
-        table.replace_days(_compact(rejects), days)
+        table.replace_days(few_files(rejects), days)
         return table.read(days).drop("raw_text")
 
     bad_files = raw_files.order_rejects(raw_files.parse_order_files(tables.order_files))

@@ -20,7 +20,7 @@ from stockwright.operators import aggregate, demand, exceptions, ordering, stand
 from stockwright.operators.lines import sold_lines
 from stockwright.session import together
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.day_table import DayTable, days_in, one_file_each, sorted_files
+from stockwright.sources.day_table import DayTable, days_in, one_file_each
 from stockwright.sources.lake import Lake
 from stockwright.sources.run_log import Outcome
 from stockwright.sources.storage import materialize
@@ -202,7 +202,7 @@ def _sales_outcomes(sku_daily: DataFrame, days: Days) -> Outcomes:
 def _store_sorted(table: DayTable, rows: DataFrame, days: Days, order: Column) -> DataFrame:
     # Sorting samples its input before it reads it, which would compute the rows twice.
     rows = materialize(rows)
-    table.replace_days(sorted_files(rows, "batch_date", order, "sku"), days)
+    table.replace_days(rows.orderBy("batch_date", order, "sku"), days)
     return rows
 
 

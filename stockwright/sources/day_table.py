@@ -116,18 +116,18 @@ class DayTable:
 
 
 def one_file_each(rows: DataFrame, keys: list[str], *order: str | Column) -> DataFrame:
-    """Lay rows out so that a write partitioned by ``keys`` gives one sorted file per partition."""
-    return rows.repartition(_writer_count(rows), *keys).sortWithinPartitions(*keys, *order)
+    """Lay rows out so that a write partitioned by ``keys`` gives one sorted file per partition.
 
-
-def sorted_files(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Lay rows out so that the written files, taken by name, are sorted. A large day is split."""
-    return rows.repartitionByRange(_writer_count(rows), *order).sortWithinPartitions(*order)
+    The task count is fixed: such a write costs per file, not per byte, and Spark would otherwise
+    merge the small partitions into one task.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
 
 
-def _writer_count(rows: DataFrame) -> int:
-    """A partitioned write costs per file, so small partitions must not be merged in one task."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def few_files(rows: DataFrame, day_column: str = "batch_date") -> DataFrame:
+    """Gather rows whose days are scattered over all tasks. Spark splits a day that is large."""
+    return rows.hint("rebalance", day_column)
 
 
 def _file_name(path: str) -> str:

@@ -11,7 +11,9 @@ from stockwright.functions.dates import strict_date
 from stockwright.functions.items import item_count, items_quantity, items_value
 from stockwright.functions.quantities import or_zero
 from stockwright.operators.lines import line_value, order_lines
+from stockwright.session import together
 from stockwright.sources import raw_files
+from stockwright.sources.day_table import few_files
 from stockwright.sources.lake import FILE_ORDER_LINE, REJECT, Lake
 from stockwright.streaming import sinks
 
@@ -31,7 +33,7 @@ class FileIngest:
     def _store(self, parsed: DataFrame, batch_id: int) -> None:
         with sinks.cached(parsed):
             sinks.append_once(self.lines, order_lines(raw_files.good_orders(parsed)), batch_id)
-            sinks.append_once(self.rejects, raw_files.order_rejects(parsed), batch_id)
+            sinks.append_once(self.rejects, few_files(raw_files.order_rejects(parsed)), batch_id)
 
 
 class DailyDemand:
@@ -65,8 +67,12 @@ class DailyDemand:
             or_zero("quantity").alias("total_quantity"),
             or_zero(line_value()).alias("total_value"),
         )
-        sinks.MergeSink(self.totals, sinks.summed_by("sales_date", "sku"))(lines, batch_id)
-        sinks.append_once(self.set_aside, dated.filter(~counts), batch_id)
+        merge = sinks.MergeSink(self.totals, sinks.summed_by("sales_date", "sku"))
+        together(
+            self.lake.spark,
+            lambda: merge(lines, batch_id),
+            lambda: sinks.append_once(self.set_aside, few_files(dated.filter(~counts)), batch_id),
+        )
 
 
 class FirstCopies:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stockwright.sources import storage
-from stockwright.sources.day_table import DayTable, days_in
+from stockwright.sources.day_table import DayTable, days_in, few_files
 from stockwright.sources.lake import Lake
 
 
@@ -56,8 +56,7 @@ def append_table(lake: Lake, folder: str, schema: str) -> DayTable:
 
 def append_once(table: DayTable, rows: DataFrame, batch_id: int) -> None:
     """Append a micro-batch. A replay overwrites its own partitions instead of adding again."""
-    tagged = rows.withColumn("micro_batch", F.lit(batch_id))
-    table.overwrite_partitions(tagged.hint("rebalance", table.day_column))
+    table.overwrite_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
 
 
 @dataclass(frozen=True)
@@ -81,7 +80,7 @@ class MergeSink:
         with cached(self.combine(rows)) as updates:
             days, before = self._state_before(updates, batch_id)
             merged = updates if before is None else self.combine(before.unionByName(updates))
-            self.table.replace_days(merged.hint("rebalance", self.table.day_column), days)
+            self.table.replace_days(few_files(merged, self.table.day_column), days)
         return days
 
     def _state_before(

@@ -17,7 +17,8 @@ from stockwright.operators.aggregate import DAY_AND_SKU
 from stockwright.operators.inventory import PAIR
 from stockwright.operators.lines import sold_lines
 from stockwright.operators.ranking import top_rows
-from stockwright.sources.day_table import days_in
+from stockwright.session import together
+from stockwright.sources.day_table import days_in, few_files
 from stockwright.sources.lake import Lake
 from stockwright.streaming import sinks
 
@@ -78,7 +79,7 @@ class StockAlerts:
         history = self.totals.read(days).unionByName(last_alerts.select(*counts.columns))
         changes = inventory.state_changes(history, self.products)
         alerts = changes.filter(F.col("batch_date") >= touched[0])
-        self.alerts.replace_days(alerts.hint("rebalance", "batch_date"), days)
+        self.alerts.replace_days(few_files(alerts), days)
 
 
 class StockBreaches:
@@ -99,11 +100,14 @@ class StockBreaches:
         return sinks.start(lines, self.lake, "stock_breaches", self._store, every)
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
-        days = days_in(lines)
-        sinks.append_once(self.sales, lines, batch_id)
+        days, _ = together(
+            self.lake.spark,
+            lambda: days_in(lines),
+            lambda: sinks.append_once(self.sales, lines, batch_id),
+        )
         stock = self.stock.filter(F.col("batch_date").isin(days))
         breaches = inventory.first_breaches(self.sales.read(days), stock)
-        self.breaches.replace_days(breaches.hint("rebalance", "batch_date"), days)
+        self.breaches.replace_days(few_files(breaches), days)
 
 
 class NetDemand:
@@ -135,4 +139,4 @@ class NetDemand:
         totals = self.totals.read(days)
         sales, stock = totals.dropna(subset="daily_demand"), totals.dropna(subset="available_qty")
         demand_rows = demand.to_order(demand.needs(sales, stock, self.products))
-        self.demand.replace_days(demand_rows.hint("rebalance", "batch_date"), days)
+        self.demand.replace_days(few_files(demand_rows), days)

@@ -56,6 +56,7 @@ def test_a_run_audits_every_day_and_writes_sorted_files(spark, week, lake_dir, c
     lake = Lake.at(spark, lake_dir)
     assert lake.sold_lines.read().count() == 5
     assert skus_in_files(lake.sku_daily.folder(day(0))) == ["A", "C", "B"]
+    assert len(data_files(lake.sku_daily.folder(day(0)))) == 1
     assert skus_in_files(lake.net_demand.folder(day(0))) == ["B", "A", "C"]
     first_order = f"{lake.supplier_orders.folder(day(0))}/supplier_id=SUP-1"
     assert len(data_files(first_order)) == 1

@@ -153,6 +153,14 @@ def test_small_orders_are_held_until_they_reach_the_minimum(spark, tables):
     ]
 
 
+def test_allocations_add_up_even_where_the_arithmetic_outgrows_64_bits(spark, tables):
+    most = 2**31 - 1
+    orders = [order(*[item("A", most)] * lines, store_id=f"S{lines}") for lines in (1, 5)]
+    data = tables(store_orders=orders, stock_snapshots=[counted("A", 0)], products=[product("A")])
+    shares = procurement.store_allocation(spark, data)
+    assert values(shares, "store_id", "allocated_quantity") == [("S1", most), ("S5", 5 * most - 2)]
+
+
 def test_the_largest_surplus_goes_to_the_largest_shortage(spark, tables):
     levels = {"W1": 18, "W2": 13, "W3": 4, "W4": 6}
     data = tables(
