@@ -16,7 +16,7 @@ from stockwright.plans.common import (
     needs_of,
     requested_days,
 )
-from stockwright.plans.stages import on_days
+from stockwright.plans.stages import on_days, one_file_per_order
 from stockwright.sources.day_table import one_file_each
 from stockwright.sources.lake import Lake
 from stockwright.sources.storage import materialize
@@ -137,7 +137,7 @@ def supplier_order_documents(
     wanted = on_days(days, demand_of(tables, "pack_moq"))
     documents = materialize(ordering.order_documents(wanted, tables.suppliers))
     text = _as_json(documents, F.col("order_date").alias("batch_date"), "supplier_id")
-    lake.order_documents.replace_days(one_file_each(text, ordering.ORDER_KEY), days)
+    lake.order_documents.replace_days(one_file_per_order(text), days)
     return documents
 
 

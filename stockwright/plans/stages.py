@@ -20,7 +20,7 @@ from stockwright.operators import aggregate, demand, exceptions, ordering, stand
 from stockwright.operators.lines import sold_lines
 from stockwright.session import together
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.day_table import DayTable, days_in, one_file_each
+from stockwright.sources.day_table import DayTable, days_in, folder_name, one_file_each
 from stockwright.sources.lake import Lake
 from stockwright.sources.run_log import Outcome
 from stockwright.sources.storage import materialize
@@ -145,7 +145,7 @@ def order_lines_or_stand_in(demand_rows: DataFrame, masters: TableSource) -> Dat
 
 def store_orders(lake: Lake, lines: DataFrame, days: Days) -> Outcomes:
     """Write one CSV per day and supplier, most costly line first, and the manifest of the files."""
-    files = one_file_each(lines, ordering.ORDER_KEY, F.desc("line_total"), "sku")
+    files = one_file_per_order(lines, F.desc("line_total"), "sku")
     manifest = ordering.manifest(lines)
     names = {"line_count": "row_count", "order_count": "supplier_count"}
     return together(
@@ -156,6 +156,12 @@ def store_orders(lake: Lake, lines: DataFrame, days: Days) -> Outcomes:
     )[0]
 
 
+def one_file_per_order(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Lay rows out for one sorted file per day and supplier."""
+    in_folders = rows.withColumn("supplier_id", folder_name("supplier_id"))
+    return one_file_each(in_folders, ordering.ORDER_KEY, *order)
+
+
 def exceptions_stage(lake: Lake, days: Days, thresholds: exceptions.Thresholds) -> Outcomes:
     """Write a JSON report for each day with exceptions. A day without demand passes quietly."""
     flags = exceptions.flagged(lake.net_demand.read(days), thresholds)

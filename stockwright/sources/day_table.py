@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ _CSV = {
 WRITE_OPTIONS = {"csv": _CSV}
 READ_OPTIONS = {
     # Null is written as nothing and '' as two quotes. Spark keeps them apart on reading only if
-    # the null token is some other text, here a Unicode noncharacter.
-    "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"},
+    # the null token is some other text, here one between Unicode noncharacters.
+    "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffffnull\uffff", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
 
@@ -50,7 +51,7 @@ class DayTable:
     day_column: str = "batch_date"
     split_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
@@ -125,6 +126,11 @@ def one_file_each(rows: DataFrame, keys: list[str], *order: str | Column) -> Dat
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
 
 
+def folder_name(code: str) -> Column:
+    """A code as the name of a folder: itself if it is short printable ASCII, else its SHA-256."""
+    return F.when(F.col(code).rlike(r"\A[ -~]{1,63}\z"), F.col(code)).otherwise(F.sha2(code, 256))
+
+
 def few_files(rows: DataFrame, day_column: str = "batch_date") -> DataFrame:
     """Gather rows whose days are scattered over all tasks. Spark splits a day that is large."""
     return rows.hint("rebalance", day_column)

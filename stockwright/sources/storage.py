@@ -42,6 +42,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names directly under a folder; none if it is missing."""
     file_system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -31,13 +32,16 @@ class TableSource(Protocol):
     def read(self, name: str) -> DataFrame: ...
 
 
-def _table(name: str) -> property:
-    return property(lambda tables: tables.read(name), doc=f"The ``{name}`` table.")
+def _table(name: str) -> cached_property:
+    return cached_property(lambda tables: tables.read(name))
 
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables in ``data_dir``, read with their declared schemas."""
+    """The input tables in ``data_dir``, read with their declared schemas.
+
+    An attribute lists its table's files once, so all steps of a job see the same rows.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -66,10 +70,12 @@ class Tables:
         """The table as a stream that picks up each of its files once."""
         if root := self._loose_root(name):
             return day_folders.stream_files(self.spark, root, bytes_per_trigger)
+        path = self.location(name)
+        if storage.is_file(self.spark, path):
+            # A file stream takes no lone file, but it does take a pattern that matches one.
+            path = f"{self.data_dir}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        # A file stream takes a folder or a pattern; this pattern matches a lone file as well.
-        pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
 
     def _loose_root(self, name: str) -> str | None:
         if name in _LOOSE_FOLDERS and not storage.exists(self.spark, self.location(name)):

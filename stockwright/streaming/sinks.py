@@ -99,12 +99,14 @@ class MergeSink:
         return [date.fromisoformat(day) for day in saved["days"]], before
 
     def _days_touched(self, updates: DataFrame) -> list[date]:
-        day = self.table.day_column
-        touched = updates.select(day)
-        if self.moving_key:
-            holders = self.table.read().join(updates, list(self.moving_key), "left_semi")
-            touched = touched.union(holders.select(day))
-        return days_in(touched, column=day)
+        if not (self.moving_key and self.table.days()):
+            return days_in(updates, column=self.table.day_column)
+        # Keys tend to rise over time, so the batch's range lets the scan skip most stored files.
+        leading = F.col(self.moving_key[0])
+        low, high = updates.agg(F.min(leading), F.max(leading)).first()
+        nearby = self.table.read().filter(leading.between(low, high))
+        holders = nearby.join(updates, list(self.moving_key), "left_semi")
+        return days_in(updates, holders, column=self.table.day_column)
 
     @property
     def _undo(self) -> str:

@@ -14,8 +14,8 @@ from random import Random
 from tests.builders import day, raw_file
 
 ODD_TEXT = [
-    *("", " ", "a", " A", "A ", "\t", "null", "007", "#x", "\\N", '""', "%20", "x=y", "a/b"),
-    *("a,b", 'a"b', "a\\", "a\nb", "a\r\nb", "é", "É", "ß", "شاي", "Ａ", "\U0001d49c"),
+    *("", " ", "a", " A", "A ", "Ａ", "\t", "null", "007", "#x", "\\N", '""', "%20", "x=y", "a/b"),
+    *("a,b", 'a"b', "a\\", "a\nb", "a\r\nb", "é", "É", "ß", "شاي", "\uffff", "\U0001d49c"),
 ]
 ODD_DATES = [
     *(None, "", "2025-3-4", "2025-03-04 ", "2025-03-04\n", "2025-02-30", "04/03/2025"),

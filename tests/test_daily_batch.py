@@ -68,6 +68,36 @@ def test_a_run_audits_every_day_and_writes_sorted_files(spark, week, lake_dir, c
     ]
 
 
+@pytest.mark.parametrize("open_files", ["0", "4"])
+def test_many_files_of_one_task_stay_sorted(spark, small_dir, lake_dir, configure, open_files):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": open_files})
+    daily.daily_replenishment_run(spark, small_dir, lake_dir)
+    lake = Lake.at(spark, lake_dir)
+    for table, column in (
+        (lake.sku_daily, "total_quantity"),
+        (lake.net_demand, "order_value"),
+        (lake.supplier_orders, "line_total"),
+    ):
+        for text in texts(table.path):
+            amounts = [float(row[column] or "-inf") for row in csv.DictReader(text.splitlines())]
+            assert amounts == sorted(amounts, reverse=True)
+    reports = [json.loads(text) for text in texts(lake.exception_reports.path)]
+    assert reports and all(len(one["exceptions"]) == one["total_exceptions"] for one in reports)
+
+
+def test_any_supplier_id_gets_an_order_file_of_its_own(spark, tables, lake_dir):
+    codes = dict(zip("ABCDEFG", ["", "..", "a/b", "é", "è", "a\0b", "x" * 300]))
+    data = tables(
+        store_orders=[order(*(item(sku, 10) for sku in codes))],
+        stock_snapshots=STOCK,
+        products=[product(sku, code) for sku, code in codes.items()],
+        suppliers=list(map(supplier, codes.values())),
+    )
+    lines = daily.supplier_order_generation(spark, data, lake_dir)
+    assert values(lines, "sku", "supplier_id") == list(codes.items())
+    assert len(data_files(f"{lake_dir}/output/supplier_orders")) == len(codes)
+
+
 def test_a_rerun_replaces_its_day_whole_and_no_other(spark, week, corrected, lake_dir):
     lake = Lake.at(spark, lake_dir)
     daily.daily_replenishment_run(spark, week, lake_dir)

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stockwright.plans import streams
+from stockwright.plans import procurement, streams
 from stockwright.sources.day_table import DayTable
 from stockwright.sources.lake import Lake
+from stockwright.sources.tables import Tables
+from stockwright.streaming.orders import HourlySales
 from tests.builders import add_rows, counted, data_files, day, item, order, product, values
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -54,6 +56,29 @@ def test_deliveries_out_of_order_with_a_crash_between(spark, tables, lake_dir, m
     assert data_files(lake_dir) == settled
 
 
+@pytest.mark.parametrize("job", [streams.stream_net_demand, procurement.unplaced_demand])
+def test_input_may_be_partitioned_by_day(spark, odd_dir, tmp_path, job):
+    source, target = Tables(spark, odd_dir), Tables(spark, str(tmp_path))
+    for name in ("store_orders", "stock_snapshots"):
+        source.read(name).write.partitionBy("batch_date").parquet(target.location(name))
+    for name in ("products", "suppliers"):
+        source.read(name).write.parquet(target.location(name))
+    assert_matches_sql(job(spark, target.data_dir), odd_dir, STATEMENTS[job])
+
+
+def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tables, lake_dir):
+    data = tables()
+    for units in (1, 2, 4):
+        add_rows(data, "store_orders", [order(item("A", units))])
+    hourly = HourlySales(Lake.at(spark, lake_dir))
+    file_by_file = Tables(spark, data).stream("store_orders", bytes_per_trigger=1)
+    query = hourly.start(file_by_file, every="1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    assert values(hourly.totals.read(), "order_count", "total_quantity") == [(3, 7)]
+
+
 def test_later_stock_cancels_a_demand_row(spark, tables, lake_dir):
     data = tables(store_orders=[order(item("A", 30))], products=[product("A")])
     assert streams.stream_net_demand(spark, data, lake_dir).isEmpty()
