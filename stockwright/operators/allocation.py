@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import total, whole_div
 from stockwright.operators.aggregate import DAY_AND_SKU
 from stockwright.operators.joins import lookup
-from stockwright.operators.ranking import running_total
+from stockwright.operators.ranking import running_total, split_by_group_size
 from stockwright.sources.storage import materialize
 
 
@@ -24,32 +24,30 @@ def trace_to_orders(demand: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def allocate_to_stores(
-    demand: DataFrame, lines: DataFrame, stores_per_task: int = 1_000_000
-) -> DataFrame:
+def allocate_to_stores(demand: DataFrame, lines: DataFrame) -> DataFrame:
     """Share each ordered quantity among the stores by their sales, by largest remainder.
 
-    Shares are exact whole-number divisions, so the parts always add up to the order. An order
-    with more than ``stores_per_task`` stores is ranked over several tasks, to the same result.
+    Shares are exact whole-number divisions, so the parts always add up to the order.
     """
-    sold, ordered = F.col("sold_quantity"), F.col("final_order_qty")
-    stores = materialize(
+    ordered = F.col("final_order_qty")
+    stores = (
         lookup(lines, materialize(demand.select(*DAY_AND_SKU, ordered)), DAY_AND_SKU)
         .filter(F.col("store_id").isNotNull())
         .groupBy(*DAY_AND_SKU, ordered, "store_id")
         .agg(F.sum("quantity").alias("sold_quantity"))
-        .filter(sold > 0)
+        .filter(F.col("sold_quantity") > 0)
     )
-    sizes = stores.groupBy(*DAY_AND_SKU).agg(
-        F.count("*").alias("stores"), F.sum(sold).alias("all_sold")
-    )
-    crowded = materialize(sizes.filter(F.col("stores") > stores_per_task))
-    if crowded.isEmpty():
-        return _allocate_in_one_task(stores)
-    many = _with_shares(lookup(stores, crowded, DAY_AND_SKU), F.col("all_sold"))
-    ranked = running_total(many, DAY_AND_SKU, _by_remainder(), place=F.lit(1), given=F.col("whole"))
-    others = _allocate_in_one_task(lookup(stores, crowded, DAY_AND_SKU, "left_anti"))
-    return others.union(_with_left_overs(ranked, F.col("place"), F.col("given_in_group")))
+    few, many = split_by_group_size(stores, DAY_AND_SKU)
+    allocated = _allocate_in_one_task(few)
+    return allocated if many is None else allocated.union(_allocate_over_tasks(many))
+
+
+def _allocate_over_tasks(stores: DataFrame) -> DataFrame:
+    totals = stores.groupBy(*DAY_AND_SKU).agg(F.sum("sold_quantity").alias("all_sold"))
+    shares = _with_shares(lookup(stores, materialize(totals), DAY_AND_SKU), F.col("all_sold"))
+    counts = {"place": F.lit(1), "given": F.col("whole")}
+    ranked = running_total(shares, DAY_AND_SKU, _by_remainder(), **counts)
+    return _with_left_overs(ranked, F.col("place"), F.col("given_in_group"))
 
 
 def _allocate_in_one_task(stores: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def stratified_sample(orders: DataFrame, one_in: int) -> DataFrame:
     """
     stratum = ["batch_date", "store_id"]
     members = orders.select(*stratum, "order_id").dropna().distinct()
-    ranked = numbered(members.withColumn("lot", F.sha2("order_id", 256)), stratum, ["lot"])
+    ranked = numbered(members, stratum, [F.sha2("order_id", 256)])
     size = F.col("group_size")
     taken = ceil_div(size, one_in)
     return ranked.filter(F.col("position") <= taken).select(

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import or_zero
+from stockwright.operators.joins import lookup
 from stockwright.sources.storage import materialize
 
+GROUP_SETTING = "spark.stockwright.maxGroupRows"
+MAX_GROUP_ROWS = 100_000
+
 Order = Sequence[str | Column]
 
 
@@ -22,6 +26,41 @@ def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, count: int) ->
     return rows.withColumn("position", position).filter(F.col("position") <= count)
 
 
+def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
+    counted = running_total(rows, keys, order, position=F.lit(1))
+    return counted.withColumnRenamed("position_in_group", "group_size")
+
+
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
+) -> DataFrame:
+    """Per amount, add its running total ``<name>``, this row included, and ``<name>_in_group``.
+
+    A plain window sorts each group in one task, so it serves only the groups that are counted to
+    be small. The others are cut into sorted blocks, and each block starts from the total of the
+    blocks before it. ``order`` must leave no ties, and no amount may be null.
+    """
+    if not keys:
+        return _by_blocks(rows, keys, order, amounts)
+    small, large = split_by_group_size(rows, keys)
+    totals = _by_window(small, keys, order, amounts)
+    return totals if large is None else totals.union(_by_blocks(large, keys, order, amounts))
+
+
+def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that one task can take, and those of the others if there are any."""
+    limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(MAX_GROUP_ROWS)))
+    stored = materialize(rows)
+    grouped = _with_group(stored, keys)
+    sizes = stored.groupBy(*keys).agg(F.count("*").alias("_size"))
+    crowded = materialize(_with_group(sizes.filter(F.col("_size") > limit), keys).select("_group"))
+    if crowded.isEmpty():
+        return stored, None
+    small, large = (lookup(grouped, crowded, ["_group"], how) for how in ("left_anti", "left_semi"))
+    return small.select(*rows.columns), large.select(*rows.columns)
+
+
 def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Add the ``_block`` that each row falls in when the sorted rows are cut into even parts.
 
@@ -30,40 +69,45 @@ def sorted_blocks(rows: DataFrame, order: Order) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("_block", F.spark_partition_id()))
 
 
-def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Order, **amounts: Column
+def _by_window(
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
 ) -> DataFrame:
-    """Per amount, add its running total ``<name>``, this row included, and ``<name>_in_group``.
+    group = Window.partitionBy(*keys)
+    return rows.select(
+        "*",
+        *(_so_far(amount, keys, order).alias(name) for name, amount in amounts.items()),
+        *(F.sum(amount).over(group).alias(f"{name}_in_group") for name, amount in amounts.items()),
+    )
 
-    A plain window sorts each group in one task. Here the rows are cut into evenly sized sorted
-    blocks instead, and each block starts from the total of the blocks before it. ``order`` must
-    leave no ties, and no amount may be null.
-    """
-    # The keys travel as one struct, which also joins where they are null or absent.
-    blocks = sorted_blocks(rows, [*keys, *order]).withColumn("_group", F.struct(*keys))
-    block_sums = blocks.groupBy("_group", "_block").agg(
+
+def _by_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Order, amounts: Mapping[str, Column]
+) -> DataFrame:
+    blocks, block = _with_group(sorted_blocks(rows, [*keys, *order]), keys), ["_group", "_block"]
+    block_sums = blocks.groupBy(*block).agg(
         *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     group = Window.partitionBy("_group")
     earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sums.select(
-        "_group",
-        "_block",
+        *block,
         *(or_zero(F.sum(name).over(earlier_blocks)).alias(f"_{name}_offset") for name in amounts),
         *(F.sum(name).over(group).alias(f"{name}_in_group") for name in amounts),
     )
-    block = Window.partitionBy("_group", "_block").orderBy(*order)
-    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = (
-        (F.col(f"_{name}_offset") + F.sum(amount).over(so_far)).alias(name)
+        (F.col(f"_{name}_offset") + _so_far(amount, block, order)).alias(name)
         for name, amount in amounts.items()
     )
-    return blocks.join(offsets, ["_group", "_block"]).select(
+    return blocks.join(offsets, block).select(
         *rows.columns, *totals, *(f"{name}_in_group" for name in amounts)
     )
 
 
-def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``."""
-    counted = running_total(rows, keys, order, position=F.lit(1))
-    return counted.withColumnRenamed("position_in_group", "group_size")
+def _so_far(amount: Column, keys: Sequence[str], order: Order) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    return F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the keys as one struct, which also joins where they are null or absent."""
+    return rows.withColumn("_group", F.struct(*keys))

@@ -4,12 +4,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockwright.operators.allocation import allocate_to_stores
-from stockwright.operators.lines import sold_lines
-from stockwright.operators.ranking import running_total
-from stockwright.plans import daily, data_quality, master_data, predictions, procurement, sales
-from stockwright.plans.common import demand_of
-from stockwright.sources.tables import Tables
+from stockwright.operators.ranking import GROUP_SETTING, running_total
+from stockwright.plans import (
+    daily,
+    data_quality,
+    master_data,
+    predictions,
+    procurement,
+    sales,
+    streams,
+)
 from tests.builders import values
 from tests.compare import assert_matches_sql
 from tests.stated_jobs import STATEMENTS
@@ -17,16 +21,15 @@ from tests.stated_jobs import STATEMENTS
 
 @pytest.fixture(autouse=True)
 def many_small_blocks(configure):
-    configure({"spark.sql.shuffle.partitions": "24"})
+    configure({GROUP_SETTING: "3", "spark.sql.shuffle.partitions": "24"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.mark.parametrize("keys", [["group"], []])
 def test_running_totals_equal_a_plain_window(spark, keys):
-    # Half of the rows are in the null group.
-    rows = spark.range(2000).selectExpr(
-        "id", "if(id % 2 = 0, NULL, id % 14) AS group", "id * 37 % 101 - 50 AS amount"
-    )
+    # Half of the rows are in the null group, and some are in a group of their own.
+    sizes = "CASE WHEN id % 2 = 0 THEN NULL WHEN id < 50 THEN -id ELSE id % 14 END AS group"
+    rows = spark.range(2000).selectExpr("id", sizes, "id * 37 % 101 - 50 AS amount")
     order, group = [F.desc("amount"), "id"], Window.partitionBy(*keys)
     expected = rows.select(
         "*", F.sum("amount").over(group.orderBy(*order)), F.sum("amount").over(group)
@@ -41,14 +44,10 @@ def test_running_totals_equal_a_plain_window(spark, keys):
         data_quality.audit_order_sample,
         master_data.product_price_history,
         predictions.price_elasticity,
+        procurement.store_allocation,
         sales.abc_xyz_classes,
+        streams.stream_stock_breach,
     ],
 )
 def test_jobs_do_not_depend_on_where_groups_are_cut(spark, odd_dir, job):
     assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
-
-
-def test_an_order_for_very_many_stores_is_allocated_the_same(spark, odd_dir):
-    tables = Tables(spark, odd_dir)
-    shares = allocate_to_stores(demand_of(tables), sold_lines(tables.orders), stores_per_task=4)
-    assert_matches_sql(shares, odd_dir, procurement.STORE_ALLOCATION_SQL)
