@@ -163,8 +163,8 @@ def spikes(series: DataFrame, min_score: float) -> DataFrame:
     demand, median = F.col("series.daily_demand"), F.col("median_demand")
     deviations = F.transform(demand, lambda units: F.abs(units - median))
     days = (
-        series.withColumn("median_demand", _median(demand))
-        .withColumn("spread", _median(deviations))
+        series.withColumn("median_demand", _median(demand, F.size("series")))
+        .withColumn("spread", _median(deviations, F.size("series")))
         .select("sku", "median_demand", "spread", F.inline("series"))
     )
     score = (F.col("daily_demand") - median) / at_least("spread", 1.0)
@@ -198,7 +198,6 @@ def _squared(name: str) -> Column:
     return exact * exact
 
 
-def _median(numbers: Column) -> Column:
-    size = F.size(numbers)
+def _median(numbers: Column, size: Column) -> Column:
     middle = F.slice(F.sort_array(numbers), whole_div(size + 1, 2).cast("int"), 2 - size % 2)
     return F.aggregate(middle, F.lit(0.0), lambda so_far, one: so_far + one) / (2 - size % 2)

@@ -72,12 +72,16 @@ good_files AS (
                           lambda q: q IS NOT NULL AND try_cast(q AS INT) IS NULL)) = 0),
 file_orders AS (
     SELECT file_path, batch_date, unnest(json_extract(doc, '$[*]')) AS one FROM good_files),
+file_items AS (
+    SELECT file_path, batch_date, order_id, store_id, order_date, unnest(items) AS item
+    FROM (SELECT file_path, batch_date, one ->> 'order_id' AS order_id,
+                 one ->> 'store_id' AS store_id, one ->> 'order_date' AS order_date,
+                 json_extract(one, '$.items[*]') AS items
+          FROM file_orders)),
 file_lines AS (
-    SELECT file_path, batch_date, one ->> 'order_id' AS order_id, one ->> 'store_id' AS store_id,
-           one ->> 'order_date' AS order_date,
-           coalesce(item ->> 'sku', item ->> 'product_id', '') AS sku,
+    SELECT * EXCLUDE (item), coalesce(item ->> 'sku', item ->> 'product_id', '') AS sku,
            (item ->> 'quantity')::INT AS quantity, (item ->> 'unit_price')::DOUBLE AS unit_price
-    FROM (SELECT *, unnest(json_extract(one, '$.items[*]')) AS item FROM file_orders))"""
+    FROM file_items)"""
 
 STOCK_FILE_CTES = r"""
 text_lines AS (

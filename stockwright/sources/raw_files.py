@@ -42,8 +42,7 @@ def parse_order_files(files: DataFrame) -> DataFrame:
     envelope = F.concat(
         F.lit('{"parts":['), "file_text", F.lit(',[{"order_id":"'), seal, F.lit('"}]]}')
     )
-    # The generator keeps later filters from being pushed below it, each with its own parse.
-    parsed = files.select("*", F.inline(F.array(F.from_json(envelope, _ENVELOPE, _STRICT_JSON))))
+    parsed = _computed_once(files, F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
     orders, trailer = F.get("parts", 0), F.get(F.get("parts", 1), 0)
     is_good = (
         F.col("unreadable").isNull()
@@ -51,7 +50,7 @@ def parse_order_files(files: DataFrame) -> DataFrame:
         & (trailer["order_id"].cast("string") == seal)
         & F.forall(orders, _has_text_codes)
     )
-    checked = parsed.select("*", F.explode(F.array(is_good.eqNullSafe(True))).alias("is_good"))
+    checked = _computed_once(parsed, F.struct(is_good.eqNullSafe(True).alias("is_good")))
     return checked.select(
         "file_path",
         "batch_date",
@@ -78,12 +77,10 @@ def parse_stock_files(files: DataFrame) -> DataFrame:
     nor trimmed, and an empty field is null.
     """
     fields = StructType.fromDDL(STOCK_LINE).fields
-    numbered = F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "raw_text")
-    lines = (
-        files.select("file_path", "batch_date", numbered)
-        .filter((F.col("index") > 0) & (F.col("raw_text") != ""))
-        .withColumn("cells", F.split("raw_text", ","))
-    )
+    texts = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    numbered = files.select("*", F.posexplode(texts).alias("index", "raw_text")).drop("file_text")
+    data_lines = numbered.filter((F.col("index") > 0) & (F.col("raw_text") != ""))
+    lines = _computed_once(data_lines, F.struct(F.split("raw_text", ",").alias("cells")))
     cell = {field.name: F.nullif(F.get("cells", i), F.lit("")) for i, field in enumerate(fields)}
     faults = {
         "FIELD_COUNT": F.array_size("cells") != len(fields),
@@ -109,6 +106,15 @@ def stock_rejects(parsed_lines: DataFrame) -> DataFrame:
     return _rejects("stock", parsed_lines)
 
 
+def _computed_once(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct.
+
+    Spark would push a later filter below a projection, with a copy of the expression for each
+    use of a field. It cannot push one below a generator.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
+
+
 def _rejects(source: str, parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(
         F.lit(source).alias("source"),
