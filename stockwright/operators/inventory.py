@@ -245,31 +245,34 @@ def state_changes(stock_totals: DataFrame, products: DataFrame) -> DataFrame:
     return states.filter(F.col("state") != F.col("previous_state"))
 
 
-def first_breaches(lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """The first instant of each day at which a SKU's running sales exceed the morning's stock.
+def first_breaches(latest_lines: DataFrame, sales: DataFrame, stock: DataFrame) -> DataFrame:
+    """The first instant in ``latest_lines`` at which a day's sales exceed the morning's stock.
 
-    Most SKUs never sell that much, which their day's total shows. Only the others are followed
-    instant by instant, and a best seller's day is split over as many tasks as it needs.
+    These are all the lines from some instant on, and ``sales`` the totals of the whole days. Most
+    SKUs cannot reach their stock, which the sums show; only the others are followed in time.
     """
-    morning = F.col("morning_stock")
+    morning, before = F.col("morning_stock"), F.col("sold_before")
     at_risk = (
-        lines.groupBy(*DAY_AND_SKU)
-        .agg(F.sum(at_least("quantity", 0)).alias("peak"))
+        latest_lines.groupBy(*DAY_AND_SKU)
+        .agg(total("quantity").alias("sold"), F.sum(at_least("quantity", 0)).alias("peak"))
+        .join(sales, DAY_AND_SKU)
+        .withColumn("sold_before", F.col("daily_demand") - F.col("sold"))
         .join(daily_stock(stock).withColumnRenamed("current_stock", "morning_stock"), DAY_AND_SKU)
-        .filter(F.col("peak") > morning)
-        .drop("peak")
+        .filter(before + F.col("peak") > morning)
+        .select(*DAY_AND_SKU, morning, before)
     )
     instants = (
-        lookup(lines, materialize(at_risk), DAY_AND_SKU)
-        .groupBy(*DAY_AND_SKU, morning, "received_at")
+        lookup(latest_lines, materialize(at_risk), DAY_AND_SKU)
+        .groupBy(*DAY_AND_SKU, morning, before, "received_at")
         .agg(total("quantity").alias("sold"))
     )
+    running = before + F.col("sold_since")
     return (
-        running_total(instants, DAY_AND_SKU, ["received_at"], running=F.col("sold"))
-        .filter(F.col("running") > morning)
+        running_total(instants, DAY_AND_SKU, ["received_at"], sold_since=F.col("sold"))
+        .filter(running > morning)
         .groupBy(*DAY_AND_SKU, morning)
         .agg(
             F.min("received_at").alias("breach_at"),
-            F.min_by("running", "received_at").alias("demand_at_breach"),
+            F.min_by(running, "received_at").alias("demand_at_breach"),
         )
     )

@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockwright.functions.labels import first_label
+from stockwright.functions.labels import all_labels, first_label
+from stockwright.functions.quantities import at_least
 from stockwright.operators.ordering import active
 from stockwright.operators.ranking import sorted_blocks, top_rows
 
@@ -149,6 +150,30 @@ def product_details(products: DataFrame, suppliers: DataFrame) -> DataFrame:
     return joined.select(*listed.columns, *terms)
 
 
+def product_conflicts(products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """A ``finding`` for each term of an active product that makes for a wrong or lost order."""
+    pack = F.col("pack_size")
+    findings = {
+        "NO_ACTIVE_SUPPLIER": F.col("supplied").isNull(),
+        "NO_PRICE": F.col("unit_price") <= 0,
+        "NO_PACK_SIZE": pack < 1,
+        "MOQ_OFF_PACK": F.col("moq") % at_least(pack, 1) > 0,
+        "NEGATIVE_SAFETY_STOCK": F.col("safety_stock_qty") < 0,
+    }
+    open_suppliers = active(suppliers).select("supplier_id", F.lit(True).alias("supplied"))
+    listed = active(products).join(open_suppliers, "supplier_id", "left")
+    return listed.select("sku", F.explode(all_labels(findings)).alias("finding"))
+
+
+def limit_conflicts(limits: DataFrame) -> DataFrame:
+    """A ``finding`` for each pair of a warehouse's stock limits that is in the wrong order."""
+    findings = {
+        "REORDER_BELOW_SAFETY": F.col("reorder_point") < F.col("safety_stock_qty"),
+        "MAXIMUM_BELOW_REORDER": F.col("max_stock_qty") < F.col("reorder_point"),
+    }
+    return limits.select("sku", "warehouse_id", F.explode(all_labels(findings)).alias("finding"))
+
+
 def price_history(feed: DataFrame) -> DataFrame:
     """Each SKU's list prices as numbered periods that neither overlap nor leave gaps.
 

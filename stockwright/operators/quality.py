@@ -1,4 +1,4 @@
-"""Data quality: constraint checks for any table, and checks and repairs of the order feed."""
+"""Data quality: constraint checks for any table, and checks and repairs of the daily feeds."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from stockwright.functions.dates import last_day, strict_date
+from stockwright.functions.dates import last_day, spells, strict_date
 from stockwright.functions.frames import labelled
 from stockwright.functions.items import item_count, items_quantity
 from stockwright.functions.labels import all_labels, first_label, is_true
@@ -196,18 +196,16 @@ def code_repairs(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def silent_spells(orders: DataFrame) -> DataFrame:
-    """The runs of dates without a row from a store, between its first batch and the latest."""
-    present = orders.select("store_id", "batch_date").dropna().distinct()
+def silent_spells(feed: DataFrame, sender: str) -> DataFrame:
+    """The runs of dates without a row from a sender, between its first batch and the latest."""
+    present = feed.select(sender, "batch_date").dropna().distinct()
     spans = present.select(
-        "store_id",
-        F.date_add("batch_date", 1).alias("gap_start"),
-        next_day("store_id").alias("back_on"),
+        sender, F.date_add("batch_date", 1).alias("gap_start"), next_day(sender).alias("back_on")
     )
-    gap_end = F.coalesce(F.date_sub("back_on", 1), last_day(orders))
+    gap_end = F.coalesce(F.date_sub("back_on", 1), last_day(feed))
     gaps = spans.withColumn("gap_end", gap_end).filter(F.col("gap_start") <= F.col("gap_end"))
     return gaps.select(
-        "store_id",
+        sender,
         "gap_start",
         "gap_end",
         (F.datediff("gap_end", "gap_start") + 1).alias("gap_days"),
@@ -215,6 +213,39 @@ def silent_spells(orders: DataFrame) -> DataFrame:
     )
 
 
+def doubtful_counts(stock: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Each day's stock of a warehouse and SKU that rests on a faulty row, with the ``faults``."""
+    available = F.col("available_qty")
+    on_date = spells(F.col("snapshot_date"), F.col("batch_date")).eqNullSafe(True)
+    counts = stock.groupBy("batch_date", "warehouse_id", "sku").agg(
+        F.count("*").alias("row_count"),
+        total(available).alias("units"),
+        F.bool_and(on_date).alias("on_date"),
+        F.bool_or(available.isNull()).alias("uncounted"),
+        F.bool_or((F.col("reserved_qty") > available) & (F.col("reserved_qty") > 0)).alias("short"),
+    )
+    faults = {
+        "UNKNOWN_WAREHOUSE": F.col("in_use").isNull(),
+        "INACTIVE_WAREHOUSE": ~F.col("in_use"),
+        "UNKNOWN_SKU": F.col("known").isNull(),
+        "COUNTED_TWICE": F.col("row_count") > 1,
+        "OFF_DATE": ~F.col("on_date"),
+        "NO_QUANTITY": F.col("uncounted"),
+        "OVER_RESERVED": F.col("short"),
+    }
+    sites = warehouses.select("warehouse_id", is_true("is_active").alias("in_use"))
+    known = counts.join(products.select("sku", F.lit(True).alias("known")), "sku", "left")
+    faulty = lookup(known, sites, ["warehouse_id"], "left").filter(F.greatest(*faults.values()))
+    return faulty.select(
+        "batch_date",
+        "warehouse_id",
+        "sku",
+        "row_count",
+        F.col("units").alias("available_qty"),
+        all_labels(faults).alias("faults"),
+    )
+
+
 def _is_blank(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return F.trim(field.name) == ""

@@ -309,22 +309,57 @@ GROUP BY ALL"""
 
 def store_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of days on which a store sent nothing."""
-    return quality.silent_spells(Tables(spark, data_dir).orders)
+    return quality.silent_spells(Tables(spark, data_dir).orders, "store_id")
 
 
-STORE_FEED_GAPS_SQL = """
-WITH latest AS (SELECT max(batch_date) AS today FROM store_orders),
+def warehouse_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a warehouse sent no count, and so its stock was read as none."""
+    return quality.silent_spells(Tables(spark, data_dir).stock, "warehouse_id")
+
+
+_FEED_GAPS = """
+WITH latest AS (SELECT max(batch_date) AS today FROM {feed}),
 expected AS (
-    SELECT store_id, unnest(generate_series(min(batch_date), (FROM latest), INTERVAL 1 DAY))::DATE
+    SELECT {sender}, unnest(generate_series(min(batch_date), (FROM latest), INTERVAL 1 DAY))::DATE
                AS batch_date
-    FROM store_orders WHERE store_id IS NOT NULL GROUP BY store_id),
+    FROM {feed} WHERE {sender} IS NOT NULL GROUP BY {sender}),
 silent AS (
     SELECT *,
-           batch_date - (row_number() OVER (PARTITION BY store_id ORDER BY batch_date))::INT AS run
-    FROM expected ANTI JOIN store_orders USING (store_id, batch_date))
-SELECT store_id, min(batch_date) AS gap_start, max(batch_date) AS gap_end,
+           batch_date - (row_number() OVER (PARTITION BY {sender} ORDER BY batch_date))::INT AS run
+    FROM expected ANTI JOIN {feed} USING ({sender}, batch_date))
+SELECT {sender}, min(batch_date) AS gap_start, max(batch_date) AS gap_end,
        count(*)::INT AS gap_days, max(batch_date) = (FROM latest) AS still_open
-FROM silent GROUP BY store_id, run"""
+FROM silent GROUP BY {sender}, run"""
+
+STORE_FEED_GAPS_SQL = _FEED_GAPS.format(feed="store_orders", sender="store_id")
+WAREHOUSE_FEED_GAPS_SQL = _FEED_GAPS.format(feed="stock_snapshots", sender="warehouse_id")
+
+
+def stock_count_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock counts that net demand takes at face value although they are in doubt.
+
+    One row per day, warehouse and SKU with a fault: an unknown or inactive warehouse, an unknown
+    SKU, several rows that get added up, another date than the day's, no quantity, or more units
+    reserved than there are.
+    """
+    tables = Tables(spark, data_dir)
+    return quality.doubtful_counts(tables.stock, tables.products, tables.warehouses)
+
+
+STOCK_COUNT_VALIDATION_SQL = """
+SELECT batch_date, s.warehouse_id, s.sku, count(*) AS row_count,
+       coalesce(sum(s.available_qty), 0)::BIGINT AS available_qty,
+       list_filter([
+           if(count(w.warehouse_id) = 0, 'UNKNOWN_WAREHOUSE', NULL),
+           if(count(w.warehouse_id) > count(*) FILTER (w.is_active), 'INACTIVE_WAREHOUSE', NULL),
+           if(count(p.sku) = 0, 'UNKNOWN_SKU', NULL), if(count(*) > 1, 'COUNTED_TWICE', NULL),
+           if(bool_or(snapshot_date IS DISTINCT FROM batch_date::VARCHAR), 'OFF_DATE', NULL),
+           if(count(s.available_qty) < count(*), 'NO_QUANTITY', NULL),
+           if(bool_or(reserved_qty > s.available_qty AND reserved_qty > 0), 'OVER_RESERVED', NULL)
+       ], lambda fault: fault IS NOT NULL) AS faults
+FROM stock_snapshots s LEFT JOIN products p ON p.sku = s.sku
+LEFT JOIN warehouses w ON w.warehouse_id = s.warehouse_id
+GROUP BY batch_date, s.warehouse_id, s.sku HAVING len(faults) > 0"""
 
 
 def audit_order_sample(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:

@@ -61,6 +61,9 @@ class Tables:
     def location(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return storage.exists(self.spark, self.location(name))
+
     def read(self, name: str) -> DataFrame:
         if root := self._loose_root(name):
             return day_folders.read_files(self.spark, root)
@@ -78,7 +81,7 @@ class Tables:
         return reader.option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
 
     def _loose_root(self, name: str) -> str | None:
-        if name in _LOOSE_FOLDERS and not storage.exists(self.spark, self.location(name)):
+        if name in _LOOSE_FOLDERS and not self.has(name):
             return f"{self.data_dir}/{_LOOSE_FOLDERS[name]}"
         return None
 

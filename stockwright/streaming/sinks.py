@@ -59,16 +59,34 @@ def append_once(table: DayTable, rows: DataFrame, batch_id: int) -> None:
     table.overwrite_partitions(rows.withColumn("micro_batch", F.lit(batch_id)))
 
 
+def state_before(
+    table: DayTable, batch_id: int, find_days: Callable[[], list[date]]
+) -> tuple[list[date], DataFrame | None]:
+    """The days that a micro-batch is to rewrite, and their rows from before it, if there are any.
+
+    The first call for a batch saves a copy of those days. A replay gets that copy, so it does not
+    matter how far the first attempt got.
+    """
+    spark, copy, marker = table.spark, f"{table.path}_undo/rows", f"{table.path}_undo/batch.json"
+    saved = _parse_marker(storage.read_note(spark, marker))
+    if saved.get("batch_id") != batch_id:
+        days = find_days()
+        has_rows = bool(set(days) & set(table.days()))
+        if has_rows:
+            table.read(days).write.mode("overwrite").parquet(copy)
+        saved = {"batch_id": batch_id, "days": list(map(str, days)), "has_rows": has_rows}
+        storage.write_note(spark, marker, json.dumps(saved))
+    before = spark.read.schema(table.schema).parquet(copy) if saved["has_rows"] else None
+    return [date.fromisoformat(day) for day in saved["days"]], before
+
+
 @dataclass(frozen=True)
 class MergeSink:
-    """Merges micro-batches into ``table``.
+    """Merges micro-batches into ``table``, each exactly once.
 
     ``combine`` reduces rows of the table's layout to one per key, and must give the same result
     however those rows are ordered or were reduced before. If a key can move from one day to
     another, name it as ``moving_key`` so that the day which holds it now is merged too.
-
-    Before a batch changes the table, the days concerned are saved as they are. A replay starts
-    from that copy, so it does not matter how far the first attempt got.
     """
 
     table: DayTable
@@ -78,26 +96,11 @@ class MergeSink:
     def __call__(self, rows: DataFrame, batch_id: int) -> list[date]:
         """Merge one micro-batch and return the days that were rewritten."""
         with cached(self.combine(rows)) as updates:
-            days, before = self._state_before(updates, batch_id)
+            days, before = state_before(self.table, batch_id, lambda: self._days_touched(updates))
             merged = updates if before is None else self.combine(before.unionByName(updates))
             self.table.replace_days(few_files(merged, self.table.day_column), days)
         return days
 
-    def _state_before(
-        self, updates: DataFrame, batch_id: int
-    ) -> tuple[list[date], DataFrame | None]:
-        spark, copy, marker = self.table.spark, f"{self._undo}/rows", f"{self._undo}/batch.json"
-        saved = _parse_marker(storage.read_note(spark, marker))
-        if saved.get("batch_id") != batch_id:
-            days = self._days_touched(updates)
-            has_rows = bool(set(days) & set(self.table.days()))
-            if has_rows:
-                self.table.read(days).write.mode("overwrite").parquet(copy)
-            saved = {"batch_id": batch_id, "days": list(map(str, days)), "has_rows": has_rows}
-            storage.write_note(spark, marker, json.dumps(saved))
-        before = spark.read.schema(self.table.schema).parquet(copy) if saved["has_rows"] else None
-        return [date.fromisoformat(day) for day in saved["days"]], before
-
     def _days_touched(self, updates: DataFrame) -> list[date]:
         if not (self.moving_key and self.table.days()):
             return days_in(updates, column=self.table.day_column)
@@ -108,10 +111,6 @@ class MergeSink:
         holders = nearby.join(updates, list(self.moving_key), "left_semi")
         return days_in(updates, holders, column=self.table.day_column)
 
-    @property
-    def _undo(self) -> str:
-        return f"{self.table.path}_undo"
-
 
 def _parse_marker(text: str | None) -> dict:
     """A marker that is missing or cut off means that its batch has not touched the table yet."""

@@ -6,6 +6,8 @@ worked out again from the stored totals for the days that a micro-batch can have
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from stockwright.operators.inventory import PAIR
 from stockwright.operators.lines import sold_lines
 from stockwright.operators.ranking import top_rows
 from stockwright.session import together
-from stockwright.sources.day_table import days_in, few_files
+from stockwright.sources.day_table import few_files
 from stockwright.sources.lake import Lake
 from stockwright.streaming import sinks
 
@@ -83,16 +85,22 @@ class StockAlerts:
 
 
 class StockBreaches:
-    """Keeps the moment of each day at which a SKU's orders first exceed the morning's stock."""
+    """Keeps the moment of each day at which a SKU's orders first exceed the morning's stock.
+
+    A micro-batch changes nothing before its earliest order. Breaches before that instant stand,
+    and only the lines from then on are read, which are few while orders come roughly in order.
+    """
 
-    SALES = "batch_date date, sku string, received_at timestamp_ntz, quantity int"
+    LINES = "batch_date date, sku string, received_at timestamp_ntz, quantity int"
+    TOTALS = "batch_date date, sku string, daily_demand bigint"
     BREACHES = """
         batch_date date, sku string, morning_stock bigint, breach_at timestamp_ntz,
         demand_at_breach bigint"""
 
     def __init__(self, lake: Lake, stock: DataFrame):
         self.lake, self.stock = lake, stock
-        self.sales = sinks.append_table(lake, "streams/stock_breaches/sales", self.SALES)
+        self.lines = sinks.append_table(lake, "streams/stock_breaches/lines", self.LINES)
+        self.totals = lake.day_table("streams/stock_breaches/totals", self.TOTALS)
         self.breaches = lake.day_table("streams/stock_breaches/breaches", self.BREACHES)
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -100,14 +108,29 @@ class StockBreaches:
         return sinks.start(lines, self.lake, "stock_breaches", self._store, every)
 
     def _store(self, lines: DataFrame, batch_id: int) -> None:
+        sold = lines.select(*DAY_AND_SKU, or_zero("quantity").alias("daily_demand"))
         days, _ = together(
             self.lake.spark,
-            lambda: days_in(lines),
-            lambda: sinks.append_once(self.sales, lines, batch_id),
+            lambda: sinks.MergeSink(self.totals, sinks.summed_by(*DAY_AND_SKU))(sold, batch_id),
+            lambda: sinks.append_once(self.lines, lines, batch_id),
         )
+        if days:
+            self.breaches.replace_days(few_files(self._breaches(days, batch_id)), days)
+
+    def _breaches(self, days: list[date], batch_id: int) -> DataFrame:
+        lines = self.lines.read(days)
+        # The instant travels as text, since a Python datetime would be given a time zone.
+        earliest = F.min("received_at").cast("string")
+        (instant,) = lines.filter(F.col("micro_batch") == batch_id).agg(earliest).first()
+        since = F.lit(instant).cast("timestamp_ntz")
+        latest = lines.filter(F.col("received_at") >= since)
         stock = self.stock.filter(F.col("batch_date").isin(days))
-        breaches = inventory.first_breaches(self.sales.read(days), stock)
-        self.breaches.replace_days(few_files(breaches), days)
+        found = inventory.first_breaches(latest, self.totals.read(days), stock)
+        _, before = sinks.state_before(self.breaches, batch_id, lambda: days)
+        if before is None:
+            return found
+        standing = before.filter(F.col("breach_at") < since)
+        return standing.unionByName(found.join(standing, DAY_AND_SKU, "left_anti"))
 
 
 class NetDemand:

@@ -1,5 +1,7 @@
 """The streams end up with the same table however their input is cut, ordered or interrupted."""
 
+from datetime import datetime, time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,6 +9,7 @@ from stockwright.plans import procurement, streams
 from stockwright.sources.day_table import DayTable
 from stockwright.sources.lake import Lake
 from stockwright.sources.tables import Tables
+from stockwright.streaming import sinks
 from stockwright.streaming.orders import HourlySales
 from tests.builders import add_rows, counted, data_files, day, item, order, product, values
 from tests.compare import assert_matches_sql
@@ -26,7 +29,7 @@ STREAMED_TABLES = {
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_deliveries_out_of_order_with_a_crash_between(spark, tables, lake_dir, monkeypatch, job):
+def test_deliveries_out_of_order_with_crashes_between(spark, tables, lake_dir, monkeypatch, job):
     rows = odd_tables(seed=2)
     streamed = {name: rows.pop(name) for name in STREAMED_TABLES[job]}
     data = tables(**rows)
@@ -35,18 +38,30 @@ def test_deliveries_out_of_order_with_a_crash_between(spark, tables, lake_dir, m
         for name, pending in streamed.items():
             add_rows(data, name, cut(pending))
 
-    overwrite = DayTable.overwrite_partitions
+    overwrite, start = DayTable.overwrite_partitions, sinks.start
 
     def write_and_stop(table, new_rows):
         overwrite(table, new_rows)
         raise InterruptedError
 
+    def start_without_committing(stream, lake, name, on_batch, every):
+        def store_and_stop(batch, batch_id):
+            on_batch(batch, batch_id)
+            raise InterruptedError
+
+        return start(stream, lake, name, store_and_stop, every)
+
+    def crash(*replacement):
+        with monkeypatch.context() as patch:
+            patch.setattr(*replacement)
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                job(spark, data, lake_dir)
+
     deliver(lambda pending: pending[::2])
     job(spark, data, lake_dir)
     deliver(lambda pending: [row for row in pending[1::2] if row["batch_date"] > day(2)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(DayTable, "overwrite_partitions", write_and_stop)
-        job(spark, data, lake_dir)
+    crash(DayTable, "overwrite_partitions", write_and_stop)
+    crash(sinks, "start", start_without_committing)
     assert_matches_sql(job(spark, data, lake_dir), data, STATEMENTS[job])
     deliver(lambda pending: [row for row in pending[1::2] if row["batch_date"] <= day(2)])
     assert_matches_sql(job(spark, data, lake_dir), data, STATEMENTS[job])
@@ -88,6 +103,23 @@ def test_later_stock_cancels_a_demand_row(spark, tables, lake_dir):
     assert streams.stream_net_demand(spark, data, lake_dir).isEmpty()
 
 
+def test_a_breach_moves_only_for_orders_up_to_its_instant(spark, tables, lake_dir):
+    data = tables(stock_snapshots=[counted("A", 10)])
+
+    def after_order(hour, units):
+        at = datetime.combine(day(0), time(hour))
+        add_rows(data, "store_orders", [order(item("A", units), received_at=at)])
+        breaches = streams.stream_stock_breach(spark, data, lake_dir).collect()
+        return [(row.breach_at.hour, row.demand_at_breach) for row in breaches]
+
+    assert after_order(9, 10) == []
+    assert after_order(11, 2) == [(11, 12)]
+    assert after_order(12, 5) == [(11, 12)]
+    assert after_order(11, -3) == [(12, 14)]
+    assert after_order(13, -50) == [(12, 14)]
+    assert after_order(8, -4) == []
+
+
 def test_an_older_count_never_replaces_a_newer_one(spark, tables, lake_dir):
     data = tables()
     for on, units in ((1, 10), (2, 5), (0, 99), (2, 1)):
