@@ -34,8 +34,8 @@ Outcomes = dict[date, Outcome]
 NO_ORDERS = Outcome("NO_ORDERS")
 NO_STOCK = Outcome("NO_STOCK")
 
-# A warning names at most this many suppliers; the skipped_suppliers job lists them all.
 _NAMED_IN_WARNING = 20
+_ROWS_PER_FILE = 250_000
 
 
 def aggregate_stage(lake: Lake, orders: DataFrame, days: Days) -> Outcomes:
@@ -138,8 +138,11 @@ def order_lines_or_stand_in(demand_rows: DataFrame, masters: TableSource) -> Dat
         log.warning("carrying on with stand-in suppliers and pack rules")
         return stand_ins.supplier_order_lines(demand_rows)
     skipped = ordering.unplaced(demand_rows, suppliers).select("supplier_id", "reason").dropna()
-    for supplier_id, reason in skipped.distinct().orderBy("supplier_id").take(_NAMED_IN_WARNING):
+    named = skipped.distinct().orderBy("supplier_id").take(_NAMED_IN_WARNING + 1)
+    for supplier_id, reason in named[:_NAMED_IN_WARNING]:
         log.warning("supplier %s gets no order: %s", supplier_id, reason)
+    if len(named) > _NAMED_IN_WARNING:
+        log.warning("more suppliers get no order; the skipped_suppliers job lists them all")
     return ordering.supplier_order_lines(demand_rows, products, suppliers)
 
 
@@ -206,9 +209,13 @@ def _sales_outcomes(sku_daily: DataFrame, days: Days) -> Outcomes:
 
 
 def _store_sorted(table: DayTable, rows: DataFrame, days: Days, order: Column) -> DataFrame:
-    # Sorting samples its input before it reads it, which would compute the rows twice.
+    """Write one sorted file per day or, where that would be too large, several in sequence."""
     rows = materialize(rows)
-    table.replace_days(rows.orderBy("batch_date", order, "sku"), days)
+    if rows.count() <= _ROWS_PER_FILE:
+        files = one_file_each(rows, ["batch_date"], order, "sku")
+    else:
+        files = rows.orderBy("batch_date", order, "sku")
+    table.replace_days(files, days)
     return rows
 
 

@@ -119,10 +119,10 @@ class DayTable:
 def one_file_each(rows: DataFrame, keys: list[str], *order: str | Column) -> DataFrame:
     """Lay rows out so that a write partitioned by ``keys`` gives one sorted file per partition.
 
-    The task count is fixed: such a write costs per file, not per byte, and Spark would otherwise
+    There is a task per core: such a write costs per file, not per byte, and Spark would otherwise
     merge the small partitions into one task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
 
 
