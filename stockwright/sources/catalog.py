@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.sources.day_table import READ_OPTIONS, DayTable
+from stockwright.sources.storage import absolute
 
 
 @dataclass(frozen=True)
@@ -21,14 +22,16 @@ class Catalog:
     database: str
 
     def create_database(self, location: str) -> None:
-        name = _identifier(self.database)
+        name, location = _identifier(self.database), absolute(self.spark, location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(location)}")
 
     def register(self, name: str, table: DayTable, replace: bool = False) -> None:
         """Define a table over a day table's folder. ``add_days`` makes its days visible."""
         if replace:
             self.drop(name)
-        options = {"path": table.path, **READ_OPTIONS.get(table.file_format, {})}
+        # The catalog would take a relative path to start at the database's location.
+        path = absolute(self.spark, table.path)
+        options = {"path": path, **READ_OPTIONS.get(table.file_format, {})}
         settings = ", ".join(f"{_text(key)} {_text(value)}" for key, value in options.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(name)} ({table.schema})"
