@@ -1,7 +1,8 @@
 """The daily batch and its stages as jobs.
 
-Each takes one ``day`` or, by default, all days. A single stage first fills in the input that the
-lake does not hold yet.
+Each takes one ``day`` or, by default, all days. The job of a single stage first fills in the input
+that the lake does not hold yet. It keeps no log; for a stage that a restart should know of, use
+``daily_replenishment_run`` with ``stage``.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from stockwright.plans.common import (
     sales_of,
 )
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.lake import Lake
+from stockwright.sources.lake import Lake, open_lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables, TableSource
 
@@ -57,7 +58,7 @@ def daily_replenishment_run(
     """
     if stage == "publish" and database is None:
         raise ValueError("the publish stage needs a database to publish in")
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     thresholds = Thresholds(large_order, high_value)
     batch = DailyBatch(
         tables.orders, tables.stock, masters or tables, lake, policy, thresholds, database
@@ -102,7 +103,7 @@ def replenishment_resume(
     chain = ["aggregate", "demand", "orders"]
     if stop_after not in chain:
         raise ValueError(f"cannot stop after {stop_after!r}; choose from {chain}")
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     first, second = (DailyBatch(tables.orders, tables.stock, tables, lake) for _ in range(2))
     days = first.input_days()
     first.run(days, only=chain[: chain.index(stop_after) + 1], resume=True)
@@ -162,7 +163,7 @@ def aggregate_publication(
 
     Returns each copy's totals per day as the catalog finds them; the copies must agree.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders)
     fill_in_aggregate(tables, lake, days)
     copies = stages.publish_copies(lake, Catalog(spark, database or lake.default_database), days)
@@ -195,7 +196,7 @@ def net_demand_calculation(
     policy: str = "round10",
 ) -> DataFrame:
     """The demand stage: what to order per day and SKU, from the stored aggregate and the stock."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders, tables.stock)
     fill_in_aggregate(tables, lake, days)
     stages.report("demand", stages.demand_stage(lake, tables.stock, tables, days, policy))
@@ -215,7 +216,7 @@ def supplier_order_generation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
     """The ordering stage: turn stored net demand into one order file per day and supplier."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders)
     fill_in_demand(tables, lake, days)
     lines = materialize(stages.order_lines_or_stand_in(lake.net_demand.read(days), tables))
@@ -241,7 +242,7 @@ def exception_check(
     high_value: int = Thresholds.high_value,
 ) -> DataFrame:
     """The exception stage: flag large, costly, out-of-stock and low-stock demand for the buyers."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days, thresholds = requested_days(day, tables.orders), Thresholds(large_order, high_value)
     fill_in_demand(tables, lake, days)
     stages.report("exceptions", stages.exceptions_stage(lake, days, thresholds))
@@ -277,7 +278,7 @@ def fallback_net_demand(
     It uses the master kept in the lake. If that cannot be read, as in a new lake, it warns and
     carries on with stand-in products.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     rows = stages.demand_or_stand_in(sales_of(tables), tables.stock, lake.masters)
     return money_as_double(rows).select(
         "batch_date",
@@ -315,7 +316,7 @@ def fallback_supplier_orders(
     Supplier names and pack rules come from the masters kept in the lake. If these cannot be read,
     as in a new lake, it warns and carries on with stand-ins.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     lines = stages.order_lines_or_stand_in(materialize(demand_of(tables)), lake.masters)
     return money_as_double(lines).select(
         "batch_date",

@@ -13,7 +13,7 @@ from stockwright.plans.common import SALES_CTES, VALID_ORDER_DATE
 from stockwright.plans.daily import fill_in_aggregate
 from stockwright.session import together
 from stockwright.sources.day_table import days_in, few_files
-from stockwright.sources.lake import Lake
+from stockwright.sources.lake import Lake, open_lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables
 
@@ -157,7 +157,7 @@ def order_line_validation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Store the clean order lines, quarantine the others, and list those with their faults."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days = days_in(tables.orders)
     lines = quality.with_line_faults(order_lines(tables.orders), tables.products)
     clean, faulty = lines.filter(~F.col("is_faulty")), lines.filter("is_faulty")
@@ -220,7 +220,7 @@ def late_order_restatement(
 
     Returns the corrections. Only days with late orders are rewritten.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     lines = aggregate.lines_by_sales_date(tables.orders)
     _, corrections = together(
         spark,

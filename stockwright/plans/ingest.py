@@ -20,7 +20,7 @@ from stockwright.session import together
 from stockwright.sources import landing, raw_files
 from stockwright.sources.catalog import Catalog
 from stockwright.sources.day_table import DayTable, days_in, few_files
-from stockwright.sources.lake import Lake
+from stockwright.sources.lake import Lake, open_lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables, TableSource
 
@@ -139,7 +139,7 @@ STOCK_FILE_LOAD_SQL = f"WITH {STOCK_FILE_CTES} SELECT * FROM file_stock"
 
 def raw_file_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Quarantine and list the order files and stock lines that senders have to deliver again."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
 
     def quarantine(table: DayTable, files: DataFrame, rejects: DataFrame) -> DataFrame:
         days = days_in(files)
@@ -171,7 +171,7 @@ def replenishment_from_raw_files(
 
     Days that lack orders or stock are reported and get no orders.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     order_zone, stock_zone = lake.landed_order_files, lake.landed_stock_files
     order_days, stock_days = together(
         spark,
@@ -226,7 +226,7 @@ def daily_run_from_files(
 
     It is ``daily_replenishment_run`` for a site that keeps no order and stock tables.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     files = tables.order_files, tables.stock_files
     days = requested_days(day, *files)
     orders, stock = accept_files(lake, *(stages.on_days(days, kind) for kind in files), days)
@@ -254,7 +254,7 @@ def order_day_reload(spark: SparkSession, data_dir: str, lake_dir: str | None =
     files of all other days are not touched. Days of the order table that the lake lacks are
     loaded first.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     table = lake.order_lines
 
     def load_new_days() -> None:
@@ -289,7 +289,7 @@ def lake_catalog_setup(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Create the lake's database and its four external tables, fill them and count their days."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     catalog = Catalog(spark, database or lake.default_database)
     layout = {
         "raw_orders": lake.raw_orders,

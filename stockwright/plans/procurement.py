@@ -18,7 +18,7 @@ from stockwright.plans.common import (
 )
 from stockwright.plans.stages import on_days, one_file_per_order
 from stockwright.sources.day_table import one_file_each
-from stockwright.sources.lake import Lake
+from stockwright.sources.lake import open_lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables
 
@@ -100,8 +100,8 @@ def supplier_order_manifest(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
     """Store and list each day's supplier orders with their file name, size and value."""
-    tables, table = Tables(spark, data_dir), Lake.at(spark, lake_dir).order_manifest
-    days = requested_days(day, tables.orders)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
+    days, table = requested_days(day, tables.orders), lake.order_manifest
     table.replace_days(one_file_each(on_days(days, _manifest_of(tables)), ["batch_date"]), days)
     return money_as_double(table.read(days))
 
@@ -132,7 +132,7 @@ def supplier_order_documents(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
     """Issue one JSON purchase order per day and supplier, in whole packs and minimum quantities."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders)
     wanted = on_days(days, demand_of(tables, "pack_moq"))
     documents = materialize(ordering.order_documents(wanted, tables.suppliers))
@@ -231,7 +231,7 @@ def exception_report_documents(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
     """Each day's exceptions as one nested JSON digest, with counts per severity."""
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders)
     flags = exceptions.flagged(on_days(days, demand_of(tables)))
     documents = materialize(exceptions.report_documents(flags))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.quantities import total
 from stockwright.plans.common import DEMAND_CTES, SALES_CTES, STOCK_CTE, VALID_ORDER_DATE
 from stockwright.plans.ingest import ORDER_FILE_CTES
-from stockwright.sources.lake import Lake
+from stockwright.sources.lake import Lake, open_lake
 from stockwright.sources.tables import Tables
 from stockwright.streaming.orders import DailyDemand, FileIngest, FirstCopies, HourlySales
 from stockwright.streaming.stock import LatestStock, NetDemand, StockAlerts, StockBreaches
@@ -119,8 +119,8 @@ def stream_stock_alerts(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Alert when a product's stock state changes, instead of repeating an exception daily."""
-    tables = Tables(spark, data_dir)
-    watch = StockAlerts(Lake.at(spark, lake_dir), tables.products)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
+    watch = StockAlerts(lake, tables.products)
     watch.start(tables.stream("stock_snapshots")).awaitTermination()
     return watch.alerts.read()
 
@@ -142,8 +142,8 @@ def stream_stock_breach(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Report the moment in the day when a SKU's orders first exceed the morning's stock."""
-    tables = Tables(spark, data_dir)
-    watch = StockBreaches(Lake.at(spark, lake_dir), tables.stock)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
+    watch = StockBreaches(lake, tables.stock)
     watch.start(tables.stream("store_orders")).awaitTermination()
     return watch.breaches.read()
 
@@ -162,8 +162,8 @@ FROM running WHERE so_far > current_stock GROUP BY ALL"""
 
 def stream_net_demand(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep net demand current while both orders and stock counts are still arriving."""
-    tables = Tables(spark, data_dir)
-    live = NetDemand(Lake.at(spark, lake_dir), tables.products)
+    tables, lake = open_lake(spark, data_dir, lake_dir)
+    live = NetDemand(lake, tables.products)
     live.start(tables.stream("store_orders"), tables.stream("stock_snapshots")).awaitTermination()
     return live.demand.read()
 

@@ -13,6 +13,7 @@ from stockwright.sources import storage
 from stockwright.sources.day_table import DayTable
 from stockwright.sources.master_store import MasterStore
 from stockwright.sources.raw_files import STOCK_LINE
+from stockwright.sources.tables import Tables
 
 _ITEM = "sku string, quantity int, unit_price double"
 _ORDER = "order_id string, store_id string, order_date string"
@@ -122,3 +123,17 @@ class Lake:
         """Write a Parquet table that is not kept by day, and return it as stored."""
         rows.write.mode("overwrite").parquet(self.path(folder))
         return self.spark.read.schema(rows.schema).parquet(self.path(folder))
+
+
+@dataclass(frozen=True)
+class _TablesWithMasters(Tables):
+    masters: MasterStore
+
+    def location(self, name: str) -> str:
+        return self.masters.location(name) if self.masters.has(name) else super().location(name)
+
+
+def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> tuple[Tables, Lake]:
+    """A job's input tables and its lake. A master that the lake keeps stands for its original."""
+    lake = Lake.at(spark, lake_dir)
+    return _TablesWithMasters(spark, data_dir, lake.masters), lake

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.sources import storage
-from stockwright.sources.tables import TableSource
 
 _PREFIX = "version-"
 
@@ -22,10 +21,6 @@ class MasterStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
-    def read_or(self, name: str, source: TableSource) -> DataFrame:
-        """The stored table, or the source's as long as the lake has none."""
-        return self.read(name) if self.has(name) else source.read(name)
-
     def has(self, name: str) -> bool:
         return self._current(name) is not None
 

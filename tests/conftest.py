@@ -7,6 +7,7 @@ import os
 import pytest
 
 from stockwright.session import build_session
+from stockwright.sources.tables import Tables
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -48,6 +49,17 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def partitioned_dir(spark, odd_dir, tmp_path_factory):
+    """The odd tables, with the orders and the stock in one folder per day."""
+    source, target = Tables(spark, odd_dir), Tables(spark, str(tmp_path_factory.mktemp("days")))
+    for name in ("store_orders", "stock_snapshots"):
+        source.read(name).write.partitionBy("batch_date").parquet(target.location(name))
+    for name in ("products", "suppliers"):
+        source.read(name).write.parquet(target.location(name))
+    return target.data_dir
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

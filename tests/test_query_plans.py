@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from stockwright.operators.joins import BROADCAST_SETTING, lookup
 from stockwright.plans import data_quality, master_data, procurement, sales, stock
+from stockwright.plans.common import demand_of
+from stockwright.plans.stages import on_days
+from stockwright.sources.tables import Tables
+from tests.builders import day
 
 
 @pytest.fixture
@@ -25,6 +29,13 @@ def test_demand_reads_only_the_item_fields_it_needs(spark, small_dir, plan_of):
     assert not re.search("product_name|unit_price|order_id|store_id", scan)
 
 
+def test_the_demand_of_one_day_reads_only_that_day(spark, partitioned_dir, plan_of):
+    plan = plan_of(on_days([day(1)], demand_of(Tables(spark, partitioned_dir))))
+    scans = [node for node in plan.split("\n\n") if "Location" in node and "batch_date" in node]
+    assert len(scans) == 3
+    assert all(re.search(f"PartitionFilters: .*{day(1)}", scan) for scan in scans)
+
+
 def test_a_product_lookup_is_pushed_down_to_the_scan(spark, small_dir, plan_of):
     assert "EqualTo(sku,A)" in plan_of(master_data.product_details(spark, small_dir, sku="A"))
 

@@ -72,13 +72,8 @@ def test_deliveries_out_of_order_with_crashes_between(spark, tables, lake_dir, m
 
 
 @pytest.mark.parametrize("job", [streams.stream_net_demand, procurement.unplaced_demand])
-def test_input_may_be_partitioned_by_day(spark, odd_dir, tmp_path, job):
-    source, target = Tables(spark, odd_dir), Tables(spark, str(tmp_path))
-    for name in ("store_orders", "stock_snapshots"):
-        source.read(name).write.partitionBy("batch_date").parquet(target.location(name))
-    for name in ("products", "suppliers"):
-        source.read(name).write.parquet(target.location(name))
-    assert_matches_sql(job(spark, target.data_dir), odd_dir, STATEMENTS[job])
+def test_input_may_be_partitioned_by_day(spark, odd_dir, partitioned_dir, job):
+    assert_matches_sql(job(spark, partitioned_dir), odd_dir, STATEMENTS[job])
 
 
 def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tables, lake_dir):
