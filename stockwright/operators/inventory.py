@@ -63,8 +63,7 @@ def transfers(stock: DataFrame, limits: DataFrame, warehouses: DataFrame) -> Dat
     balance = F.col("stock") - F.col("reorder_point")
     parties = (
         pair_counts(stock)
-        .join(limits, PAIR)
-        .join(active(warehouses), "warehouse_id", "left_semi")
+        .join(limits.join(active(warehouses), "warehouse_id", "left_semi"), PAIR)
         .filter(balance != 0)
         .select(*DAY_AND_SKU, "warehouse_id", (balance > 0).alias("gives"), F.abs(balance))
         .toDF(*DAY_AND_SKU, "warehouse_id", "gives", "units")
