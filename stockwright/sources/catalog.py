@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.sources.day_table import READ_OPTIONS, DayTable
-from stockwright.sources.storage import absolute
+from stockwright.sources.storage import make_folder
 
 
 @dataclass(frozen=True)
@@ -22,7 +22,7 @@ class Catalog:
     database: str
 
     def create_database(self, location: str) -> None:
-        name, location = _identifier(self.database), absolute(self.spark, location)
+        name, location = _identifier(self.database), make_folder(self.spark, location)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_text(location)}")
 
     def register(self, name: str, table: DayTable, replace: bool = False) -> None:
@@ -30,7 +30,7 @@ class Catalog:
         if replace:
             self.drop(name)
         # The catalog would take a relative path to start at the database's location.
-        path = absolute(self.spark, table.path)
+        path = make_folder(self.spark, table.path)
         options = {"path": path, **READ_OPTIONS.get(table.file_format, {})}
         settings = ", ".join(f"{_text(key)} {_text(value)}" for key, value in options.items())
         self.spark.sql(

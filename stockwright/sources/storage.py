@@ -37,9 +37,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and from the root on."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder if it is missing, and return its path with scheme and from the root on."""
     file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
 
 
