@@ -37,6 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, and readable column by column."""
+    spark = rows.sparkSession
+    path = new_work_dir(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create the folder if it is missing, and return its path with scheme and from the root on."""
     file_system, location = _locate(spark, path)
