@@ -222,7 +222,8 @@ def _compare(
     other_ends = np.roll(ends, len(at_left))
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, ends, copies[other_ends])
-    return np.array([nodes, nodes[_lowest_reached(len(nodes), ends, other_ends)], links])[:, links > 0]
+    roots = nodes[_lowest_reached(len(nodes), ends, other_ends)]
+    return np.array([nodes, roots, links])[:, links > 0]
 
 
 def _pairs_in_tile(
@@ -236,7 +237,7 @@ def _pairs_in_tile(
     return left, right, np.ones((len(left), len(right)), bool)
 
 
-def _shared_pivots(left: np.ndarray, right: np.ndarray, pivot: int) -> tuple[np.ndarray, np.ndarray]:
+def _shared_pivots(left: np.ndarray, right: np.ndarray, pivot: int) -> tuple[np.ndarray, ...]:
     """Per pair, the pivots shared in all, and those that the left ranks before ``pivot``."""
     holds = np.zeros((max(left.max(initial=0), right.max(initial=0)) + 1, len(right)), np.uint8)
     holds[right, np.arange(len(right))[:, None]] = 1

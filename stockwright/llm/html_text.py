@@ -33,6 +33,7 @@ _COLLAPSIBLE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 _INDENTED = frozenset(("blockquote", "dd"))
 _BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
+_BULLET = "* "
 _CELL_GAP = "  "
 # Padding stops at this column, and rows share this many spanning cells at most, so that a page
 # cannot blow up. Text beyond is kept, but not aligned.
@@ -56,7 +57,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def rendered(html: pa.Array) -> pa.Array:
-        return pa.array((render(page.as_py().decode(errors="replace")) for page in html), pa.string())
+        decoded = (page.as_py().decode(errors="replace") for page in html)
+        return pa.array(map(render, decoded), pa.string())
 
     return pages.withColumn("text", rendered(utf8("html")))
 
@@ -109,7 +111,7 @@ def _lines_of(element: Element) -> list[str]:
     return ["".join(parts).replace("\xa0", " ").rstrip(" ") for parts in canvas.lines]
 
 
-def _draw(element: Element, canvas: _Canvas, keep_space: bool, bullet: str = "* ") -> None:
+def _draw(element: Element, canvas: _Canvas, keep_space: bool, bullet: str = _BULLET) -> None:
     tag = element.tag
     if tag == "br":
         canvas.break_line()
@@ -126,12 +128,14 @@ def _draw(element: Element, canvas: _Canvas, keep_space: bool, bullet: str = "*
         canvas.indent += "  "
 
     children, rows = _split_table(element) if tag == "table" else (element.children, [])
-    bullets = _numbers(element) if tag == "ol" else None
+    numbers = _numbers(element) if tag == "ol" else None
     for place, child in enumerate(children):
         if isinstance(child, Element):
-            _draw(child, canvas, keep_space, next(bullets) if bullets and child.tag == "li" else "* ")
+            is_numbered = numbers and child.tag == "li"
+            _draw(child, canvas, keep_space, next(numbers) if is_numbered else _BULLET)
         elif keep_space:
-            canvas.verbatim(child.removeprefix("\n") if tag in _PREFORMATTED and not place else child)
+            follows_tag = tag in _PREFORMATTED and place == 0
+            canvas.verbatim(child.removeprefix("\n") if follows_tag else child)
         else:
             canvas.flow(child)
     for line in _table_lines(rows) if rows else ():
@@ -151,7 +155,7 @@ def _breaks_around(tag: str, display: str, is_nested: bool) -> int:
 
 
 def _numbers(ordered: Element) -> Iterator[str]:
-    items = [child for child in ordered.children if isinstance(child, Element) and child.tag == "li"]
+    items = [one for one in ordered.children if isinstance(one, Element) and one.tag == "li"]
     step = -1 if "reversed" in ordered.attributes else 1
     number = _integer(ordered, "start", len(items) if step < 0 else 1)
     for item in items:
@@ -188,9 +192,10 @@ def _table_lines(rows: list[list[Element]]) -> Iterator[str]:
             room = edges[cell.column + cell.span] - edges[cell.column] - len(_CELL_GAP)
             for number, text in enumerate(cell.lines):
                 spare = room - _width(text)
-                start = edges[cell.column] + {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                shift = {"right": spare, "center": spare // 2}.get(cell.align, 0)
+                start = min(edges[cell.column] + shift, _ALIGNED_WIDTH)
                 gap = _CELL_GAP if used[number] else ""
-                lines[number].append(gap.ljust(min(start, _ALIGNED_WIDTH) - used[number]) + text)
+                lines[number].append(gap.ljust(start - used[number]) + text)
                 used[number] += _width(lines[number][-1])
         yield from ("".join(parts) or " " for parts in lines)
 

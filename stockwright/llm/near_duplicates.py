@@ -180,7 +180,7 @@ def _shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def _prefixes(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each ``node``'s rarest shingles (``key``), with the number of nodes that have them (``size``).
+    """Each ``node``'s rarest shingles (``key``), with how many nodes have them (``size``).
 
     A prefix is one shingle longer than what a linked document may lack, so linked documents always
     share a shingle of their prefixes (Bayardo et al., 2007). If that one is rare, it brings them

@@ -41,8 +41,9 @@ def fit_toxicity(
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the texts of ``docs``.
 
     The sample has at most ``documents_per_label`` ids and ``bytes_per_label`` of whole, distinct
-    texts for each label, chosen by hash so that reruns agree. Null ids and labels are ignored, and
-    an id labelled both ways is toxic. Without a text for each label, there is no model.
+    texts for each label, none over an eighth of that, chosen by hash so that reruns agree. Null ids
+    and labels are ignored, and an id labelled both ways is toxic. Without a text for each label,
+    there is no model.
     """
     labelled = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labelled = labelled.agg(F.max("toxic").alias("toxic"))
@@ -53,7 +54,7 @@ def fit_toxicity(
     chosen = clean.limit(documents_per_label).union(toxic.limit(documents_per_label))
     texts = docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    texts = texts.select("toxic", "text").filter(F.length("text") <= bytes_per_label // 8).distinct()
+    texts = texts.filter(F.length("text") <= bytes_per_label // 8).drop("doc_id").distinct()
 
     in_order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
     fitting = texts.withColumn("bytes", F.sum(F.length("text")).over(in_order))

@@ -135,8 +135,8 @@ def _branch_names(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
         F.try_divide(F.sum("blocked"), F.sum("labelled")).alias("rate"),
     )
     expected = F.col("labelled") * F.col("rate")
-    error = F.sqrt(expected * (1 - F.col("rate")))
-    is_alike = (F.col("members") > 1) & (F.abs(F.col("blocked") - expected) <= settings.max_z * error)
+    margin = settings.max_z * F.sqrt(expected * (1 - F.col("rate")))
+    is_alike = (F.col("members") > 1) & (F.abs(F.col("blocked") - expected) <= margin)
     is_rare = F.col("pool") == "rare"
     name = (
         F.when(is_rare & (F.col("members") >= settings.min_variants), "*")

@@ -125,16 +125,15 @@ def resolve_revisits(records: DataFrame, **of_response: Column) -> DataFrame:
     is_response = F.col("record_type") == "response"
     values = F.struct(*(column.alias(name) for name, column in of_response.items()))
     captures = records.filter(is_response | (F.col("record_type") == "revisit"))
-    captures = storage.store(captures.withColumn("own", F.when(is_response, values)).drop("payload"))
+    captures = captures.withColumn("own", F.when(is_response, values))
+    captures = storage.store(captures.drop("payload"))
     revisited = storage.store(captures.select(F.col("refers_to").alias("record_id")).distinct())
     targets = lookup(captures.filter(is_response), revisited, ["record_id"], "left_semi")
     targets = targets.groupBy(F.col("record_id").alias("refers_to"))
     targets = storage.store(targets.agg(F.any_value("own").alias("referred")))
-    resolved = lookup(captures, targets, ["refers_to"], "left")
-    resolved = resolved.withColumn("own", F.coalesce("own", "referred"))
-    return resolved.withColumns({name: F.col("own")[name] for name in of_response}).drop(
-        "own", "referred"
-    )
+    resolved = {name: F.coalesce("own", "referred")[name] for name in of_response}
+    joined = lookup(captures, targets, ["refers_to"], "left")
+    return joined.withColumns(resolved).drop("own", "referred")
 
 
 def base32_sha1(payload: Column) -> Column:

@@ -139,7 +139,10 @@ def fit(
     return model
 
 
-def _train(model: WindowClassifier, classes: list[list[bytes]], random: np.random.Generator) -> None:
+def _train(
+    model: WindowClassifier, classes: list[list[bytes]], random: np.random.Generator
+) -> None:
+    """Change the model in place, by steps on as many texts of one label as of the other."""
     settings, embeddings = model.settings, model.embeddings
     sample = _joined([model.encode([text]) for texts in classes for text in texts])
     counts = np.bincount(sample.texts)
@@ -183,7 +186,8 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     lengths = words.ends[example] - words.starts[example]
     word, place = spread(lengths)
     # A run starts one byte early and may end one late, so it sees the spaces around its word.
-    runs = words.read(words.starts[example][word] + place - 1, np.minimum(lengths[word] - place + 2, 4))
+    run_starts = words.starts[example][word] + place - 1
+    runs = words.read(run_starts, np.minimum(lengths[word] - place + 2, 4))
     sums = np.cumsum(mix(runs & 0xFF00 | place.astype(np.uint64) << 16))
     prefixes = sums - np.append(np.uint64(0), sums)[np.arange(len(sums)) - place]
     slots = np.concatenate([2 * np.arange(len(distinct)), *[2 * word + 1] * 2])
