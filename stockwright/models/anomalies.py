@@ -33,16 +33,20 @@ _SIZE = ["line_count", "total_quantity", "order_value"]
 
 
 def order_traits(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per order with items: its size and its ``TRAITS``. Exact repeats count once."""
+    """One row per order: its size and its ``TRAITS``. Exact repeats count once.
+
+    An order without items has the traits of one with a single void line.
+    """
     sizes = dict(zip(_SIZE, (item_count(), items_quantity(), items_value(finite_only=True))))
     listed = products.select("sku", F.col("unit_price").cast("double").alias("list_price"))
     paid, list_price, quantity = F.col("unit_price"), F.col("list_price"), or_zero("quantity")
     price_gap = F.when(is_finite(paid), F.abs(_magnitude(paid) - _magnitude(list_price)))
+    items = F.when(item_count() > 0, F.col("items")).otherwise(F.array(F.lit(None)))
     return (
-        lookup(order_lines(orders.withColumns(sizes)), listed, ["sku"], "left")
+        lookup(order_lines(orders.withColumns(sizes | {"items": items})), listed, ["sku"], "left")
         .groupBy(*_ORDER, *_SIZE)
         .agg(
-            F.log("line_count").alias("basket_size"),
+            F.log(at_least("line_count", 1)).alias("basket_size"),
             _magnitude(F.max(F.abs(quantity.cast("bigint")))).alias("largest_quantity"),
             _magnitude(F.col("order_value")).alias("basket_value"),
             or_zero(F.max(price_gap)).alias("price_gap"),

@@ -9,7 +9,8 @@ demand not met costs shortage. A supplier's products are tied together only by i
 3. the order is placed only if it still beats ordering nothing from that supplier.
 
 Steps 1 and 3 are exact. Step 2 is a greedy answer to a knapsack problem, and so can exceed the
-optimum by about the cost of its last addition.
+optimum by about the cost of its last addition. Each supplier's ``cost_floor`` is a lower bound on
+that optimum, so the most that could still be saved is known.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from stockwright.sources.storage import materialize
 
 # Top-ups are offered pack by pack at first and then in ever larger steps, up to a billion packs.
 _EXTRA_PACKS = sorted({*range(9), *(round(8 * 1.4**power) for power in range(56))})
+_REWARD_STEPS = 32
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Costs:
         surplus = F.col("current_stock") + quantity - F.col("expected_demand")
         shortfall = at_least(-surplus, 0.0) + scale * F.log1p(F.exp(-F.abs(surplus) / scale))
         per_unit = self.holding * (surplus + shortfall) + self.shortage * shortfall
-        return F.col("unit_price").cast("double") * per_unit
+        return _price() * per_unit
 
 
 def demand_outlook(
@@ -62,9 +64,8 @@ def demand_outlook(
     period = at_least("lead_time_days", 0) + costs.review_days
     mean = at_least(F.col("units") / F.col("days"), 0.0) * period
     deviation = F.sqrt(F.col("scatter").cast("double") * period) / F.col("days")
-    priced = active(products).filter(F.col("unit_price") > 0)
     return (
-        placeable(priced, suppliers, "lead_time_days", "min_order_value")
+        placeable(active(products), suppliers, "lead_time_days", "min_order_value")
         .join(moments, "sku", "left")
         .join(on_hand, "sku", "left")
         .select(
@@ -82,10 +83,14 @@ def demand_outlook(
 
 
 def optimize(outlook: DataFrame, costs: Costs) -> DataFrame:
-    """The quantity of every product in the outlook, with its supplier's ``decision``."""
-    products = materialize(outlook.withColumn("own_best_qty", _own_best(costs)))
+    """The quantity of every product in the outlook, with its supplier's ``decision``.
+
+    A product without a positive price has no cost to weigh, and is listed with quantity 0.
+    """
+    products = materialize(outlook.withColumn("own_best_qty", _cheapest(costs)["quantity"]))
     own_best, quantity = F.col("own_best_qty"), F.col("quantity")
-    proposed = products.join(_top_ups(products, costs), "sku", "left").withColumn(
+    priced = products.filter(F.col("unit_price") > 0)
+    proposed = products.join(_top_ups(priced, costs), "sku", "left").withColumn(
         "quantity", F.coalesce("quantity", own_best)
     )
     proposed = materialize(proposed)
@@ -98,6 +103,7 @@ def optimize(outlook: DataFrame, costs: Costs) -> DataFrame:
         otherwise="WAIT",
     )
     decisions = proposed.groupBy("supplier_id").agg(decision.alias("decision"))
+    decisions = decisions.join(_cost_floors(products, costs), "supplier_id")
     final = F.when(F.col("decision") == "WAIT", 0).otherwise(quantity)
     return lookup(proposed, materialize(decisions), ["supplier_id"]).select(
         "supplier_id",
@@ -111,6 +117,7 @@ def optimize(outlook: DataFrame, costs: Costs) -> DataFrame:
         final.alias("quantity"),
         (final * F.col("unit_price")).cast(MONEY).alias("line_value"),
         costs.expected(final).alias("expected_cost"),
+        "cost_floor",
     )
 
 
@@ -118,14 +125,38 @@ def _smallest_order() -> Column:
     return round_to_packs(at_least("moq", 1), F.col("pack_size"))
 
 
-def _own_best(costs: Costs) -> Column:
-    """The cost is convex, so the best quantity is 0 or a neighbour of the unrounded optimum."""
-    pack = F.col("pack_size")
-    target = F.col("expected_demand") + F.col("scale") * math.log(costs.shortage / costs.holding)
+def _price() -> Column:
+    return at_least(F.col("unit_price").cast("double"), 0.0)
+
+
+def _cheapest(costs: Costs, reward: Column | float = 0.0) -> Column:
+    """A product's best ``quantity`` and its ``cost``, less ``reward`` for every MAD ordered.
+
+    The cost is convex, so the best quantity is 0 or a neighbour of the unrounded optimum.
+    """
+    pack, odds = F.col("pack_size"), F.lit((costs.shortage + reward) / (costs.holding - reward))
+    target = F.col("expected_demand") + F.col("scale") * F.log(odds)
     below = F.greatest(F.floor((target - F.col("current_stock")) / pack) * pack, _smallest_order())
     options = (F.lit(0).cast("bigint"), below, below + pack)
-    priced = (F.struct(costs.expected(q).alias("cost"), q.alias("quantity")) for q in options)
-    return F.least(*priced)["quantity"]
+    net = ((costs.expected(q) - reward * _price() * q, q) for q in options)
+    return F.least(*(F.struct(cost.alias("cost"), q.alias("quantity")) for cost, q in net))
+
+
+def _cost_floors(products: DataFrame, costs: Costs) -> DataFrame:
+    """Per supplier, a cost that no allowed order is below: its Lagrangian bound.
+
+    Dropping the minimum and rewarding every MAD above it instead can only make an order that
+    reaches it cheaper, and lets each product choose alone. Any reward gives a bound.
+    """
+    steps = F.explode(F.sequence(F.lit(0), F.lit(_REWARD_STEPS - 1)))
+    # The best rewards lie just under the holding cost, which is what a useless pack costs per MAD.
+    reward = costs.holding * (1 - F.pow(1 - F.col("step") / _REWARD_STEPS, 3))
+    tried = products.withColumn("step", steps).withColumn("reward", reward)
+    relaxed = F.sum(_cheapest(costs, F.col("reward"))["cost"])
+    reaching = relaxed + F.col("reward") * F.max("min_order_value")
+    floor = F.least(reaching, F.sum(costs.expected(F.lit(0)))).alias("floor")
+    floors = tried.groupBy("supplier_id", "reward").agg(floor)
+    return floors.groupBy("supplier_id").agg(F.max("floor").alias("cost_floor"))
 
 
 def _top_ups(products: DataFrame, costs: Costs) -> DataFrame:

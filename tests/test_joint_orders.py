@@ -19,7 +19,7 @@ _SHARES = (np.arange(20000) + 0.5) / 20000
 LOGISTIC_QUANTILES = np.log(_SHARES / (1 - _SHARES))
 
 
-def random_outlook(supplier_count):
+def random_outlook(supplier_count, size=3):
     random = Random(4)
     for number in range(supplier_count):
         minimum, stock = Decimal(random.choice([0, 300, 900, 2500])), random.choice([5, 30, 200])
@@ -30,12 +30,12 @@ def random_outlook(supplier_count):
                 "unit_price": Decimal(random.randint(5, 20)),
                 "pack_size": random.choice([4, 6, 12]),
                 "moq": random.choice([1, 10, 30]),
-                "min_order_value": minimum,
+                "min_order_value": minimum * size // 3,
                 "current_stock": stock,
                 "expected_demand": random.uniform(10, 50),
                 "scale": random.uniform(1, 8),
             }
-            for slot in range(3)
+            for slot in range(size)
         ]
 
 
@@ -75,7 +75,20 @@ def test_orders_are_allowed_and_close_to_the_cheapest(spark):
         cost = sum(expected_cost(one, line.quantity) for one, line in zip(products, lines))
         assert sum(line.expected_cost for line in lines) == pytest.approx(cost, rel=1e-3)
         slack = 1.001 if lines[0].decision in ("ORDER", "NO_NEED") else 1.1
-        assert cost <= slack * least_cost(products)
+        least = least_cost(products)
+        assert cost <= slack * least and lines[0].cost_floor <= 1.001 * least
+
+
+def test_large_suppliers_come_close_to_their_floor_and_list_unpriced_products(spark):
+    products = [one for own in random_outlook(16, size=60) for one in own]
+    free = [one | {"sku": f"free {one['sku']}", "unit_price": Decimal(0)} for one in products[::60]]
+    rows = optimize(small_frame(spark, products + free, OUTLOOK), COSTS).collect()
+    assert [row.quantity for row in rows if row.sku.startswith("free")] == [0] * 16
+    assert "TOP_UP" in {row.decision for row in rows}
+    for supplier_id in {row.supplier_id for row in rows}:
+        lines = [row for row in rows if row.supplier_id == supplier_id]
+        assert_allowed(lines)
+        assert 0.9999 <= sum(line.expected_cost for line in lines) / lines[0].cost_floor <= 1.01
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])

@@ -177,11 +177,14 @@ def test_an_order_is_unusual_only_where_it_is_not_the_stores_habit(spark, tables
     planted = [
         order(*basket(800), store_id="KIOSK", order_id="BULK"),
         order(*basket(5)[:2], item("C", 1, 250.0), store_id="KIOSK", order_id="PRICE"),
+        order(store_id="KIOSK", order_id="EMPTY"),
+        order(store_id="KIOSK", order_id="NO LIST", items=None),
     ]
     data = tables(store_orders=habits + planted, products=list(map(product, "ABC")))
     unusual = predictions.order_anomaly_scores(spark, data).filter("is_unusual")
     traits = dict(values(unusual, "order_id", "main_trait"))
-    assert traits.keys() == {"BULK", "PRICE"} and traits["PRICE"] == "price_gap"
+    assert traits.keys() == {"BULK", "PRICE", "EMPTY", "NO LIST"}
+    assert traits["PRICE"] == "price_gap"
 
 
 def test_every_odd_order_gets_a_finite_score(spark, odd_dir):
