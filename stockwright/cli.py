@@ -12,20 +12,28 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockwright import plans
 from stockwright.functions.dates import parse_day
-from stockwright.plans.daily import daily_replenishment_run
+from stockwright.plans.batch import DayFailed
+from stockwright.plans.daily import daily_replenishment_run, stage_run_report
 from stockwright.plans.ingest import daily_run_from_files
 from stockwright.session import build_session
 from stockwright.sources.database import MasterDatabase
 from stockwright.sources.day_table import WRITE_OPTIONS
 
+log = logging.getLogger(__name__)
+
 Job = Callable[..., DataFrame]
 
 # How to read the options whose type cannot be told from their default.
 _OPTION_TYPES = {"day": parse_day, "parameters": json.loads}
+# The jobs whose result tells of failed days, each with the rows that do.
+_FAILED_ROWS = {
+    daily_replenishment_run: "status NOT IN ('OK', 'INCOMPLETE')",
+    daily_run_from_files: "status NOT IN ('OK', 'INCOMPLETE')",
+    stage_run_report: "outcome = 'FAILED'",
+}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -66,15 +74,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.get("masters"):
         login = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
         arguments["masters"] = MasterDatabase(spark, options.masters, login)
-    result = options.job(spark, **arguments)
+    try:
+        result = options.job(spark, **arguments)
+    except DayFailed as failure:
+        log.error("%s", failure)
+        return 1
     if options.output:
         writer = result.write.format(options.format)
         writer.options(**WRITE_OPTIONS.get(options.format, {})).save(options.output)
     else:
         result.show(options.show, truncate=False)
-    if options.job in (daily_replenishment_run, daily_run_from_files):
-        return int(not result.filter(~F.col("status").isin("OK", "INCOMPLETE")).isEmpty())
-    return 0
+    failed_rows = _FAILED_ROWS.get(options.job)
+    return int(failed_rows is not None and not result.filter(failed_rows).isEmpty())
 
 
 def _parameters(job: Job) -> list[inspect.Parameter]:

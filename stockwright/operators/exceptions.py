@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwright.functions.labels import all_labels
+from stockwright.operators.documents import document_lines
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,7 @@ FIGURES = {
     "current_stock": ("current_stock", 0),
     "safety_stock": ("safety_stock_qty", 0),
 }
+_BRIEF = ("type", "severity", "sku", "product_name")
 
 
 def is_low_stock(stock: Column, safety_stock: Column) -> Column:
@@ -64,8 +66,12 @@ def flagged(demand: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFra
 
 
 def exception_rows(flags: DataFrame) -> DataFrame:
-    """Flags as the buyers read them. Figures that a message does not quote are null."""
-    return flags.select("batch_date", "sku", "type", "severity", "product_name", *_wording())
+    """Flags as the buyers read them, with the ``order_value`` that ranks them in a report.
+
+    Figures that a message does not quote are null.
+    """
+    named = ("batch_date", "sku", "type", "severity", "product_name")
+    return flags.select(*named, *_wording(), "order_value")
 
 
 def severity_counts(flags: DataFrame) -> DataFrame:
@@ -75,28 +81,25 @@ def severity_counts(flags: DataFrame) -> DataFrame:
 
 def report_documents(flags: DataFrame) -> DataFrame:
     """Each day's report as one nested row: at most four short entries per SKU to order."""
-    entry = F.struct("type", "severity", "sku", "product_name")
-    ranked = F.sort_array(F.collect_list(F.struct(*_report_order(), entry.alias("entry"))))
+    entry = F.struct(*_BRIEF).alias("entry")
+    ranked = F.sort_array(F.collect_list(F.struct(*_report_order(), entry)))
     return flags.groupBy("batch_date").agg(*_counts(), ranked["entry"].alias("exceptions"))
 
 
-def report_text(flags: DataFrame) -> DataFrame:
-    """Each day's full JSON report as numbered lines of text, one per exception.
-
-    In ``line_no`` order a day's lines spell ``{"date", "exceptions": [...], "total_exceptions"}``,
-    so a report of any length streams to its file without ever being held in memory.
-    """
-    in_report = Window.partitionBy("batch_date").orderBy(*_report_order())
-    line_no = F.row_number().over(in_report)
-    is_last = F.lead("type").over(in_report).isNull()
-    opening = F.format_string('{"date":"%s","exceptions":[\n', F.col("batch_date").cast("string"))
-    closing = F.format_string('\n],"total_exceptions":%s}', line_no)
-    text = F.concat(
-        F.when(line_no == 1, opening).otherwise(""),
-        F.to_json(F.struct("type", "severity", "sku", "product_name", *_wording())),
-        F.when(is_last, closing).otherwise(","),
+def digest_text(flags: DataFrame) -> DataFrame:
+    """``report_documents`` as ``document_lines``."""
+    head, entry = (
+        F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+        for columns in (("batch_date", *_counts()), _BRIEF)
     )
-    return flags.select("batch_date", line_no.alias("line_no"), text.alias("value"))
+    return document_lines(flags, ["batch_date"], head, "exceptions", entry, _report_order())
+
+
+def report_text(rows: DataFrame) -> DataFrame:
+    """Each day's full report of its ``exception_rows``, as ``document_lines``."""
+    head = F.to_json(F.struct(F.col("batch_date").alias("date"), _counts()[0]))
+    entry = F.to_json(F.struct(*_BRIEF, *FIGURES, "message"))
+    return document_lines(rows, ["batch_date"], head, "exceptions", entry, _report_order())
 
 
 def recurring(flags: DataFrame, min_days: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stockwright.functions.labels import first_label, is_true
 from stockwright.functions.quantities import at_least, ceil_div, or_zero
 from stockwright.operators.demand import if_active
+from stockwright.operators.documents import document_lines
 from stockwright.schemas import MONEY
 
 CURRENCY = "MAD"
@@ -15,6 +16,7 @@ CURRENCY = "MAD"
 DEFAULT_UNIT = "pièce"
 
 ORDER_KEY = ["batch_date", "supplier_id"]
+_LETTERHEAD = ("supplier_name", "contact_email", "contact_phone", "lead_time_days")
 
 
 def active(master: DataFrame) -> DataFrame:
@@ -27,8 +29,8 @@ def placeable(demand: DataFrame, suppliers: DataFrame, *supplier_columns: str) -
     return demand.join(active(suppliers).select("supplier_id", *supplier_columns), "supplier_id")
 
 
-def as_order_lines(demand_with_rules: DataFrame) -> DataFrame:
-    """Demand rows with their supplier's name and pack rules, in the layout of an order."""
+def as_drafts(demand_with_rules: DataFrame) -> DataFrame:
+    """Demand rows with their supplier's name, pack rules and reason, in the layout of an order."""
     return demand_with_rules.select(
         *ORDER_KEY,
         "supplier_name",
@@ -41,20 +43,28 @@ def as_order_lines(demand_with_rules: DataFrame) -> DataFrame:
         "unit_price",
         F.col("order_value").alias("line_total"),
         "unit_of_measure",
+        "reason",
     )
 
 
-def supplier_order_lines(demand: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The order lines of all active suppliers. Pack rules are printed but change no quantity."""
+def draft_lines(demand: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Every demand row as an order line, with the ``reason`` if it cannot be placed.
+
+    Pack rules are printed but change no quantity.
+    """
     rules = products.select("sku", "is_active", "pack_size", "moq", "unit_of_measure")
-    placed = placeable(demand.drop("pack_size", "moq"), suppliers, "supplier_name")
-    lines = placed.join(rules, "sku", "left")
+    lines = _with_reason(demand.drop("pack_size", "moq"), suppliers).join(rules, "sku", "left")
     defaults = {"pack_size": 1, "moq": 1, "unit_of_measure": DEFAULT_UNIT}
-    return as_order_lines(
+    return as_drafts(
         lines.withColumns({rule: if_active(rule, default) for rule, default in defaults.items()})
     )
 
 
+def placed(drafts: DataFrame) -> DataFrame:
+    """The order lines that go out."""
+    return drafts.filter(F.col("reason").isNull()).drop("reason")
+
+
 def order_file_name() -> Column:
     """The name under which an order goes to its supplier."""
     safe_name = F.translate("supplier_name", " /", "__")
@@ -84,59 +94,77 @@ def order_totals(order_manifest: DataFrame) -> DataFrame:
     )
 
 
-def order_documents(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One nested purchase order per day and active supplier, its items by SKU.
+def addressed(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The demand rows of active suppliers, with what a purchase order says of the supplier."""
+    return placeable(demand, suppliers, *_LETTERHEAD)
+
+
+def order_documents(lines: DataFrame) -> DataFrame:
+    """The ``addressed`` lines as one nested purchase order per day and supplier, items by SKU.
 
     A document holds at most one item for each product of its supplier.
     """
-    item = F.struct(
-        "sku",
-        "product_name",
-        "category",
-        F.col("final_order_qty").alias("quantity_ordered"),
-        F.col("unit_price").cast("double").alias("unit_price"),
-        "pack_size",
-        F.col("order_value").cast("double").alias("total_price"),
-    )
-    summary = F.struct(
-        F.count("*").alias("total_items"),
-        F.sum("final_order_qty").alias("total_quantity"),
-        F.sum("order_value").cast("double").alias("total_value"),
-        F.lit(CURRENCY).alias("currency"),
-    )
-    letterhead = ("supplier_name", "contact_email", "contact_phone", "lead_time_days")
-    return (
-        placeable(demand, suppliers, *letterhead)
-        .groupBy(F.col("batch_date").alias("order_date"), "supplier_id", *letterhead)
-        .agg(F.sort_array(F.collect_list(item)).alias("items"), summary.alias("summary"))
-    )
+    orders = lines.groupBy(F.col("batch_date").alias("order_date"), "supplier_id", *_LETTERHEAD)
+    return orders.agg(F.sort_array(F.collect_list(_item())).alias("items"), _summary())
+
+
+def order_document_text(lines: DataFrame) -> DataFrame:
+    """``order_documents`` as ``document_lines``."""
+    letterhead = (F.any_value(name).alias(name) for name in _LETTERHEAD)
+    head = F.struct(F.col("batch_date").alias("order_date"), "supplier_id", *letterhead, _summary())
+    head, item = (F.to_json(part, {"ignoreNullFields": "false"}) for part in (head, _item()))
+    return document_lines(lines, ORDER_KEY, head, "items", item, ["sku"])
 
 
 def unplaced(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The demand rows that reach no supplier order, each with the reason."""
-    known = suppliers.select("supplier_id", is_true("is_active").alias("takes_orders"))
-    reason = first_label(
-        {
-            "UNKNOWN_PRODUCT": F.col("supplier_id").isNull(),
-            "UNKNOWN_SUPPLIER": F.col("takes_orders").isNull(),
-            "INACTIVE_SUPPLIER": ~F.col("takes_orders"),
-        }
-    )
-    rows = demand.join(known, "supplier_id", "left").filter(~is_true("takes_orders"))
-    return rows.select(
+    lost = _with_reason(demand, suppliers).filter(F.col("reason").isNotNull())
+    return lost.select(
         "batch_date",
         "sku",
         "supplier_id",
-        reason.alias("reason"),
+        "reason",
         F.col("final_order_qty").alias("quantity"),
         F.col("order_value").alias("value"),
     )
 
 
-def suppliers_skipped(unplaced_rows: DataFrame) -> DataFrame:
+def suppliers_skipped(drafts: DataFrame) -> DataFrame:
     """Per day, the suppliers that have demand but get no order, and how much is lost with them."""
-    named = unplaced_rows.filter(F.col("supplier_id").isNotNull())
-    return named.groupBy(*ORDER_KEY, "reason").agg(*_order_size("quantity", "value"))
+    lost = drafts.dropna(subset=["supplier_id", "reason"])
+    return lost.groupBy(*ORDER_KEY, "reason").agg(*_order_size("quantity_ordered", "line_total"))
+
+
+def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each day and SKU whose order line differs, with its supplier, quantity and value in both.
+
+    Where there is no line, the supplier is null and the quantity and value are 0.
+    """
+    key, line = ["batch_date", "sku"], F.struct("supplier_id", "quantity_ordered", "line_total")
+    before, after = old.select(*key, line.alias("old")), new.select(*key, line.alias("new"))
+    both, sides = before.join(after, key, "full"), ("old", "new")
+    return both.filter(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key,
+        *(F.col(f"{side}.supplier_id").alias(f"{side}_supplier_id") for side in sides),
+        *(or_zero(f"{side}.quantity_ordered").alias(f"{side}_quantity") for side in sides),
+        *(or_zero(f"{side}.line_total").cast(MONEY).alias(f"{side}_value") for side in sides),
+    )
+
+
+def amendments(sent: DataFrame, new: DataFrame) -> DataFrame:
+    """What each supplier has to ADD, CHANGE or CANCEL to get from the sent lines to the new."""
+    key, line = [*ORDER_KEY, "sku"], ("quantity_ordered", "line_total")
+    before = sent.select(*key, *line).toDF(*key, "sent_quantity", "sent_value")
+    after = new.select(*key, *line).toDF(*key, "new_quantity", "new_value")
+    was, now = or_zero("sent_quantity"), or_zero("new_quantity")
+    differing = before.join(after, key, "full").filter(was != now)
+    return differing.select(
+        *key,
+        first_label({"ADD": was == 0, "CANCEL": now == 0}, otherwise="CHANGE").alias("action"),
+        was.alias("sent_quantity"),
+        now.alias("new_quantity"),
+        (or_zero("new_value") - or_zero("sent_value")).cast(MONEY).alias("value_change"),
+    )
 
 
 def order_values(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
@@ -174,6 +202,37 @@ def delivery_calendar(demand: DataFrame, products: DataFrame, suppliers: DataFra
     return arrivals.agg(F.count_distinct("supplier_id").alias("supplier_count"), *sums)
 
 
+def _with_reason(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
+    known = suppliers.select("supplier_id", "supplier_name", is_true("is_active").alias("takes"))
+    reasons = {
+        "UNKNOWN_PRODUCT": F.col("supplier_id").isNull(),
+        "UNKNOWN_SUPPLIER": F.col("takes").isNull(),
+        "INACTIVE_SUPPLIER": ~F.col("takes"),
+    }
+    return demand.join(known, "supplier_id", "left").withColumn("reason", first_label(reasons))
+
+
+def _item() -> Column:
+    return F.struct(
+        "sku",
+        "product_name",
+        "category",
+        F.col("final_order_qty").alias("quantity_ordered"),
+        F.col("unit_price").cast("double").alias("unit_price"),
+        "pack_size",
+        F.col("order_value").cast("double").alias("total_price"),
+    )
+
+
+def _summary() -> Column:
+    return F.struct(
+        F.count("*").alias("total_items"),
+        F.sum("final_order_qty").alias("total_quantity"),
+        F.sum("order_value").cast("double").alias("total_value"),
+        F.lit(CURRENCY).alias("currency"),
+    ).alias("summary")
+
+
 def _order_size(quantity: str, value: str) -> list[Column]:
     return [
         F.count("*").alias("product_count"),

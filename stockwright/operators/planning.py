@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import last_day
-from stockwright.functions.quantities import at_least, ceil_div, or_zero, pack_order
+from stockwright.functions.dates import first_day, last_day
+from stockwright.functions.quantities import at_least, ceil_div, or_zero, pack_order, round_to_step
+from stockwright.operators.aggregate import daily_stock
+from stockwright.operators.demand import ORDER_STEP
 from stockwright.operators.inventory import stock_today
 from stockwright.operators.ordering import active, order_values, placeable
 from stockwright.schemas import MONEY
 
 _BATCH = f"struct<first_day date, last_day date, order_days int, batch_value {MONEY}>"
 _PLANNED = "struct<plan_date date, quantity bigint, position_after bigint>"
+_REPLAYED = """struct<
+    stock bigint, on_the_way array<bigint>, sold_days int, demand_qty bigint, order_count bigint,
+    ordered_qty bigint, short_days bigint, stock_days bigint>"""
 
 
 def order_plan(
@@ -81,3 +86,58 @@ def carry_over(demand: DataFrame, suppliers: DataFrame) -> DataFrame:
         .withColumn("released", F.col("batch_value") >= minimum)
         .drop("min_order_value")
     )
+
+
+def backtest(
+    sales: DataFrame, stock: DataFrame, products: DataFrame, suppliers: DataFrame
+) -> DataFrame:
+    """Each product's totals after replaying the daily rule from the first stock count to the last.
+
+    On a date with sales, their net demand is ordered and arrives after the lead time. Then the
+    date's arrivals are added to the stock and its sales taken off, which may leave it negative.
+    """
+    opening = daily_stock(stock.filter(F.col("batch_date") == first_day(stock)))
+    in_span = sales.filter(F.col("batch_date").between(first_day(stock), last_day(stock)))
+    sold = F.sort_array(F.collect_list(F.struct("batch_date", "daily_demand"))).alias("sold")
+    starts = (
+        placeable(products, suppliers, "lead_time_days")
+        .join(opening.drop("batch_date"), "sku", "left")
+        .join(in_span.groupBy("sku").agg(sold), "sku", "left")
+        .withColumn("calendar", F.sequence(first_day(stock), last_day(stock)))
+        .filter(F.col("calendar").isNotNull())
+    )
+
+    def replay_day(so_far: Column, day: Column) -> Column:
+        next_sale = F.get("sold", so_far.sold_days)
+        has_sales = next_sale.batch_date.eqNullSafe(day)
+        demand = F.when(has_sales, next_sale.daily_demand).otherwise(0)
+        need = at_least(demand - so_far.stock + F.col("safety_stock_qty"), 0)
+        ordered = F.when(has_sales, round_to_step(need, ORDER_STEP)).otherwise(0)
+        queue = F.array_append(so_far.on_the_way, ordered)
+        arrivals = (F.size(queue) > F.col("lead_time_days")).cast("int")
+        closing = so_far.stock + arrivals * queue[0] - demand
+        return F.struct(
+            closing,
+            F.slice(queue, 1 + arrivals, F.size(queue)),
+            so_far.sold_days + has_sales.cast("int"),
+            so_far.demand_qty + demand,
+            so_far.order_count + (ordered > 0).cast("int"),
+            so_far.ordered_qty + ordered,
+            so_far.short_days + (closing < 0).cast("int"),
+            so_far.stock_days + at_least(closing, 0),
+        ).cast(_REPLAYED)
+
+    first = F.struct(or_zero("current_stock"), F.array(), *[F.lit(0)] * 6).cast(_REPLAYED)
+    replayed = starts.select("*", F.inline(F.array(F.aggregate("calendar", first, replay_day))))
+    in_transit = F.aggregate("on_the_way", F.lit(0).cast("long"), lambda units, more: units + more)
+    return replayed.select(
+        "sku",
+        or_zero("current_stock").alias("opening_stock"),
+        "demand_qty",
+        "order_count",
+        "ordered_qty",
+        in_transit.alias("in_transit_qty"),
+        "short_days",
+        (F.col("stock_days") / F.size("calendar")).alias("mean_stock"),
+        F.col("stock").alias("closing_stock"),
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.functions.quantities import or_zero
 from stockwright.operators.joins import lookup
-from stockwright.sources.storage import materialize
+from stockwright.sources.storage import materialize, store
 
 GROUP_SETTING = "spark.stockwright.maxGroupRows"
 MAX_GROUP_ROWS = 100_000
@@ -51,7 +51,7 @@ def running_total(
 def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that one task can take, and those of the others if there are any."""
     limit = int(rows.sparkSession.conf.get(GROUP_SETTING, str(MAX_GROUP_ROWS)))
-    stored = materialize(rows)
+    stored = store(rows)
     grouped = _with_group(stored, keys)
     sizes = stored.groupBy(*keys).agg(F.count("*").alias("_size"))
     crowded = materialize(_with_group(sizes.filter(F.col("_size") > limit), keys).select("_group"))

@@ -28,8 +28,8 @@ def needs(sales: DataFrame, stock: DataFrame) -> DataFrame:
     return demand.with_net_demand(demand.stock_positions(ranked, stock).withColumns(terms))
 
 
-def supplier_order_lines(demand_rows: DataFrame) -> DataFrame:
-    """``ordering.supplier_order_lines`` without masters: every supplier named gets its order.
+def draft_lines(demand_rows: DataFrame) -> DataFrame:
+    """``ordering.draft_lines`` without masters: every supplier named gets its order.
 
     Each day's suppliers are numbered from 0 by their most costly line. Unknown products share a
     number but have nobody to order from.
@@ -43,4 +43,4 @@ def supplier_order_lines(demand_rows: DataFrame) -> DataFrame:
     )
     rules = {name: F.lit(value) for name, value in PACK_RULES.items()}
     lines = demand_rows.join(suppliers, ordering.ORDER_KEY).withColumns(rules)
-    return ordering.as_order_lines(lines)
+    return ordering.as_drafts(lines.withColumn("reason", F.lit(None).cast("string")))

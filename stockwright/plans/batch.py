@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+import logging
+import time
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stockwright.functions.frames import small_frame
+from stockwright.operators import aggregate
 from stockwright.operators.exceptions import Thresholds
+from stockwright.operators.lines import sold_lines
 from stockwright.plans import stages
-from stockwright.plans.stages import Days, Outcomes
+from stockwright.plans.stages import NO_ORDERS, NO_STOCK, Days, Outcomes, on_days
 from stockwright.sources.catalog import Catalog
 from stockwright.sources.day_table import days_in
 from stockwright.sources.lake import AUDIT, Lake
 from stockwright.sources.run_log import DONE, SKIPPED, STARTED, Outcome, RunLog
-from stockwright.sources.tables import TableSource
+from stockwright.sources.storage import materialize
+from stockwright.sources.tables import Tables, TableSource, read_if_possible
+
+log = logging.getLogger(__name__)
 
 # The stages in running order, each with the chain of stages whose output it rests on.
 STAGES = {
@@ -30,17 +37,33 @@ STAGES = {
 _AUDITED = ("aggregate", "demand", "orders", "exceptions")
 
 NO_INPUT = Outcome("NO_INPUT")
+_LACKS = {
+    NO_ORDERS.status: "there are no order lines",
+    NO_STOCK.status: "there are no stock counts",
+    NO_INPUT.status: "the stage before it has not run",
+}
+
+
+class DayFailed(LookupError):
+    """A stage could not be done for the one day that was asked for."""
+
+
+@dataclass(frozen=True)
+class Feeds:
+    """Orders and stock counts that come from somewhere else than the input tables."""
+
+    orders: DataFrame
+    stock: DataFrame
 
 
 @dataclass(frozen=True)
 class DailyBatch:
-    """From ``orders`` and ``stock`` to supplier orders and exception reports in ``lake``.
+    """From the orders and stock of ``feeds`` to supplier orders and exception reports in ``lake``.
 
-    The publish stage runs only if ``database`` names a catalog database to publish in.
+    The aggregate is published in the catalog ``database``, by default one of the lake's own.
     """
 
-    orders: DataFrame
-    stock: DataFrame
+    feeds: Tables | Feeds
     masters: TableSource
     lake: Lake
     policy: str = "round10"
@@ -49,27 +72,58 @@ class DailyBatch:
 
     @cached_property
     def log(self) -> RunLog:
-        return RunLog(self.lake.spark, self.lake.path("logs/stages"))
+        return self.lake.open_log()
+
+    @property
+    def catalog(self) -> Catalog:
+        return Catalog(self.lake.spark, self.database or self.lake.default_database)
 
     def input_days(self) -> list[date]:
         """Every day for which orders or stock have come in."""
-        return days_in(self.orders, self.stock)
+        return days_in(self.feeds.orders, self.feeds.stock)
 
     def run(self, days: Days, only: Collection[str] = STAGES, resume: bool = False) -> None:
-        """Run the stages in ``only`` for ``days``. With ``resume``, finished work is not redone.
+        """Run the stages in ``only``. A day that fails one goes no further; the others carry on.
 
-        A day that fails a stage goes no further, and the other days carry on.
+        With ``resume``, what has ended is not redone, unless it failed for lack of an input or made
+        do with stand-ins, and what it lacked is there now.
         """
         if unknown := set(only) - set(STAGES):
             raise ValueError(f"unknown stage {sorted(unknown)}; choose from {list(STAGES)}")
-        for stage in STAGES:
-            if stage not in only or (stage == "publish" and self.database is None):
-                continue
-            pending = [day for day in days if not (resume and self.outcome(stage, day))]
-            if pending:
-                outcomes = self._attempt(stage, pending)
-                self.log.append(stage, outcomes)
-                stages.report(stage, outcomes)
+        began = time.perf_counter()
+        for stage in (stage for stage in STAGES if stage in only):
+            self._attempt(stage, self._unsettled(stage, days) if resume else days)
+        log.info("the run of %d days took %.1f s", len(days), time.perf_counter() - began)
+
+    def bring_up_to_date(self, stage: str, days: Days) -> None:
+        """Run what ``stage`` rests on, for the days on which that is missing or out of date.
+
+        Net demand needs only the units sold. Where only it is wanted and the lake has never held
+        the day's aggregate, it comes straight from the orders; a later aggregate outdates it.
+        """
+        unaggregated = [day for day in days if not self.log.has_started("aggregate", day)]
+        direct = unaggregated if "demand" in STAGES[stage] else []
+        self.record("demand", self._unsettled("demand", direct), self._demand_from_orders)
+        for earlier in STAGES[stage]:
+            self._attempt(earlier, self._unsettled(earlier, sorted(set(days) - set(direct))))
+
+    def record(self, stage: str, days: Days, work: Callable[[Days], Outcomes]) -> None:
+        """Let ``work`` rewrite the stage's output for ``days``, and log its start and its end."""
+        if not days:
+            return
+        self.log.append(stage, dict.fromkeys(days, Outcome(STARTED)))
+        began = time.perf_counter()
+        outcomes = work(days)
+        seconds = time.perf_counter() - began
+        worked = (day for day, outcome in outcomes.items() if outcome.status != SKIPPED)
+        self._conclude(stage, outcomes | {d: replace(outcomes[d], seconds=seconds) for d in worked})
+
+    def require(self, stage: str, day: date) -> None:
+        """Raise ``DayFailed`` if the stage, or one that it rests on, has failed for the day."""
+        for name in (*STAGES[stage], stage):
+            if (outcome := self.outcome(name, day)) and outcome.failed:
+                lack = _LACKS[outcome.status]
+                raise DayFailed(f"{name} failed for {day} with {outcome.status}: {lack}")
 
     def outcome(self, stage: str, day: date) -> Outcome | None:
         """How the stage ended for the day; ``None`` if it is unfinished or out of date."""
@@ -81,31 +135,56 @@ class DailyBatch:
         self.lake.audit.replace_days(small_frame(self.lake.spark, rows, AUDIT), days)
         return self.lake.audit.read(days)
 
-    def _attempt(self, stage: str, days: Days) -> Outcomes:
+    def _unsettled(self, stage: str, days: Days) -> list[date]:
+        """The days on which the stage has not ended, or can now end better than it did."""
+        ended = {day: outcome for day in days if (outcome := self.outcome(stage, day))}
+        unsettled = set(days) - set(ended)
+        if unsold := [day for day in ended if ended[day] == NO_ORDERS]:
+            unsettled.update(days_in(sold_lines(on_days(unsold, self.feeds.orders))))
+        if uncounted := [day for day in ended if ended[day] == NO_STOCK]:
+            unsettled.update(days_in(on_days(uncounted, self.feeds.stock)))
+        if made_up := [day for day in ended if ended[day].stand_ins]:
+            needed = ["products"] if stage == "demand" else ["products", "suppliers"]
+            if all(read_if_possible(self.masters, name) is not None for name in needed):
+                unsettled.update(made_up)
+        return sorted(unsettled)
+
+    def _attempt(self, stage: str, days: Days) -> None:
         chain = STAGES[stage]
         before = {day: self.outcome(chain[-1], day) if chain else Outcome() for day in days}
+        if unready := [day for day in days if before[day] in (None, NO_INPUT)]:
+            outcome = Outcome(SKIPPED) if stage == "exceptions" else NO_INPUT
+            self._conclude(stage, dict.fromkeys(unready, outcome))
         # Days that failed earlier are worked on too. They have no input, so this empties whatever
         # an earlier run had written for them.
-        ready = [day for day in days if before[day] not in (None, NO_INPUT)]
-        outcomes = dict.fromkeys(days, Outcome(SKIPPED) if stage == "exceptions" else NO_INPUT)
-        if ready:
-            self.log.append(stage, dict.fromkeys(ready, Outcome(STARTED)))
-            for day, outcome in self._work(stage, ready).items():
-                outcomes[day] = outcome if before[day].status == DONE else Outcome(SKIPPED)
-        return outcomes
+        ready = [day for day in days if day not in unready]
+        skipped = {day: Outcome(SKIPPED) for day in ready if before[day].status != DONE}
+        self.record(stage, ready, lambda _: self._work(stage, ready) | skipped)
+
+    def _conclude(self, stage: str, outcomes: Outcomes) -> None:
+        self.log.append(stage, outcomes)
+        stages.report(stage, outcomes)
 
     def _work(self, stage: str, days: Days) -> Outcomes:
         lake = self.lake
         if stage == "aggregate":
-            return stages.aggregate_stage(lake, self.orders, days)
+            return stages.aggregate_stage(lake, self.feeds.orders, days)
         if stage == "publish":
-            return stages.publish_stage(lake, Catalog(lake.spark, self.database), days)
+            return stages.publish_stage(lake, self.catalog, days)
         if stage == "demand":
-            return stages.demand_stage(lake, self.stock, self.masters, days, self.policy)
+            return self._demand(aggregate.sales_from_aggregate(lake.sku_daily.read(days)), days)
         if stage == "orders":
             return stages.orders_stage(lake, self.masters, days)
         return stages.exceptions_stage(lake, days, self.thresholds)
 
+    def _demand_from_orders(self, days: Days) -> Outcomes:
+        lines = sold_lines(on_days(days, self.feeds.orders))
+        return self._demand(materialize(aggregate.daily_sales(lines)), days)
+
+    def _demand(self, sales: DataFrame, days: Days) -> Outcomes:
+        stock = self.feeds.stock
+        return stages.demand_stage(self.lake, sales, stock, self.masters, days, self.policy)
+
     def _audit_figures(self, day: date) -> dict:
         outcomes = [self.outcome(stage, day) for stage in _AUDITED]
         sold, demand, orders, flagged = outcomes

@@ -1,8 +1,8 @@
 """The daily batch and its stages as jobs.
 
-Each takes one ``day`` or, by default, all days. The job of a single stage first fills in the input
-that the lake does not hold yet. It keeps no log; for a stage that a restart should know of, use
-``daily_replenishment_run`` with ``stage``.
+Each takes one ``day`` or, by default, all days. The job of a single stage first redoes the earlier
+stages wherever the lake's log shows them as missing or out of date, and raises ``DayFailed`` if the
+one requested day fails.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwright.functions.dates import parse_day
-from stockwright.functions.frames import labelled
+from stockwright.functions.frames import labelled, small_frame
 from stockwright.functions.quantities import total
-from stockwright.operators import aggregate, exceptions
+from stockwright.operators import ordering
 from stockwright.operators.exceptions import Thresholds
-from stockwright.operators.lines import sold_lines
 from stockwright.plans import stages
 from stockwright.plans.batch import STAGES, DailyBatch
 from stockwright.plans.common import (
@@ -29,10 +28,14 @@ from stockwright.plans.common import (
     requested_days,
     sales_of,
 )
-from stockwright.sources.catalog import Catalog
-from stockwright.sources.lake import Lake, open_lake
+from stockwright.sources.lake import open_lake
 from stockwright.sources.storage import materialize
-from stockwright.sources.tables import Tables, TableSource
+from stockwright.sources.tables import TableSource
+
+_STAGE_RUN = """
+    batch_date date, stage_no int, stage string, outcome string, reason string, seconds double"""
+# Operators know the publishing stage as the ingestion of the aggregate.
+_REPORTED_NAMES = {"publish": "ingest"}
 
 
 def daily_replenishment_run(
@@ -52,17 +55,13 @@ def daily_replenishment_run(
 
     The status is OK, INCOMPLETE while stages are still to run, or a failure: NO_ORDERS, NO_STOCK,
     or NO_INPUT for a stage that was run before the one it rests on. With ``resume``, what the
-    lake's log shows as finished is not redone. Name a catalog ``database`` to publish the
-    aggregate too, and give ``masters`` to take products and suppliers from elsewhere, such as
-    the master database.
+    lake's log shows as finished is not redone, and a failed day is tried again once its input is
+    there. Name a catalog ``database`` to publish the aggregate in, and give ``masters`` to take
+    products and suppliers from elsewhere, such as the master database.
     """
-    if stage == "publish" and database is None:
-        raise ValueError("the publish stage needs a database to publish in")
     tables, lake = open_lake(spark, data_dir, lake_dir)
     thresholds = Thresholds(large_order, high_value)
-    batch = DailyBatch(
-        tables.orders, tables.stock, masters or tables, lake, policy, thresholds, database
-    )
+    batch = DailyBatch(tables, masters or tables, lake, policy, thresholds, database)
     days = batch.input_days() if day is None else [parse_day(day)]
     batch.run(days, only=STAGES if stage is None else [stage], resume=resume)
     return batch.audit(days)
@@ -91,6 +90,34 @@ SELECT batch_date, status, skus_sold, demand_rows, demand_value, supplier_orders
 FROM days LEFT JOIN figures USING (batch_date)"""
 
 
+def stage_run_report(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
+) -> DataFrame:
+    """Run the whole batch, and tell from its log how each stage ended and how long it took.
+
+    The ``outcome`` is DONE, FAILED with a ``reason``, or SKIPPED after a failure. The days of a run
+    go through a stage together and share its ``seconds``.
+    """
+    tables, lake = open_lake(spark, data_dir, lake_dir)
+    days = requested_days(day, tables.orders, tables.stock)
+    DailyBatch(tables, tables, lake).run(days)
+    stored = lake.open_log()
+    rows = [
+        {
+            "batch_date": batch_date,
+            "stage_no": number,
+            "stage": _REPORTED_NAMES.get(stage, stage),
+            "outcome": "FAILED" if ended.failed else ended.status,
+            "reason": ended.status if ended.failed else None,
+            "seconds": ended.seconds,
+        }
+        for batch_date in days
+        for number, stage in enumerate(STAGES, 1)
+        if (ended := stored.outcome(stage, batch_date))
+    ]
+    return small_frame(spark, rows, _STAGE_RUN)
+
+
 def replenishment_resume(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, stop_after: str = "aggregate"
 ) -> DataFrame:
@@ -104,7 +131,7 @@ def replenishment_resume(
     if stop_after not in chain:
         raise ValueError(f"cannot stop after {stop_after!r}; choose from {chain}")
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    first, second = (DailyBatch(tables.orders, tables.stock, tables, lake) for _ in range(2))
+    first, second = (DailyBatch(tables, tables, lake) for _ in range(2))
     days = first.input_days()
     first.run(days, only=chain[: chain.index(stop_after) + 1], resume=True)
     second.run(days, only=chain, resume=True)
@@ -131,16 +158,9 @@ GROUP BY ALL"""
 def sku_daily_aggregation(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
-    """The aggregation stage: flatten each day's orders and total them per SKU.
-
-    Raises ``LookupError`` if the one requested day has no lines.
-    """
-    orders, lake = Tables(spark, data_dir).orders, Lake.at(spark, lake_dir)
-    days = requested_days(day, orders)
-    outcomes = stages.aggregate_stage(lake, orders, days)
-    stages.report("aggregate", outcomes)
-    if day is not None and outcomes[days[0]].failed:
-        raise LookupError(f"there are no order lines for {day}")
+    """The aggregation stage: flatten each day's orders and total them per SKU."""
+    tables, lake = open_lake(spark, data_dir, lake_dir)
+    days = _run_alone(DailyBatch(tables, tables, lake), "aggregate", day, tables.orders)
     return lake.sku_daily.read(days)
 
 
@@ -164,11 +184,10 @@ def aggregate_publication(
     Returns each copy's totals per day as the catalog finds them; the copies must agree.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    days = requested_days(day, tables.orders)
-    fill_in_aggregate(tables, lake, days)
-    copies = stages.publish_copies(lake, Catalog(spark, database or lake.default_database), days)
+    batch = DailyBatch(tables, tables, lake, database=database)
+    days = _run_alone(batch, "publish", day, tables.orders)
     return (
-        labelled("file_format", copies)
+        labelled("file_format", stages.published_copies(batch.catalog, days))
         .groupBy("batch_date", "file_format")
         .agg(
             F.count("*").alias("row_count"),
@@ -197,9 +216,8 @@ def net_demand_calculation(
 ) -> DataFrame:
     """The demand stage: what to order per day and SKU, from the stored aggregate and the stock."""
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    days = requested_days(day, tables.orders, tables.stock)
-    fill_in_aggregate(tables, lake, days)
-    stages.report("demand", stages.demand_stage(lake, tables.stock, tables, days, policy))
+    batch = DailyBatch(tables, tables, lake, policy)
+    days = _run_alone(batch, "demand", day, tables.orders, tables.stock)
     return money_as_double(lake.net_demand.read(days))
 
 
@@ -213,15 +231,20 @@ FROM demand"""
 
 
 def supplier_order_generation(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    day: str | date | None = None,
+    policy: str = "round10",
 ) -> DataFrame:
-    """The ordering stage: turn stored net demand into one order file per day and supplier."""
+    """The ordering stage: turn stored net demand into one order file per day and supplier.
+
+    ``policy`` rounds only the demand that has to be worked out first.
+    """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    days = requested_days(day, tables.orders)
-    fill_in_demand(tables, lake, days)
-    lines = materialize(stages.order_lines_or_stand_in(lake.net_demand.read(days), tables))
-    stages.report("orders", stages.store_orders(lake, lines, days))
-    return money_as_double(lines.drop("supplier_name"))
+    days = _run_alone(DailyBatch(tables, tables, lake, policy), "orders", day, tables.orders)
+    drafts, _ = stages.drafts_or_stand_in(lake.net_demand.read(days), tables)
+    return money_as_double(ordering.placed(drafts).drop("supplier_name"))
 
 
 SUPPLIER_ORDER_GENERATION_SQL = f"""
@@ -240,14 +263,19 @@ def exception_check(
     day: str | date | None = None,
     large_order: int = Thresholds.large_order,
     high_value: int = Thresholds.high_value,
+    policy: str = "round10",
 ) -> DataFrame:
-    """The exception stage: flag large, costly, out-of-stock and low-stock demand for the buyers."""
+    """The exception stage: flag large, costly, out-of-stock and low-stock demand for the buyers.
+
+    A day without net demand passes quietly. ``policy`` rounds only the demand that has to be worked
+    out first.
+    """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    days, thresholds = requested_days(day, tables.orders), Thresholds(large_order, high_value)
-    fill_in_demand(tables, lake, days)
-    stages.report("exceptions", stages.exceptions_stage(lake, days, thresholds))
-    flags = exceptions.flagged(lake.net_demand.read(days), thresholds)
-    return money_as_double(exceptions.exception_rows(flags))
+    batch = DailyBatch(tables, tables, lake, policy, Thresholds(large_order, high_value))
+    days = requested_days(day, tables.orders)
+    batch.bring_up_to_date("exceptions", days)
+    batch.run(days, only=["exceptions"])
+    return money_as_double(lake.exceptions.read(days).drop("order_value"))
 
 
 EXCEPTION_CHECK_SQL = f"""
@@ -279,7 +307,7 @@ def fallback_net_demand(
     carries on with stand-in products.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    rows = stages.demand_or_stand_in(sales_of(tables), tables.stock, lake.masters)
+    rows, _ = stages.demand_or_stand_in(sales_of(tables), tables.stock, lake.masters)
     return money_as_double(rows).select(
         "batch_date",
         "sku",
@@ -317,8 +345,8 @@ def fallback_supplier_orders(
     as in a new lake, it warns and carries on with stand-ins.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    lines = stages.order_lines_or_stand_in(materialize(demand_of(tables)), lake.masters)
-    return money_as_double(lines).select(
+    drafts, _ = stages.drafts_or_stand_in(materialize(demand_of(tables)), lake.masters)
+    return money_as_double(ordering.placed(drafts)).select(
         "batch_date",
         "supplier_id",
         "supplier_name",
@@ -346,14 +374,13 @@ SELECT batch_date, supplier_id,
 FROM firsts QUALIFY supplier_id IS NOT NULL"""
 
 
-def fill_in_aggregate(tables: Tables, lake: Lake, days: stages.Days) -> None:
-    """Store the SKU aggregate of those ``days`` that the lake does not hold."""
-    if missing := sorted(set(days) - set(lake.sku_daily.days())):
-        lines = sold_lines(stages.on_days(missing, tables.orders))
-        stages.store_aggregate(lake, aggregate.sku_daily(lines), missing)
-
-
-def fill_in_demand(tables: Tables, lake: Lake, days: stages.Days) -> None:
-    """Store the net demand of those ``days`` that the lake does not hold."""
-    if missing := sorted(set(days) - set(lake.net_demand.days())):
-        stages.store_demand(lake, stages.on_days(missing, demand_of(tables)), missing)
+def _run_alone(
+    batch: DailyBatch, stage: str, day: str | date | None, *dated: DataFrame
+) -> list[date]:
+    """Run one stage on current input, for ``day`` or all days of ``dated``; return those days."""
+    days = requested_days(day, *dated)
+    batch.bring_up_to_date(stage, days)
+    batch.run(days, only=[stage])
+    if day is not None:
+        batch.require(stage, days[0])
+    return days

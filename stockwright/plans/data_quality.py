@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from stockwright.functions.frames import labelled, stacked
 from stockwright.operators import aggregate, estimates, quality
 from stockwright.operators.lines import order_lines
 from stockwright.plans import stages
+from stockwright.plans.batch import DailyBatch
 from stockwright.plans.common import SALES_CTES, VALID_ORDER_DATE
-from stockwright.plans.daily import fill_in_aggregate
 from stockwright.session import together
 from stockwright.sources.day_table import days_in, few_files
 from stockwright.sources.lake import Lake, open_lake
@@ -218,18 +220,19 @@ def late_order_restatement(
 ) -> DataFrame:
     """Correct the stored daily aggregate with the orders that arrived after their day.
 
-    Returns the corrections. Only days with late orders are rewritten.
+    Returns the corrections. Only days with late orders are rewritten, and the log then
+    shows their later stages as out of date.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    lines = aggregate.lines_by_sales_date(tables.orders)
+    batch, lines = DailyBatch(tables, tables, lake), aggregate.lines_by_sales_date(tables.orders)
     _, corrections = together(
         spark,
-        lambda: fill_in_aggregate(tables, lake, days_in(tables.orders)),
+        lambda: batch.run(days_in(tables.orders), only=["aggregate"], resume=True),
         lambda: materialize(aggregate.late_corrections(lines)),
     )
     days = days_in(corrections, column="sales_date")
     restated = aggregate.restate(lake.sku_daily.read(days), lines, corrections)
-    stages.store_aggregate(lake, restated, days)
+    batch.record("aggregate", days, partial(stages.store_aggregate, lake, restated))
     return corrections
 
 

@@ -8,20 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockwright.functions.dates import parse_day
 from stockwright.functions.frames import labelled, stacked
 from stockwright.functions.quantities import total
 from stockwright.operators import aggregate, demand, ordering
 from stockwright.operators.lines import order_lines, sold_lines
 from stockwright.plans import stages
-from stockwright.plans.batch import DailyBatch
-from stockwright.plans.common import DEMAND_CTES, SALES_CTES, money_as_double, requested_days
+from stockwright.plans.batch import STAGES, DailyBatch, Feeds
+from stockwright.plans.common import DEMAND_CTES, SALES_CTES, money_as_double
 from stockwright.plans.daily import DAILY_REPLENISHMENT_RUN_SQL
 from stockwright.session import together
 from stockwright.sources import landing, raw_files
-from stockwright.sources.catalog import Catalog
 from stockwright.sources.day_table import DayTable, days_in, few_files
 from stockwright.sources.lake import Lake, open_lake
-from stockwright.sources.storage import materialize
+from stockwright.sources.storage import materialize, store
 from stockwright.sources.tables import Tables, TableSource
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 def accept_order_files(lake: Lake, files: DataFrame, days: list[date]) -> DataFrame:
     """Parse the days' order files once, quarantine the bad ones and return the good ones."""
-    parsed = materialize(raw_files.parse_order_files(files))
+    parsed = store(raw_files.parse_order_files(files))
     lake.rejected_order_files.replace_days(few_files(raw_files.order_rejects(parsed)), days)
     return parsed.filter(F.col("reason").isNull())
 
@@ -41,15 +41,25 @@ def accept_stock_files(lake: Lake, files: DataFrame, days: list[date]) -> DataFr
     return raw_files.good_stock(parsed)
 
 
-def accept_files(
-    lake: Lake, order_files: DataFrame, stock_files: DataFrame, days: list[date]
-) -> list[DataFrame]:
-    """The orders and the stock counts in the days' files. What cannot be loaded is quarantined."""
-    return together(
+def land_and_accept(tables: Tables, lake: Lake, day: date | None) -> tuple[Feeds, list[date]]:
+    """Land the files of one day or of all, and return what the landed files hold, and their days.
+
+    What cannot be loaded is quarantined.
+    """
+    zones = lake.landed_order_files, lake.landed_stock_files
+    order_days, stock_days = together(
+        lake.spark,
+        lambda: landing.land(tables.files_of("order_files", day), zones[0]),
+        lambda: landing.land(tables.files_of("stock_files", day), zones[1]),
+    )
+    days = [day] if day else sorted({*order_days, *stock_days})
+    order_files, stock_files = (landing.landed_files(zone, days) for zone in zones)
+    orders, stock = together(
         lake.spark,
         lambda: raw_files.good_orders(accept_order_files(lake, order_files, days)),
-        lambda: materialize(accept_stock_files(lake, stock_files, days)),
+        lambda: store(accept_stock_files(lake, stock_files, days)),
     )
+    return Feeds(orders, stock), days
 
 
 ORDER_FILE_CTES = """
@@ -172,27 +182,17 @@ def replenishment_from_raw_files(
     Days that lack orders or stock are reported and get no orders.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    order_zone, stock_zone = lake.landed_order_files, lake.landed_stock_files
-    order_days, stock_days = together(
-        spark,
-        lambda: landing.land(tables.order_files, order_zone),
-        lambda: landing.land(tables.stock_files, stock_zone),
-    )
-    days = sorted({*order_days, *stock_days})
-    order_files, stock_files = (landing.landed_files(z, days) for z in (order_zone, stock_zone))
-    orders, stock = accept_files(lake, order_files, stock_files, days)
-    sales = materialize(aggregate.daily_sales(sold_lines(orders)))
-    demand_rows = demand.to_order(demand.needs(sales, stock, tables.products))
-    lines = materialize(
-        ordering.supplier_order_lines(demand_rows, tables.products, tables.suppliers)
-    )
+    feeds, days = land_and_accept(tables, lake, None)
+    sales = materialize(aggregate.daily_sales(sold_lines(feeds.orders)))
+    demand_rows = demand.to_order(demand.needs(sales, feeds.stock, tables.products))
+    drafts = materialize(ordering.draft_lines(demand_rows, tables.products, tables.suppliers))
     placed, failures = together(
         spark,
-        lambda: stages.store_orders(lake, lines, days),
-        lambda: stages.missing_inputs(days, sales, stock),
+        lambda: stages.store_orders(lake, drafts, days),
+        lambda: stages.missing_inputs(days, sales, feeds.stock),
     )
     stages.report("replenishment", placed | failures)
-    return money_as_double(lines).select(
+    return money_as_double(ordering.placed(drafts)).select(
         "batch_date", "supplier_id", "sku", "quantity_ordered", "line_total"
     )
 
@@ -218,20 +218,21 @@ def daily_run_from_files(
     data_dir: str,
     lake_dir: str | None = None,
     day: str | date | None = None,
+    stage: str | None = None,
+    resume: bool = False,
     policy: str = "round10",
     database: str | None = None,
     masters: TableSource | None = None,
 ) -> DataFrame:
     """Run the whole daily batch on the JSON order files and CSV stock files as they were sent.
 
-    It is ``daily_replenishment_run`` for a site that keeps no order and stock tables.
+    It is ``daily_replenishment_run`` for a site that keeps no order and stock tables. The files are
+    landed first, and the batch works on all that has been landed for its days.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    files = tables.order_files, tables.stock_files
-    days = requested_days(day, *files)
-    orders, stock = accept_files(lake, *(stages.on_days(days, kind) for kind in files), days)
-    batch = DailyBatch(orders, stock, masters or tables, lake, policy, database=database)
-    batch.run(days)
+    feeds, days = land_and_accept(tables, lake, None if day is None else parse_day(day))
+    batch = DailyBatch(feeds, masters or tables, lake, policy, database=database)
+    batch.run(days, only=STAGES if stage is None else [stage], resume=resume)
     return batch.audit(days)
 
 
@@ -288,9 +289,13 @@ GROUP BY ALL"""
 def lake_catalog_setup(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Create the lake's database and its four external tables, fill them and count their days."""
+    """Create the lake's database and its four external tables, fill them and count their days.
+
+    Aggregates and net demand that the batch has stored stay as they are.
+    """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    catalog = Catalog(spark, database or lake.default_database)
+    batch = DailyBatch(tables, tables, lake, database=database)
+    catalog = batch.catalog
     layout = {
         "raw_orders": lake.raw_orders,
         "raw_stock": lake.raw_stock,
@@ -301,17 +306,10 @@ def lake_catalog_setup(
     for name, table in layout.items():
         catalog.register(name, table)
 
-    days = days_in(tables.orders, tables.stock)
-
-    def store_processed() -> None:
-        totals = stages.store_aggregate(lake, aggregate.sku_daily(sold_lines(tables.orders)), days)
-        sales = aggregate.sales_from_aggregate(totals)
-        need_rows = demand.needs(sales, tables.stock, tables.products)
-        stages.store_demand(lake, demand.to_order(need_rows), days)
-
+    days = batch.input_days()
     together(
         spark,
-        store_processed,
+        lambda: batch.run(days, only=["aggregate", "demand"], resume=True),
         lambda: lake.raw_orders.replace_days(tables.orders, days),
         lambda: lake.raw_stock.replace_days(tables.stock, days),
     )

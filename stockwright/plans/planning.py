@@ -121,6 +121,44 @@ SELECT supplier_id, first_day, max(batch_date) AS last_day, count(*)::INT AS ord
 FROM held GROUP BY ALL"""
 
 
+def ordering_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock and shortages that the daily ordering rule would have led to, given lead times.
+
+    One row per product of an active supplier, over all dates from the first stock count to the
+    last. Only the first date's count is used, and the rule knows nothing of open orders.
+    """
+    tables = Tables(spark, data_dir)
+    return planning.backtest(sales_of(tables), tables.stock, tables.products, tables.suppliers)
+
+
+ORDERING_RULE_BACKTEST_SQL = f"""
+WITH RECURSIVE {SALES_CTES}, {STOCK_CTE},
+span AS (SELECT min(batch_date) AS first_day, max(batch_date) AS last_day FROM stock_snapshots),
+terms AS (
+    SELECT p.sku, safety_stock_qty, greatest(lead_time_days, 0)::BIGINT AS delay, span.*,
+           coalesce(current_stock, 0) AS opening_stock
+    FROM products p JOIN suppliers s USING (supplier_id) JOIN span ON first_day IS NOT NULL
+    LEFT JOIN stock ON stock.sku = p.sku AND batch_date = first_day WHERE s.is_active),
+replay(sku, done, on_hand, placed, units) AS (
+    SELECT sku, 0, opening_stock, []::BIGINT[], 0::BIGINT FROM terms
+    UNION ALL
+    SELECT sku, done + 1, on_hand - sold + if(done >= delay, so_far[done + 1 - delay], 0),
+           so_far, sold
+    FROM (SELECT r.*, delay, coalesce(daily_demand, 0) AS sold,
+                 list_append(placed, greatest(
+                     floor((daily_demand - on_hand + safety_stock_qty) / 10 + 0.5) * 10, 0)::BIGINT)
+                     AS so_far
+          FROM replay r JOIN terms USING (sku)
+          LEFT JOIN sales ON sales.sku = r.sku AND batch_date = first_day + done
+          WHERE first_day + done <= last_day))
+SELECT sku, opening_stock, sum(units)::BIGINT AS demand_qty,
+       count(*) FILTER (placed[-1] > 0) AS order_count, sum(placed[-1])::BIGINT AS ordered_qty,
+       sum(if(done - 1 + delay > last_day - first_day, placed[-1], 0))::BIGINT AS in_transit_qty,
+       count(*) FILTER (on_hand < 0) AS short_days, avg(greatest(on_hand, 0)) AS mean_stock,
+       arg_max(on_hand, done) AS closing_stock
+FROM replay JOIN terms USING (sku) WHERE done > 0 GROUP BY ALL"""
+
+
 def joint_order_optimization(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +170,8 @@ def joint_order_optimization(
 
     One row per active product of an active supplier. The supplier's ``decision`` is ORDER (the
     products' own best quantities reach its minimum), TOP_UP (packs were added to reach it), WAIT
-    (reaching it costs more than ordering nothing) or NO_NEED.
+    (reaching it costs more than ordering nothing) or NO_NEED. No allowed order can bring the sum of
+    a supplier's ``expected_cost`` below its ``cost_floor``.
     """
     tables, costs = Tables(spark, data_dir), Costs(holding, shortage, review_days)
     on_hand = inventory.stock_today(tables.stock)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stockwright.operators import allocation, demand, exceptions, ordering
 from stockwright.operators.lines import sold_lines
+from stockwright.plans.batch import DailyBatch
 from stockwright.plans.common import (
     DEMAND_CTES,
     demand_of,
@@ -16,9 +17,9 @@ from stockwright.plans.common import (
     needs_of,
     requested_days,
 )
-from stockwright.plans.stages import on_days, one_file_per_order
-from stockwright.sources.day_table import one_file_each
-from stockwright.sources.lake import open_lake
+from stockwright.plans.stages import on_days, one_file_per_order, store_manifest
+from stockwright.sources.day_table import few_files, one_file_each
+from stockwright.sources.lake import live_tables, open_lake
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import Tables
 
@@ -32,15 +33,6 @@ flags AS (
               FROM demand WHERE on_hand > 0 AND on_hand < safety / 2)"""
 
 
-def _manifest_of(tables: Tables) -> DataFrame:
-    return ordering.manifest_of_demand(demand_of(tables), tables.suppliers)
-
-
-def _as_json(documents: DataFrame, *keys) -> DataFrame:
-    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return documents.select(*keys, text.alias("value"))
-
-
 def daily_demand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many SKUs are to be ordered, for how much and from how many suppliers."""
     return money_as_double(demand.demand_totals(demand_of(Tables(spark, data_dir))))
@@ -97,13 +89,27 @@ FROM demand GROUP BY ROLLUP (batch_date, supplier_id, category) HAVING count(*)
 
 
 def supplier_order_manifest(
-    spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    day: str | date | None = None,
+    policy: str = "round10",
 ) -> DataFrame:
-    """Store and list each day's supplier orders with their file name, size and value."""
+    """Store and list each day's supplier orders with their file name, size and value.
+
+    Where order files have been written, the manifest is theirs, and both are redone together if
+    the demand has changed since. Other days list what their stored demand would order, with no
+    ``location``. ``policy`` rounds only the demand that has to be worked out first.
+    """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    days, table = requested_days(day, tables.orders), lake.order_manifest
-    table.replace_days(one_file_each(on_days(days, _manifest_of(tables)), ["batch_date"]), days)
-    return money_as_double(table.read(days))
+    batch, days = DailyBatch(tables, tables, lake, policy), requested_days(day, tables.orders)
+    batch.bring_up_to_date("orders", days)
+    written = set(days) & set(lake.supplier_orders.days())
+    batch.run(sorted(written), only=["orders"], resume=True)
+    if unwritten := sorted(set(days) - written):
+        planned = ordering.manifest_of_demand(lake.net_demand.read(unwritten), tables.suppliers)
+        store_manifest(lake, planned.withColumn("location", F.lit(None)), unwritten)
+    return money_as_double(lake.order_manifest.read(days).drop("location"))
 
 
 SUPPLIER_ORDER_MANIFEST_SQL = f"""
@@ -118,7 +124,9 @@ FROM placed GROUP BY ALL"""
 
 def daily_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many supplier orders go out, and their lines, quantity and value."""
-    return money_as_double(ordering.order_totals(_manifest_of(Tables(spark, data_dir))))
+    tables = Tables(spark, data_dir)
+    manifest = ordering.manifest_of_demand(demand_of(tables), tables.suppliers)
+    return money_as_double(ordering.order_totals(manifest))
 
 
 DAILY_ORDER_TOTALS_SQL = f"""
@@ -131,14 +139,18 @@ FROM placed GROUP BY ALL"""
 def supplier_order_documents(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
-    """Issue one JSON purchase order per day and supplier, in whole packs and minimum quantities."""
+    """Issue one JSON purchase order per day and supplier, in whole packs and minimum quantities.
+
+    The files stream from the stored lines. Only the returned rows gather an order's items.
+    """
     tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders)
-    wanted = on_days(days, demand_of(tables, "pack_moq"))
-    documents = materialize(ordering.order_documents(wanted, tables.suppliers))
-    text = _as_json(documents, F.col("order_date").alias("batch_date"), "supplier_id")
-    lake.order_documents.replace_days(one_file_per_order(text), days)
-    return documents
+    wanted = ordering.addressed(on_days(days, demand_of(tables, "pack_moq")), tables.suppliers)
+    lake.pack_order_lines.replace_days(few_files(wanted), days)
+    lines = lake.pack_order_lines.read(days)
+    text = ordering.order_document_text(lines)
+    lake.order_documents.replace_days(one_file_per_order(text, "place"), days)
+    return ordering.order_documents(lines)
 
 
 SUPPLIER_ORDER_DOCUMENTS_SQL = f"""
@@ -156,9 +168,9 @@ SELECT batch_date AS order_date, supplier_id, supplier_name, contact_email, cont
 FROM packed JOIN suppliers USING (supplier_id) WHERE is_active GROUP BY ALL"""
 
 
-def unplaced_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def unplaced_demand(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The demand that reaches no supplier order, and why."""
-    tables = Tables(spark, data_dir)
+    tables = live_tables(spark, data_dir, lake_dir)
     return money_as_double(ordering.unplaced(demand_of(tables), tables.suppliers))
 
 
@@ -172,11 +184,11 @@ SELECT batch_date, sku, supplier_id,
 FROM demand ANTI JOIN placed USING (batch_date, sku)"""
 
 
-def skipped_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_suppliers(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per day, the unknown or inactive suppliers that have demand, and what goes unordered."""
-    tables = Tables(spark, data_dir)
-    lost = ordering.unplaced(demand_of(tables), tables.suppliers)
-    return money_as_double(ordering.suppliers_skipped(lost))
+    tables = live_tables(spark, data_dir, lake_dir)
+    drafts = ordering.draft_lines(demand_of(tables), tables.products, tables.suppliers)
+    return money_as_double(ordering.suppliers_skipped(drafts))
 
 
 SKIPPED_SUPPLIERS_SQL = f"""
@@ -230,14 +242,16 @@ FROM flags GROUP BY ALL"""
 def exception_report_documents(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, day: str | date | None = None
 ) -> DataFrame:
-    """Each day's exceptions as one nested JSON digest, with counts per severity."""
+    """Each day's exceptions as one nested JSON digest, with counts per severity.
+
+    The files stream from flat rows. Only the returned rows gather a day's exceptions.
+    """
     tables, lake = open_lake(spark, data_dir, lake_dir)
     days = requested_days(day, tables.orders)
-    flags = exceptions.flagged(on_days(days, demand_of(tables)))
-    documents = materialize(exceptions.report_documents(flags))
-    text = one_file_each(_as_json(documents, "batch_date"), ["batch_date"])
+    flags = materialize(exceptions.flagged(on_days(days, demand_of(tables))))
+    text = one_file_each(exceptions.digest_text(flags), ["batch_date"], "place")
     lake.exception_digests.replace_days(text, days)
-    return documents
+    return exceptions.report_documents(flags)
 
 
 EXCEPTION_REPORT_DOCUMENTS_SQL = f"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.operators import aggregate, demand, exceptions, ordering, stand_ins
+from stockwright.operators.joins import lookup
 from stockwright.operators.lines import sold_lines
 from stockwright.session import together
 from stockwright.sources.catalog import Catalog
-from stockwright.sources.day_table import DayTable, days_in, folder_name, one_file_each
-from stockwright.sources.lake import Lake
+from stockwright.sources.day_table import DayTable, days_in, few_files, folder_name, one_file_each
+from stockwright.sources.lake import ORDERS_FOLDER, Lake
 from stockwright.sources.run_log import Outcome
 from stockwright.sources.storage import materialize
 from stockwright.sources.tables import TableSource, read_if_possible
@@ -34,89 +35,89 @@ Outcomes = dict[date, Outcome]
 NO_ORDERS = Outcome("NO_ORDERS")
 NO_STOCK = Outcome("NO_STOCK")
 
-_NAMED_IN_WARNING = 20
-_ROWS_PER_FILE = 250_000
-
 
 def aggregate_stage(lake: Lake, orders: DataFrame, days: Days) -> Outcomes:
     """Store the days' sold lines and their SKU aggregate. A day without lines fails."""
-    lines = sold_lines(on_days(days, orders))
-    _, rows = together(
-        lake.spark,
-        lambda: lake.sold_lines.replace_days(lines, days),
-        lambda: store_aggregate(lake, aggregate.sku_daily(lines), days),
-    )
-    return _sales_outcomes(rows, days)
+    lake.sold_lines.replace_days(sold_lines(on_days(days, orders)), days)
+    return store_aggregate(lake, aggregate.sku_daily(lake.sold_lines.read(days)), days)
 
 
-def store_aggregate(lake: Lake, rows: DataFrame, days: Days) -> DataFrame:
+def store_aggregate(lake: Lake, rows: DataFrame, days: Days) -> Outcomes:
     """Store the SKU aggregate of ``days``, best sellers first."""
-    return _store_sorted(lake.sku_daily, rows, days, F.desc("total_quantity"))
+    rows = materialize(rows)
+    return together(
+        lake.spark,
+        lambda: _sales_outcomes(rows, days),
+        lambda: _store_sorted(lake.sku_daily, rows, days, F.desc("total_quantity")),
+    )[0]
 
 
 def publish_stage(lake: Lake, catalog: Catalog, days: Days) -> Outcomes:
-    """Publish the days' aggregate for other tools, and count what the catalog then finds."""
-    return _sales_outcomes(publish_copies(lake, catalog, days)["parquet"], days)
-
-
-def publish_copies(lake: Lake, catalog: Catalog, days: Days) -> dict[str, DataFrame]:
-    """Copy the stored aggregate to Parquet and JSON Lines, and register a table over each copy.
+    """Copy the stored aggregate to Parquet and JSON Lines, and register a table over each of them.
 
-    Returns the registered tables' rows of those days by format. A copy fails unless its table
-    finds as many rows as the aggregate has. The JSON copy is a convenience: if it fails, it is
-    reported and left out.
+    A copy fails unless its table finds as many rows on each day as the aggregate has. The JSON
+    copy is a convenience: if it fails, it is reported and its table is withdrawn.
     """
     catalog.create_database(lake.path("catalog"))
-    stored = _registered(catalog, lake.sku_daily, days)
-    expected = stored.count()
+    stored = materialize(_registered(catalog, lake.sku_daily, days))
+    outcomes = _sales_outcomes(stored, days)
+    expected = {day: outcome.row_count for day, outcome in outcomes.items() if outcome.row_count}
 
-    def publish(copy: DayTable) -> DataFrame:
+    def publish(copy: DayTable) -> None:
         copy.replace_days(stored, days)
-        published = _registered(catalog, copy, days)
-        if (found := published.count()) != expected:
-            raise OSError(f"{copy.path} holds {found} rows instead of {expected}")
-        log.info("published %d rows as %s", found, copy.file_format)
-        return published
+        found = _registered(catalog, copy, days).groupBy("batch_date").count()
+        if dict(found.collect()) != expected:
+            raise OSError(f"{copy.path} does not hold the {sum(expected.values())} rows it should")
+        log.info("published %d rows as %s", sum(expected.values()), copy.file_format)
 
-    def publish_json() -> dict[str, DataFrame]:
+    def publish_json() -> None:
         try:
-            return {"json": publish(lake.sku_daily_json)}
+            publish(lake.sku_daily_json)
         except (PySparkException, Py4JJavaError, OSError) as error:
+            catalog.drop(_published_name("json"))
             log.warning("the JSON copy of the aggregate failed: %s", str(error).partition("\n")[0])
-            return {}
 
-    parquet, json = together(lake.spark, lambda: publish(lake.sku_daily_parquet), publish_json)
-    return {"csv": stored, "parquet": parquet} | json
+    together(lake.spark, lambda: publish(lake.sku_daily_parquet), publish_json)
+    return outcomes
+
+
+def published_copies(catalog: Catalog, days: Days) -> dict[str, DataFrame]:
+    """By format, the days' rows in the tables that ``publish_stage`` has registered."""
+    names = {form: _published_name(form) for form in ("csv", "parquet", "json")}
+    return {form: on_days(days, catalog.read(n)) for form, n in names.items() if catalog.has(n)}
 
 
 def demand_stage(
-    lake: Lake, stock: DataFrame, masters: TableSource, days: Days, policy: str = "round10"
+    lake: Lake, sales: DataFrame, stock: DataFrame, masters: TableSource, days: Days, policy: str
 ) -> Outcomes:
-    """Store the days' net demand. A day without an aggregate or without stock counts fails."""
-    sales, stock = aggregate.sales_from_aggregate(lake.sku_daily.read(days)), on_days(days, stock)
-    rows, failures = together(
-        lake.spark,
-        lambda: store_demand(lake, demand_or_stand_in(sales, stock, masters, policy), days),
-        lambda: missing_inputs(days, sales, stock),
+    """Store the days' net demand, most costly first. A day without sales or stock counts fails."""
+    stock = on_days(days, stock)
+
+    def work_out() -> tuple[DataFrame, bool]:
+        rows, stood_in = demand_or_stand_in(sales, stock, masters, policy)
+        return materialize(rows), stood_in
+
+    (rows, stood_in), failures = together(
+        lake.spark, work_out, lambda: missing_inputs(days, sales, stock)
     )
     totals = demand.demand_totals(rows).withColumnRenamed("sku_count", "row_count")
-    return _outcomes(totals, days) | failures
+    outcomes, _ = together(
+        lake.spark,
+        lambda: _outcomes(totals, days),
+        lambda: _store_sorted(lake.net_demand, rows, days, F.desc("order_value")),
+    )
+    return _noting_stand_ins(outcomes, stood_in) | failures
 
 
 def demand_or_stand_in(
     sales: DataFrame, stock: DataFrame, masters: TableSource, policy: str = "round10"
-) -> DataFrame:
-    """The demand rows, with stand-in products if the product master cannot be read."""
+) -> tuple[DataFrame, bool]:
+    """The demand rows, and whether stand-ins had to replace a product master that is unreadable."""
     products = read_if_possible(masters, "products")
     if products is None:
         log.warning("carrying on with stand-in products")
-        return demand.to_order(stand_ins.needs(sales, stock), policy)
-    return demand.to_order(demand.needs(sales, stock, products), policy)
-
-
-def store_demand(lake: Lake, rows: DataFrame, days: Days) -> DataFrame:
-    """Store the demand rows of ``days``, most costly first."""
-    return _store_sorted(lake.net_demand, rows, days, F.desc("order_value"))
+        return demand.to_order(stand_ins.needs(sales, stock), policy), True
+    return demand.to_order(demand.needs(sales, stock, products), policy), False
 
 
 def missing_inputs(days: Days, sales: DataFrame, stock: DataFrame) -> Outcomes:
@@ -126,55 +127,72 @@ def missing_inputs(days: Days, sales: DataFrame, stock: DataFrame) -> Outcomes:
 
 
 def orders_stage(lake: Lake, masters: TableSource, days: Days) -> Outcomes:
-    """Write the days' supplier orders and their manifest."""
-    lines = materialize(order_lines_or_stand_in(lake.net_demand.read(days), masters))
-    return store_orders(lake, lines, days)
+    """Write the days' supplier orders, their manifest and the suppliers that get none."""
+    drafts, stood_in = drafts_or_stand_in(lake.net_demand.read(days), masters)
+    return _noting_stand_ins(store_orders(lake, materialize(drafts), days), stood_in)
 
 
-def order_lines_or_stand_in(demand_rows: DataFrame, masters: TableSource) -> DataFrame:
-    """The order lines of stored demand, with stand-in suppliers if a master cannot be read."""
+def drafts_or_stand_in(demand_rows: DataFrame, masters: TableSource) -> tuple[DataFrame, bool]:
+    """The draft lines of stored demand, and whether stand-ins had to replace a master."""
     products, suppliers = (read_if_possible(masters, name) for name in ("products", "suppliers"))
     if products is None or suppliers is None:
         log.warning("carrying on with stand-in suppliers and pack rules")
-        return stand_ins.supplier_order_lines(demand_rows)
-    skipped = ordering.unplaced(demand_rows, suppliers).select("supplier_id", "reason").dropna()
-    named = skipped.distinct().orderBy("supplier_id").take(_NAMED_IN_WARNING + 1)
-    for supplier_id, reason in named[:_NAMED_IN_WARNING]:
-        log.warning("supplier %s gets no order: %s", supplier_id, reason)
-    if len(named) > _NAMED_IN_WARNING:
-        log.warning("more suppliers get no order; the skipped_suppliers job lists them all")
-    return ordering.supplier_order_lines(demand_rows, products, suppliers)
+        return stand_ins.draft_lines(demand_rows), True
+    return ordering.draft_lines(demand_rows, products, suppliers), False
 
 
-def store_orders(lake: Lake, lines: DataFrame, days: Days) -> Outcomes:
+def store_orders(lake: Lake, drafts: DataFrame, days: Days) -> Outcomes:
     """Write one CSV per day and supplier, most costly line first, and the manifest of the files."""
+    lines = ordering.placed(drafts)
     files = one_file_per_order(lines, F.desc("line_total"), "sku")
-    manifest = ordering.manifest(lines)
+    manifest = ordering.manifest(lines).withColumn("location", order_location())
     names = {"line_count": "row_count", "order_count": "supplier_count"}
     return together(
         lake.spark,
         lambda: _outcomes(ordering.order_totals(manifest).withColumnsRenamed(names), days),
-        lambda: lake.order_manifest.replace_days(one_file_each(manifest, ["batch_date"]), days),
+        lambda: store_manifest(lake, manifest, days),
+        lambda: _store_skipped(lake, ordering.suppliers_skipped(drafts), days),
         lambda: lake.supplier_orders.replace_days(files, days),
     )[0]
 
 
+def store_manifest(lake: Lake, manifest: DataFrame, days: Days) -> None:
+    lake.order_manifest.replace_days(one_file_each(manifest, ["batch_date"]), days)
+
+
 def one_file_per_order(rows: DataFrame, *order: str | Column) -> DataFrame:
     """Lay rows out for one sorted file per day and supplier."""
-    in_folders = rows.withColumn("supplier_id", folder_name("supplier_id"))
-    return one_file_each(in_folders, ordering.ORDER_KEY, *order)
+    in_folders = rows.withColumn("supplier_folder", folder_name("supplier_id"))
+    return one_file_each(in_folders, ["batch_date", "supplier_folder"], *order)
+
+
+def order_location() -> Column:
+    """The folder, from the root of the lake on, whose one file is the order of a day's supplier."""
+    pattern = f"{ORDERS_FOLDER}/batch_date=%s/supplier_folder=%s"
+    return F.format_string(pattern, F.col("batch_date").cast("string"), folder_name("supplier_id"))
+
+
+def sent_lines(lake: Lake, days: Days) -> DataFrame:
+    """The lines in the order files that the manifest points to."""
+    lines = lake.supplier_orders.read(days).withColumn("location", order_location())
+    return lookup(lines, lake.order_manifest.read(days).select("location"), ["location"], "semi")
 
 
 def exceptions_stage(lake: Lake, days: Days, thresholds: exceptions.Thresholds) -> Outcomes:
-    """Write a JSON report for each day with exceptions. A day without demand passes quietly."""
+    """Store the days' exceptions, and a JSON report for each day that has any."""
     flags = exceptions.flagged(lake.net_demand.read(days), thresholds)
-    text = exceptions.report_text(one_file_each(flags, ["batch_date"]))
-    reports = text.sortWithinPartitions("batch_date", "line_no")
-    counts = exceptions.severity_counts(flags).withColumnRenamed("total_exceptions", "row_count")
+    rows = materialize(exceptions.exception_rows(flags))
+    counts = exceptions.severity_counts(rows).withColumnRenamed("total_exceptions", "row_count")
+
+    def write_reports() -> None:
+        reports = one_file_each(exceptions.report_text(rows), ["batch_date"], "place")
+        lake.exception_reports.replace_days(reports, days)
+
     return together(
         lake.spark,
         lambda: _outcomes(counts, days),
-        lambda: lake.exception_reports.replace_days(reports, days),
+        lambda: lake.exceptions.replace_days(rows, days),
+        write_reports,
     )[0]
 
 
@@ -208,20 +226,29 @@ def _sales_outcomes(sku_daily: DataFrame, days: Days) -> Outcomes:
     return _outcomes(totals, days, NO_ORDERS)
 
 
-def _store_sorted(table: DayTable, rows: DataFrame, days: Days, order: Column) -> DataFrame:
-    """Write one sorted file per day or, where that would be too large, several in sequence."""
-    rows = materialize(rows)
-    if rows.count() <= _ROWS_PER_FILE:
-        files = one_file_each(rows, ["batch_date"], order, "sku")
-    else:
-        files = rows.orderBy("batch_date", order, "sku")
-    table.replace_days(files, days)
-    return rows
+def _noting_stand_ins(outcomes: Outcomes, stood_in: bool) -> Outcomes:
+    return {day: replace(outcome, stand_ins=stood_in) for day, outcome in outcomes.items()}
+
+
+def _store_sorted(table: DayTable, rows: DataFrame, days: Days, order: Column) -> None:
+    """Write each day as files that, taken in the order of their names, are sorted throughout."""
+    table.replace_days(rows.orderBy("batch_date", order, "sku"), days)
+
+
+def _store_skipped(lake: Lake, skipped: DataFrame, days: Days) -> None:
+    table = lake.skipped_suppliers
+    table.replace_days(few_files(skipped), days)
+    if count := skipped.select("supplier_id").distinct().count():
+        log.warning("%d unknown or inactive suppliers get no order; see %s", count, table.path)
 
 
 def _registered(catalog: Catalog, copy: DayTable, days: Days) -> DataFrame:
-    name = f"sku_daily_{copy.file_format}"
+    name = _published_name(copy.file_format)
     catalog.register(name, copy, replace=True)
     catalog.add_days(name)
     catalog.verify(name, copy)
     return on_days(days, catalog.read(name))
+
+
+def _published_name(file_format: str) -> str:
+    return f"sku_daily_{file_format}"

@@ -23,8 +23,10 @@ def stream_order_file_ingest(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Append the lines of newly landed order files exactly once; total them by day and store."""
-    ingest = FileIngest(Lake.at(spark, lake_dir))
-    ingest.start(Tables(spark, data_dir).stream("order_files")).awaitTermination()
+    tables, ingest = Tables(spark, data_dir), FileIngest(Lake.at(spark, lake_dir))
+    ingest.start(tables.stream("order_files")).awaitTermination()
+    if (empty := tables.unstreamed_files("order_files")) is not None:
+        ingest.quarantine_empty(empty)
     return (
         ingest.lines.read()
         .groupBy("batch_date", "store_id")

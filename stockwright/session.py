@@ -28,6 +28,7 @@ SETTINGS = {
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MOST_ACTIONS_AT_ONCE = 16
 
 
 def build_session(
@@ -45,6 +46,6 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

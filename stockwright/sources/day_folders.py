@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwright.functions.dates import strict_date
-from stockwright.functions.frames import small_frame
+from stockwright.functions.dates import parse_day, strict_date
+from stockwright.sources import storage
+
+log = logging.getLogger(__name__)
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _DAY_FOLDERS = "????-??-??"
 
 
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """Each file's ``file_path`` from the name of ``root`` on, ``batch_date`` and ``file_text``."""
-    scan = spark.read.format("binaryFile").load(f"{root}/{_DAY_FOLDERS}")
-    filled = scan.select(_short_path("_metadata.file_path"), "content")
-    # Spark lists empty files but yields no row for them, and they have to be reported too.
-    listed = small_frame(spark, [{"uri": uri} for uri in scan.inputFiles()], "uri string")
-    empty = listed.select(_short_path("uri")).join(filled, "file_path", "left_anti")
-    return _as_files(filled.unionByName(empty.withColumn("content", F.lit(b""))))
+def read_files(spark: SparkSession, root: str, days: Collection[date] | None = None) -> DataFrame:
+    """Each file's ``file_path`` from the name of ``root`` on, ``batch_date`` and ``file_text``.
+
+    With ``days``, the files of other days are not even listed.
+    """
+    scan = _scan(spark, root, days)
+    filled = _as_files(scan.select(_short_path("_metadata.file_path"), "content"))
+    return filled.unionByName(_empty_files(scan))
+
+
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of ``read_files`` for the files of zero bytes, which no stream picks up."""
+    return _empty_files(_scan(spark, root, None))
 
 
 def stream_files(spark: SparkSession, root: str, bytes_per_trigger: int) -> DataFrame:
@@ -29,6 +40,32 @@ def stream_files(spark: SparkSession, root: str, bytes_per_trigger: int) -> Data
     return _as_files(scan.select(_short_path("_metadata.file_path"), "content"))
 
 
+def _scan(spark: SparkSession, root: str, days: Collection[date] | None) -> DataFrame:
+    """The files of the day folders. Whatever else lies in ``root`` has no day, and is warned of."""
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"there is no folder {root}")
+    folders = []
+    for name in storage.child_names(spark, root):
+        try:
+            day = parse_day(name)
+        except ValueError:
+            log.warning("%s/%s is not named after a day and is left unread", root, name)
+            continue
+        if days is None or day in days:
+            folders.append(f"{root}/{name}")
+    return spark.read.format("binaryFile").schema(_BINARY_FILE).load(folders)
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists empty files but yields no row for them. The listing stays inside the JVM."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    uris = java.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listing.toDF(), spark).select(_short_path("value"))
+    empty = listed.join(scan.select(_short_path("_metadata.file_path")), "file_path", "left_anti")
+    return _as_files(empty.withColumn("content", F.lit(b"")))
+
+
 def _as_files(contents: DataFrame) -> DataFrame:
     day = strict_date(F.split_part("file_path", F.lit("/"), F.lit(2)))
     return contents.filter(day.isNotNull()).select(

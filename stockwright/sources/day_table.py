@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.functions.frames import small_frame, stacked
+from stockwright.session import together
 from stockwright.sources import storage
 
 _CSV = {
@@ -21,12 +22,14 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-WRITE_OPTIONS = {"csv": _CSV}
+# By default Spark cuts a timestamp in JSON down to milliseconds.
+_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+WRITE_OPTIONS = {"csv": _CSV, "json": _JSON}
 READ_OPTIONS = {
     # Null is written as nothing and '' as two quotes. Spark keeps them apart on reading only if
     # the null token is some other text, here one between Unicode noncharacters.
     "csv": {**_CSV, "multiLine": "true", "nullValue": "\uffffnull\uffff", "mode": "FAILFAST"},
-    "json": {"mode": "FAILFAST"},
+    "json": {**_JSON, "mode": "FAILFAST"},
 }
 
 
@@ -83,29 +86,27 @@ class DayTable:
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make ``rows`` the whole content of ``days``, also where a day now has no rows.
 
-        One dynamic overwrite handles all days together. It cannot see a partition that gets no
-        rows this time, so a day that still holds an earlier file is then overwritten as a whole.
+        One dynamic overwrite handles all days together, but it cannot see a partition that gets no
+        rows this time. So a day that is split further is emptied first, and any other day
+        afterwards if the write has passed it by. ``rows`` must not be read from those days.
         """
-        earlier = {_file_name(path) for path in self.read(days).inputFiles()}
-        self.overwrite_partitions(rows)
-        if not earlier:
+        stored = set(days) & set(self.days())
+        if self.split_by:
+            self._empty_days(stored)
+            self.overwrite_partitions(rows)
             return
-        left = [path for path in self.read(days).inputFiles() if _file_name(path) in earlier]
-        for day in {self._day_of(path) for path in left}:
-            current = self.read([day]).filter(~F.col("_metadata.file_name").isin(earlier))
-            self._overwrite_day(day, storage.materialize(current))
+        earlier = {day: storage.any_child(self.spark, self.folder(day)) for day in stored}
+        self.overwrite_partitions(rows)
+        passed_by = [day for day, old in earlier.items() if old and storage.exists(self.spark, old)]
+        self._empty_days(passed_by)
 
-    def _overwrite_day(self, day: date, rows: DataFrame) -> None:
-        if self.split_by:
-            writer = self._writer(rows.drop(self.day_column), "static").partitionBy(*self.split_by)
-        else:
-            # Only a day without rows gets here, and a partitioned write leaves no empty file.
-            writer = self._writer(rows, "static").partitionBy(self.day_column)
-        writer.save(self.folder(day))
+    def _empty_days(self, days: Collection[date]) -> None:
+        def empty(day: date) -> None:
+            # A partitioned write of no rows leaves no file behind.
+            nothing = self._writer(small_frame(self.spark, [], self.schema), "static")
+            nothing.partitionBy(self.day_column, *self.split_by).save(self.folder(day))
 
-    def _day_of(self, file_path: str) -> date:
-        day_folder = file_path.split("/")[-2 - len(self.split_by)]
-        return date.fromisoformat(day_folder.partition("=")[2])
+        together(self.spark, *(partial(empty, day) for day in days))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.fields))
@@ -119,22 +120,21 @@ class DayTable:
 def one_file_each(rows: DataFrame, keys: list[str], *order: str | Column) -> DataFrame:
     """Lay rows out so that a write partitioned by ``keys`` gives one sorted file per partition.
 
-    There is a task per core: such a write costs per file, not per byte, and Spark would otherwise
-    merge the small partitions into one task.
+    The tasks are the session's shuffle partitions, and at least one per core. They are not left to
+    Spark to merge, because such a write costs per file as well as per byte.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys, *order)
 
 
 def folder_name(code: str) -> Column:
-    """A code as the name of a folder: itself if it is short printable ASCII, else its SHA-256."""
-    return F.when(F.col(code).rlike(r"\A[ -~]{1,63}\z"), F.col(code)).otherwise(F.sha2(code, 256))
+    """A folder name of its own for any code: its plain characters, and a digest of all of it."""
+    readable = F.left(F.regexp_replace(code, "[^A-Za-z0-9-]", "_"), F.lit(40))
+    return F.concat_ws("_", readable, F.left(F.sha2(code, 256), F.lit(16)))
 
 
 def few_files(rows: DataFrame, day_column: str = "batch_date") -> DataFrame:
     """Gather rows whose days are scattered over all tasks. Spark splits a day that is large."""
     return rows.hint("rebalance", day_column)
-
-
-def _file_name(path: str) -> str:
-    return path.rpartition("/")[2]

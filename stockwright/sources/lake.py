@@ -13,8 +13,11 @@ from stockwright.sources import storage
 from stockwright.sources.day_table import DayTable
 from stockwright.sources.master_store import MasterStore
 from stockwright.sources.raw_files import STOCK_LINE
+from stockwright.sources.run_log import RunLog
 from stockwright.sources.tables import Tables
 
+ORDERS_FOLDER = "output/supplier_orders"
+
 _ITEM = "sku string, quantity int, unit_price double"
 _ORDER = "order_id string, store_id string, order_date string"
 
@@ -39,21 +42,39 @@ NET_DEMAND = f"""
 SUPPLIER_ORDER_LINE = f"""
     batch_date date, supplier_id string, sku string, product_name string, category string,
     quantity_ordered bigint, pack_size int, moq int, unit_price decimal(10,2), line_total {MONEY},
-    unit_of_measure string"""
+    unit_of_measure string, supplier_folder string"""
+PACK_ORDER_LINE = f"""
+    batch_date date, supplier_id string, supplier_name string, contact_email string,
+    contact_phone string, lead_time_days int, sku string, product_name string, category string,
+    final_order_qty bigint, unit_price decimal(10,2), pack_size int, order_value {MONEY}"""
+AMENDMENT = f"""
+    batch_date date, supplier_id string, sku string, action string, sent_quantity bigint,
+    new_quantity bigint, value_change {MONEY}, supplier_folder string"""
 MANIFEST = f"""
     batch_date date, supplier_id string, supplier_name string, file_name string,
-    product_count bigint, total_quantity bigint, total_value {MONEY}"""
+    product_count bigint, total_quantity bigint, total_value {MONEY}, location string"""
+SKIPPED_SUPPLIER = f"""
+    batch_date date, supplier_id string, reason string, product_count bigint,
+    total_quantity bigint, total_value {MONEY}"""
+EXCEPTION = f"""
+    batch_date date, sku string, type string, severity string, product_name string,
+    quantity bigint, value {MONEY}, current_stock bigint, safety_stock bigint, message string,
+    order_value {MONEY}"""
 AUDIT = """
     batch_date date, status string, skus_sold bigint, demand_rows bigint, demand_value double,
     supplier_orders bigint, ordered_value double, exceptions bigint"""
 DAY_TEXT = "batch_date date, value string"
-SUPPLIER_TEXT = "batch_date date, supplier_id string, value string"
+SUPPLIER_TEXT = "batch_date date, supplier_folder string, value string"
 
 
 def _by_day(folder: str, schema: str, file_format: str = "parquet", **layout) -> property:
     return property(lambda lake: lake.day_table(folder, schema, file_format, **layout))
 
 
+def _by_supplier(folder: str, schema: str, file_format: str) -> property:
+    return _by_day(folder, schema, file_format, split_by=("supplier_folder",))
+
+
 @dataclass(frozen=True)
 class Lake:
     """The tables under ``root``."""
@@ -80,13 +101,13 @@ class Lake:
     sku_daily_parquet = _by_day("published/sku_daily_parquet", SKU_DAILY)
     sku_daily_json = _by_day("published/sku_daily_json", SKU_DAILY, "json")
 
-    supplier_orders = _by_day(
-        "output/supplier_orders", SUPPLIER_ORDER_LINE, "csv", split_by=("supplier_id",)
-    )
+    supplier_orders = _by_supplier(ORDERS_FOLDER, SUPPLIER_ORDER_LINE, "csv")
     order_manifest = _by_day("output/order_manifest", MANIFEST)
-    order_documents = _by_day(
-        "output/order_documents", SUPPLIER_TEXT, "text", split_by=("supplier_id",)
-    )
+    skipped_suppliers = _by_day("output/skipped_suppliers", SKIPPED_SUPPLIER)
+    order_amendments = _by_supplier("output/order_amendments", AMENDMENT, "csv")
+    pack_order_lines = _by_day("output/pack_order_lines", PACK_ORDER_LINE)
+    order_documents = _by_supplier("output/order_documents", SUPPLIER_TEXT, "text")
+    exceptions = _by_day("output/exceptions", EXCEPTION)
     exception_reports = _by_day("output/exception_reports", DAY_TEXT, "text")
     exception_digests = _by_day("output/exception_digests", DAY_TEXT, "text")
 
@@ -111,6 +132,10 @@ class Lake:
         """A catalog database name of this lake's own, so that two lakes never share tables."""
         return f"stockwright_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
+    def open_log(self) -> RunLog:
+        """The log of the daily batch's stages, as it is stored now."""
+        return RunLog(self.spark, self.path("logs/stages"))
+
     def path(self, folder: str) -> str:
         return f"{self.root}/{folder}"
 
@@ -137,3 +162,8 @@ def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> tuple
     """A job's input tables and its lake. A master that the lake keeps stands for its original."""
     lake = Lake.at(spark, lake_dir)
     return _TablesWithMasters(spark, data_dir, lake.masters), lake
+
+
+def live_tables(spark: SparkSession, data_dir: str, lake_dir: str | None) -> Tables:
+    """The input tables of a job that writes nothing, with the masters of a lake if one is named."""
+    return open_lake(spark, data_dir, lake_dir)[0] if lake_dir else Tables(spark, data_dir)

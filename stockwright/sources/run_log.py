@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass, field, fields
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,15 @@ SKIPPED = "SKIPPED"
 _SCHEMA = """
     entry_no bigint, stage string, batch_date date, status string, row_count bigint,
     total_quantity bigint, total_value double, supplier_count bigint, critical_count bigint,
-    warning_count bigint, logged_at timestamp"""
+    warning_count bigint, stand_ins boolean, seconds double, logged_at timestamp"""
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a stage ended for one day. A status other than the three above names a failure."""
+    """How a stage ended for one day. A status other than the three above names a failure.
+
+    ``stand_ins`` says that made-up master data was used. Days run together share their ``seconds``.
+    """
 
     status: str = DONE
     row_count: int = 0
@@ -33,6 +36,8 @@ class Outcome:
     supplier_count: int = 0
     critical_count: int = 0
     warning_count: int = 0
+    stand_ins: bool = field(default=False, compare=False)
+    seconds: float | None = field(default=None, compare=False)
 
     @property
     def failed(self) -> bool:
@@ -46,7 +51,7 @@ class RunLog:
         self.spark, self.path = spark, path
         self._latest: dict[tuple[str, date], tuple[int, Outcome]] = {}
         if storage.exists(spark, path):
-            entry = F.struct("entry_no", *(field.name for field in fields(Outcome)))
+            entry = F.struct("entry_no", *(figure.name for figure in fields(Outcome)))
             latest = self.read().groupBy("stage", "batch_date").agg(F.max(entry))
             for stage, day, (entry_no, *outcome) in latest.collect():
                 self._latest[stage, day] = entry_no, Outcome(*outcome)
@@ -65,6 +70,14 @@ class RunLog:
         storage.write_note(self.spark, f"{self.path}/{entry_no:09d}.json", text)
         self._latest.update({(stage, day): (entry_no, one) for day, one in outcomes.items()})
 
+    def has_started(self, stage: str, day: date) -> bool:
+        return (stage, day) in self._latest
+
+    def was_done(self, stage: str, day: date) -> bool:
+        """Whether the stage's last run for the day went through, whatever has run since."""
+        outcome = self.outcome(stage, day)
+        return outcome is not None and outcome.status == DONE
+
     def outcome(self, stage: str, day: date, after: tuple[str, ...] = ()) -> Outcome | None:
         """How the stage last ended for the day.
 

@@ -70,6 +70,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def any_child(spark: SparkSession, path: str) -> str | None:
+    """The path of one entry of a folder, however many it has; ``None`` if it is empty."""
+    file_system, location = _locate(spark, path)
+    children = file_system.listStatus(location)
+    return f"{path}/{children[0].getPath().getName()}" if len(children) else None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, such as a progress marker."""
     file_system, location = _locate(spark, path)

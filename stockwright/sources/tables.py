@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwright.schemas import INPUT_TABLES
 from stockwright.sources import day_folders, storage
@@ -69,6 +71,19 @@ class Tables:
             return day_folders.read_files(self.spark, root)
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name))
 
+    def files_of(self, name: str, day: date | None) -> DataFrame:
+        """The raw files of one day or of all days, from ``order_files`` or ``stock_files``."""
+        if day is None:
+            return self.read(name)
+        if root := self._loose_root(name):
+            return day_folders.read_files(self.spark, root, [day])
+        return self.read(name).filter(F.col("batch_date") == day)
+
+    def unstreamed_files(self, name: str) -> DataFrame | None:
+        """The empty loose files, which ``stream`` passes over; ``None`` for a table of files."""
+        root = self._loose_root(name)
+        return day_folders.empty_files(self.spark, root) if root else None
+
     def stream(self, name: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
         """The table as a stream that picks up each of its files once."""
         if root := self._loose_root(name):

@@ -25,11 +25,17 @@ class FileIngest:
         self.lake = lake
         self.lines = sinks.append_table(lake, "streams/file_ingest/lines", FILE_ORDER_LINE)
         self.rejects = sinks.append_table(lake, "streams/file_ingest/rejects", REJECT)
+        self.empty_files = lake.day_table("streams/file_ingest/empty_files", REJECT)
 
     def start(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
         parsed = raw_files.parse_order_files(files)
         return sinks.start(parsed, self.lake, "file_ingest", self._store, every)
 
+    def quarantine_empty(self, files: DataFrame) -> None:
+        """List the loose files that have zero bytes now. A file stream yields no row for them."""
+        rejects = raw_files.order_rejects(raw_files.parse_order_files(files))
+        self.empty_files.replace_days(few_files(rejects), self.empty_files.days())
+
     def _store(self, parsed: DataFrame, batch_id: int) -> None:
         with sinks.cached(parsed):
             sinks.append_once(self.lines, order_lines(raw_files.good_orders(parsed)), batch_id)
@@ -84,9 +90,8 @@ class FirstCopies:
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.orders = lake.day_table(
-            "streams/first_copies/orders", self.ORDERS, day_column="received_on"
-        )
+        layout = lake.day_table("streams/first_copies/runs", self.ORDERS, day_column="received_on")
+        self.orders = sinks.TieredSink(layout, self._earliest)
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         copies = orders.filter(F.col("order_id").isNotNull()).select(
@@ -97,8 +102,7 @@ class FirstCopies:
             items_quantity().alias("total_quantity"),
             F.to_date("received_at").alias("received_on"),
         )
-        sink = sinks.MergeSink(self.orders, self._earliest, moving_key=["order_id"])
-        return sinks.start(copies, self.lake, "first_copies", sink, every)
+        return sinks.start(copies, self.lake, "first_copies", self.orders, every)
 
     @staticmethod
     def _earliest(copies: DataFrame) -> DataFrame:

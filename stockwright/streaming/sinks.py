@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwright.functions.frames import stacked
 from stockwright.sources import storage
 from stockwright.sources.day_table import DayTable, days_in, few_files
 from stockwright.sources.lake import Lake
@@ -112,6 +113,50 @@ class MergeSink:
         return days_in(updates, holders, column=self.table.day_column)
 
 
+@dataclass(frozen=True)
+class TieredSink:
+    """Keeps one row per key at a cost that follows the micro-batch, not the history.
+
+    Each micro-batch is stored as a run of its own, a table like ``layout`` under that one's path.
+    Every ``fan_in``-th is instead merged with the runs before it into one run of the next tier, as
+    a counter carries. So a row is rewritten once per tier, and ``read`` has few runs to combine.
+
+    A batch overwrites only a run that no longer counts, and then notes its number there. A replay
+    therefore finds its input untouched. ``combine`` is as in ``MergeSink``.
+    """
+
+    layout: DayTable
+    combine: Callable[[DataFrame], DataFrame]
+    fan_in: int = 8
+
+    def __call__(self, rows: DataFrame, batch_id: int) -> None:
+        before, after = self._runs(batch_id), self._runs(batch_id + 1)
+        (target,) = after - before
+        merged = self.combine(stacked([rows, *(run.read() for run in before - after)]))
+        target.replace_days(few_files(merged, target.day_column), target.days())
+        note = json.dumps({"batches": batch_id + 1})
+        storage.write_note(target.spark, f"{target.path}.json", note)
+
+    def read(self) -> DataFrame:
+        """The table as the last complete micro-batch left it."""
+        spark, path = self.layout.spark, self.layout.path
+        names = (name for name in storage.child_names(spark, path) if name.endswith(".json"))
+        notes = (_parse_marker(storage.read_note(spark, f"{path}/{name}")) for name in names)
+        runs = self._runs(max((note.get("batches", 0) for note in notes), default=0))
+        rows = stacked(run.read() for run in runs or [self.layout])
+        return self.combine(rows) if len(runs) > 1 else rows
+
+    def _runs(self, batches: int) -> set[DayTable]:
+        """The runs that hold so many micro-batches: in each tier, that digit of their count."""
+        runs, tier = set(), 0
+        while batches:
+            batches, digit = divmod(batches, self.fan_in)
+            paths = (f"{self.layout.path}/run-{tier}-{slot}" for slot in range(digit))
+            runs.update(replace(self.layout, path=path) for path in paths)
+            tier += 1
+        return runs
+
+
 def _parse_marker(text: str | None) -> dict:
     """A marker that is missing or cut off means that its batch has not touched the table yet."""
     try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from itertools import count
@@ -78,6 +79,10 @@ def raw_file(name: str, text: str, on: int = 0) -> dict:
     return {"file_path": f"{day(on)}/{name}", "batch_date": day(on), "file_text": text}
 
 
+def order_file(name: str, *items: dict | None, on: int = 0) -> dict:
+    return raw_file(name, json.dumps([order(*items, on=on)], default=str, indent=2), on)
+
+
 def add_rows(folder: str | Path, name: str, rows: list[dict]) -> None:
     """Add one more Parquet file to a table."""
     table_dir = Path(folder, f"{name}.parquet")

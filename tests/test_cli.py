@@ -26,6 +26,14 @@ def test_the_exit_code_tells_whether_the_day_failed(run, capsys):
     assert "NO_ORDERS" in capsys.readouterr().out
 
 
+def test_a_single_stage_exits_with_1_on_a_day_without_stock(spark, tables, monkeypatch, caplog):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    options = ["--data-dir", tables(store_orders=[order(item("A"))]), "--day", "2025-03-03"]
+    assert cli.main(["net_demand_calculation", *options]) == 1
+    assert "there are no stock counts" in caplog.text
+    assert cli.main(["exception_check", *options]) == 0
+
+
 def test_a_malformed_day_is_refused_before_anything_runs(run):
     with pytest.raises(SystemExit, match="2"):
         run("daily_replenishment_run", "--day", "03/03/2025")

@@ -58,7 +58,8 @@ def test_a_run_audits_every_day_and_writes_sorted_files(spark, week, lake_dir, c
     assert skus_in_files(lake.sku_daily.folder(day(0))) == ["A", "C", "B"]
     assert len(data_files(lake.sku_daily.folder(day(0)))) == 1
     assert skus_in_files(lake.net_demand.folder(day(0))) == ["B", "A", "C"]
-    first_order = f"{lake.supplier_orders.folder(day(0))}/supplier_id=SUP-1"
+    locations = dict(values(lake.order_manifest.read([day(0)]), "supplier_id", "location"))
+    first_order = lake.path(locations["SUP-1"])
     assert len(data_files(first_order)) == 1
     assert skus_in_files(first_order) == ["B", "A"]
     entry = {"type": "LARGE_ORDER", "severity": "WARNING", "sku": "A", "product_name": "Thé A"}
@@ -96,6 +97,10 @@ def test_any_supplier_id_gets_an_order_file_of_its_own(spark, tables, lake_dir):
     lines = daily.supplier_order_generation(spark, data, lake_dir)
     assert values(lines, "sku", "supplier_id") == list(codes.items())
     assert len(data_files(f"{lake_dir}/output/supplier_orders")) == len(codes)
+    lake = Lake.at(spark, lake_dir)
+    assert values(lake.supplier_orders.read(), "sku", "supplier_id") == list(codes.items())
+    locations = dict(values(lake.order_manifest.read(), "supplier_id", "location"))
+    assert all(skus_in_files(lake.path(locations[code])) == [sku] for sku, code in codes.items())
 
 
 def test_a_rerun_replaces_its_day_whole_and_no_other(spark, week, corrected, lake_dir):
@@ -182,17 +187,32 @@ def test_the_run_carries_on_with_stand_ins_without_masters(spark, week, lake_dir
     lake = Lake.at(spark, lake_dir)
     daily.daily_replenishment_run(spark, week, lake_dir, day(1), masters=lake.masters)
     assert "stand-in products" in caplog.text and "stand-in suppliers" in caplog.text
-    assert values(lake.supplier_orders.read()) == [
+    assert values(lake.supplier_orders.read().drop("supplier_folder")) == [
         (day(1), "SUP_001", "A", "Produit 0", "Catégorie A", 60, 1, 1, 100, 6000, "pièce")
     ]
 
 
-def test_a_supplier_that_gets_no_order_is_warned_of(spark, tables, caplog):
+def test_all_suppliers_that_get_no_order_are_stored_and_warned_of(spark, tables, lake_dir, caplog):
+    codes = [f"GONE-{number:02d}" for number in range(25)]
     data = tables(
-        store_orders=[order(item("A", 20))], stock_snapshots=STOCK, products=[product("A", "GONE")]
+        store_orders=[order(*(item(code, 20) for code in codes))],
+        stock_snapshots=STOCK,
+        products=[product(code, code) for code in codes],
     )
-    assert daily.supplier_order_generation(spark, data).isEmpty()
-    assert "supplier GONE gets no order: UNKNOWN_SUPPLIER" in caplog.text
+    assert daily.supplier_order_generation(spark, data, lake_dir).isEmpty()
+    skipped = Lake.at(spark, lake_dir).skipped_suppliers
+    stored = values(skipped.read(), "supplier_id", "reason")
+    assert stored == [(code, "UNKNOWN_SUPPLIER") for code in codes]
+    assert f"25 unknown or inactive suppliers get no order; see {skipped.path}" in caplog.text
+
+
+def test_a_day_in_several_files_is_sorted_throughout(spark, tables, lake_dir, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    data = tables(store_orders=[order(*(item(str(units), units) for units in range(200)))])
+    daily.sku_daily_aggregation(spark, data, lake_dir)
+    folder = Lake.at(spark, lake_dir).sku_daily.path
+    assert len(data_files(folder)) > 1
+    assert skus_in_files(folder) == [str(units) for units in reversed(range(200))]
 
 
 def test_a_run_with_a_database_publishes_three_tables(spark, week, lake_dir):

@@ -1,18 +1,19 @@
 """Raw files: parsing, quarantine, landing and reloading."""
 
 import hashlib
-import json
 from pathlib import Path
 
 from stockwright.plans import data_quality, ingest, streams
 from stockwright.sources.lake import Lake
 from stockwright.sources.tables import Tables
+from stockwright.streaming.orders import FileIngest
 from tests.builders import (
     add_rows,
     data_files,
     day,
     item,
     order,
+    order_file,
     product,
     raw_file,
     supplier,
@@ -21,10 +22,6 @@ from tests.builders import (
 from tests.odd_tables import BAD_ORDER_FILES, STOCK_HEADER
 
 
-def order_file(name, *items, on=0):
-    return raw_file(name, json.dumps([order(*items, on=on)], default=str, indent=2), on)
-
-
 def test_every_kind_of_bad_order_file_is_quarantined_whole(spark, tables, lake_dir):
     good = order_file("good.json", item("A", 2, 3))
     # Made up for the test: a sound order in a file that goes wrong after it.
@@ -100,12 +97,14 @@ def test_a_reload_overwrites_exactly_the_days_with_a_good_file(spark, tables, la
     assert data_files(undelivered) == untouched
 
 
-def test_loose_files_in_day_folders_run_through_the_whole_batch(spark, tmp_path, lake_dir):
+def test_loose_files_in_day_folders_run_through_the_whole_batch(spark, tmp_path, lake_dir, caplog):
     data = tmp_path / "drop"
     sent = {
         "orders/2025-03-03/store 1+2.json": order_file("", item("A", 30))["file_text"],
         "orders/2025-03-03/empty.json": "",
         "orders/archive/old.json": order_file("", item("A", 500))["file_text"],
+        "orders/2025-02-30/odd.json": order_file("", item("A", 500))["file_text"],
+        "orders/2025-03-04/other day.json": "",
         "stock/2025-03-03/stock.csv": f"{STOCK_HEADER}\n2025-03-03,WH-1,A,10,0\n",
     }
     for name, text in sent.items():
@@ -114,13 +113,20 @@ def test_loose_files_in_day_folders_run_through_the_whole_batch(spark, tmp_path,
     add_rows(data, "products", [product("A")])
     add_rows(data, "suppliers", [supplier()])
 
-    audit = ingest.daily_run_from_files(spark, str(data), lake_dir, day(0))
+    started = ingest.daily_run_from_files(spark, str(data), lake_dir, day(0), "aggregate").first()
+    audit = ingest.daily_run_from_files(spark, str(data), lake_dir, day(0), resume=True)
 
+    assert started.status == "INCOMPLETE"
     assert values(audit) == [(day(0), "OK", 1, 1, 50.0, 1, 50.0, 0)]
     rejects = Lake.at(spark, lake_dir).rejected_order_files.read()
     assert values(rejects, "file_path") == [("orders/2025-03-03/empty.json",)]
-    streamed = streams.stream_order_file_ingest(spark, str(data))
+    assert Lake.at(spark, lake_dir).landed_order_files.read().count() == 2
+    assert "2025-02-30 is not named after a day" in caplog.text
+    assert Tables(spark, str(data)).files_of("order_files", day(5)).isEmpty()
+    streamed = streams.stream_order_file_ingest(spark, str(data), lake_dir)
     assert values(streamed) == [(day(0), "STORE-1", 1, 1, 30)]
+    empty = FileIngest(Lake.at(spark, lake_dir)).empty_files.read()
+    assert values(empty, "batch_date", "reason") == [(day(0), "BAD_JSON"), (day(1), "BAD_JSON")]
 
 
 def test_every_line_is_either_clean_or_quarantined(spark, odd_dir, lake_dir):

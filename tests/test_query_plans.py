@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockwright.operators.joins import BROADCAST_SETTING, lookup
-from stockwright.plans import data_quality, master_data, procurement, sales, stock
+from stockwright.plans import daily, data_quality, master_data, procurement, sales, stock
 from stockwright.plans.common import demand_of
 from stockwright.plans.stages import on_days
+from stockwright.sources.day_table import DayTable
 from stockwright.sources.tables import Tables
 from tests.builders import day
 
@@ -62,9 +63,39 @@ def test_masters_are_broadcast_only_by_their_size(spark, small_dir, plan_of, con
 
 
 def test_a_lookup_over_the_limit_shuffles_only_the_rare_keys(spark, plan_of, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
-    facts, side = spark.range(1000), spark.range(100).withColumn("label", F.lit("x"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.enabled": "false"})
+    third_is_hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
+    facts = spark.range(0, 30_000, numPartitions=8).select(third_is_hot)
+    side = spark.range(30_000).withColumn("label", F.lit("x"))
     assert "SortMergeJoin" not in plan_of(lookup(facts, side, ["id"]))
     configure({BROADCAST_SETTING: "100"})
-    plan = plan_of(lookup(facts, side, ["id"]))
+    joined = lookup(facts, side, ["id"])
+    plan = plan_of(joined)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftAnti" in plan
+    placed = joined.select("id", F.spark_partition_id()).collect()
+    assert len(placed) == 30_000 and len({task for key, task in placed if key == 0}) == 8
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        daily.exception_check,
+        procurement.exception_report_documents,
+        procurement.supplier_order_documents,
+    ],
+)
+def test_documents_are_written_without_gathering_their_rows(
+    spark, odd_dir, plan_of, monkeypatch, job
+):
+    written, overwrite = [], DayTable.overwrite_partitions
+    frame, checkpoint = type(spark.range(0)), type(spark.range(0)).checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: written.append(rows) or checkpoint(rows))
+
+    def record(table, rows):
+        written.append(rows)
+        overwrite(table, rows)
+
+    monkeypatch.setattr(DayTable, "overwrite_partitions", record)
+    job(spark, odd_dir)
+    plans = "".join(map(plan_of, written))
+    assert "StructsToJson" in plans and not re.search("collect_list|Window", plans)

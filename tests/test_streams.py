@@ -2,15 +2,17 @@
 
 from datetime import datetime, time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stockwright.functions.frames import small_frame
 from stockwright.plans import procurement, streams
 from stockwright.sources.day_table import DayTable
 from stockwright.sources.lake import Lake
 from stockwright.sources.tables import Tables
 from stockwright.streaming import sinks
-from stockwright.streaming.orders import HourlySales
+from stockwright.streaming.orders import FirstCopies, HourlySales
 from tests.builders import add_rows, counted, data_files, day, item, order, product, values
 from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
@@ -89,6 +91,27 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, tables, lake_di
     assert values(hourly.totals.read(), "order_count", "total_quantity") == [(3, 7)]
 
 
+def test_deduplication_writes_only_its_micro_batch_between_compactions(spark, lake_dir):
+    table, written = FirstCopies(Lake.at(spark, lake_dir)).orders, []
+    for batch_id in range(20):
+        sent = [(f"{batch_id}-{number}", 12) for number in range(10)]
+        if batch_id == 18:
+            sent[0] = ("0-0", 9)
+        rows = [
+            {"order_id": code, "received_at": datetime(2025, 3, 3, hour), "received_on": day(0)}
+            for code, hour in sent
+        ]
+        before = data_files(lake_dir)
+        # The first compaction is replayed, as after a crash.
+        for _ in range(1 + (batch_id == 7)):
+            table(small_frame(spark, rows, FirstCopies.ORDERS), batch_id)
+        new_files = data_files(lake_dir).keys() - before.keys()
+        written.append(sum(pq.read_metadata(path).num_rows for path in new_files))
+    assert written == [*[10] * 7, 80, *[10] * 7, 80, *[10] * 4]
+    kept = values(table.read(), "order_id", "received_at")
+    assert len(kept) == len(dict(kept)) == 199 and dict(kept)["0-0"].hour == 9
+
+
 def test_later_stock_cancels_a_demand_row(spark, tables, lake_dir):
     data = tables(store_orders=[order(item("A", 30))], products=[product("A")])
     assert streams.stream_net_demand(spark, data, lake_dir).isEmpty()
