@@ -59,7 +59,7 @@ def _scan(spark: SparkSession, root: str, days: Collection[date] | None) -> Data
 def _empty_files(scan: DataFrame) -> DataFrame:
     """Spark lists empty files but yields no row for them. The listing stays inside the JVM."""
     spark, java = scan.sparkSession, scan.sparkSession._jvm
-    uris = java.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, java.org.apache.spark.sql.Encoders.STRING())
     listed = DataFrame(listing.toDF(), spark).select(_short_path("value"))
     empty = listed.join(scan.select(_short_path("_metadata.file_path")), "file_path", "left_anti")

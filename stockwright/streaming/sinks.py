@@ -144,7 +144,7 @@ class TieredSink:
         notes = (_parse_marker(storage.read_note(spark, f"{path}/{name}")) for name in names)
         runs = self._runs(max((note.get("batches", 0) for note in notes), default=0))
         rows = stacked(run.read() for run in runs or [self.layout])
-        return self.combine(rows) if len(runs) > 1 else rows
+        return self.combine(rows).select(*rows.columns) if len(runs) > 1 else rows
 
     def _runs(self, batches: int) -> set[DayTable]:
         """The runs that hold so many micro-batches: in each tier, that digit of their count."""
