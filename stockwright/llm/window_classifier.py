@@ -5,7 +5,7 @@ of those of its character pieces (every prefix and every run of four bytes). The
 was learnt over to inflections and misspellings.
 
 Labels belong to whole texts, so training is multiple-instance learning: a text teaches through the
-window that currently scores highest.
+window that currently scores highest, and the more often the worse it is judged.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from stockwright.llm.words import AT_PUNCTUATION, Words, mix, spread
 _WINDOWS_AT_ONCE = 512
 _TEXTS_AT_ONCE = 256
 # The windows of a text, besides its best so far, that one training step looks at.
-_RIVALS = 7
+_RIVALS = 3
+# A text that is judged right is drawn for training as if it were off by this much.
+_LEAST_ERROR = 0.05
 # A telling feature is taken to raise the odds of label 1 by this factor.
 _TELLING_ODDS = 50
 
@@ -36,6 +38,7 @@ class NetworkSettings:
         telling_features, min_evidence: the most features to embed because they go with label 1,
             and the log-likelihood ratio that they need.
         common_features: the number of frequent features to embed besides, as context.
+        steps, steps_per_sweep: training steps in all, and between two scorings of the whole sample.
         shrinkage: the length that each embedding loses per step, which wipes out chance features.
     """
 
@@ -47,6 +50,7 @@ class NetworkSettings:
     min_evidence: float = 3.0
     common_features: int = 200
     steps: int = 400
+    steps_per_sweep: int = 100
     batch: int = 32
     learning_rate: float = 0.01
     embedding_rate: float = 0.3
@@ -71,13 +75,17 @@ class WindowClassifier:
     def score(self, texts: Sequence[bytes]) -> np.ndarray:
         """Per text, the highest probability among all its windows; 0 if it has no words."""
         encoded = self.encode(texts)
-        vectors, highest = encoded.vectors(self.embeddings), np.full(len(texts), -np.inf)
-        for first in range(0, len(encoded.texts), _WINDOWS_AT_ONCE):
+        highest = np.full(len(texts), -np.inf)
+        np.maximum.at(highest, encoded.texts, self.logits(encoded))
+        return _probability(highest)
+
+    def logits(self, encoded: _Encoded) -> np.ndarray:
+        vectors, logits = encoded.vectors(self.embeddings), np.empty(len(encoded.texts))
+        for first in range(0, len(logits), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             windows = encoded.windows[:, part]
-            logits = recurrent.logits(self.weights, vectors.take(windows, axis=0), windows >= 0)
-            np.maximum.at(highest, encoded.texts[part], logits.astype(np.float64))
-        return np.exp(-np.logaddexp(0, -highest))
+            logits[part] = recurrent.logits(self.weights, vectors.take(windows, 0), windows >= 0)
+        return logits
 
     def encode(self, texts: Sequence[bytes]) -> _Encoded:
         words = Words.split(texts, AT_PUNCTUATION)
@@ -133,51 +141,74 @@ def fit(
     embeddings[:, 0] = evidence.clip(lower=0) / max(evidence.max(), 1)
     weights = recurrent.initial_weights(2 * settings.embedding_size, settings.units, random)
     model = WindowClassifier(settings, evidence.index, embeddings, weights)
-    _train(model, classes, random)
+    _Training(model, classes, random).run()
     # Training saw both labels equally often.
     weights["bias"] += np.log(prior / (1 - prior))
     return model
 
 
-def _train(
-    model: WindowClassifier, classes: list[list[bytes]], random: np.random.Generator
-) -> None:
-    """Change the model in place, by steps on as many texts of one label as of the other."""
-    settings, embeddings = model.settings, model.embeddings
-    sample = _joined([model.encode([text]) for texts in classes for text in texts])
-    counts = np.bincount(sample.texts)
-    firsts = np.cumsum(counts) - counts
-    best = firsts.copy()
-    labels = np.arange(settings.batch) % 2
-    bounds = np.cumsum([0, *map(len, classes)])
-    optimizer = recurrent.Adam(model.weights)
-    mean_square = 0.0
-    for step in range(1, settings.steps + 1):
-        chosen = random.integers(bounds[labels], bounds[labels + 1])
-        rivals = (random.integers(counts[chosen]) + np.arange(_RIVALS)[:, None]) % counts[chosen]
-        contest = np.vstack([best[chosen], firsts[chosen] + rivals])
-        seen = _picked(sample, contest.ravel())
-        inputs = seen.vectors(embeddings)[seen.windows]
-        logits = recurrent.logits(model.weights, inputs, seen.windows >= 0)
-        best[chosen] = np.choose(logits.reshape(contest.shape).argmax(axis=0), contest)
-
-        seen = _picked(sample, best[chosen])
-        kept = random.random(len(seen.rows)) >= settings.dropout
+class _Training:
+    """Changes ``model`` in place, keeping track of each text's best window and its error."""
+
+    def __init__(
+        self, model: WindowClassifier, classes: list[list[bytes]], random: np.random.Generator
+    ) -> None:
+        self._model, self._settings, self._random = model, model.settings, random
+        self._sample = _joined([model.encode([text]) for texts in classes for text in texts])
+        self._labels = np.repeat([0, 1], [len(texts) for texts in classes])
+        self._counts = np.bincount(self._sample.texts)
+        self._firsts = np.cumsum(self._counts) - self._counts
+        self._best, self._errors = self._firsts.copy(), np.ones(len(self._labels))
+        self._optimizer, self._mean_square = recurrent.Adam(model.weights), 0.0
+
+    def run(self) -> None:
+        for step in range(self._settings.steps):
+            if step and step % self._settings.steps_per_sweep == 0:
+                logits = self._model.logits(self._sample)
+                best = np.lexsort((-logits, self._sample.texts))[self._firsts]
+                self._note(slice(None), best, logits[best])
+            texts = np.concatenate([self._draw(label) for label in (0, 1)])
+            self._challenge_best_windows(texts)
+            self._descend(texts, step)
+
+    def _draw(self, label: int) -> np.ndarray:
+        chances = (self._errors + _LEAST_ERROR) * (self._labels == label)
+        size = self._settings.batch // 2
+        return self._random.choice(len(chances), size, p=chances / chances.sum())
+
+    def _challenge_best_windows(self, texts: np.ndarray) -> None:
+        rivals = self._random.integers(self._counts[texts], size=(_RIVALS, len(texts)))
+        contest = np.vstack([self._best[texts], self._firsts[texts] + rivals])
+        logits = self._model.logits(_picked(self._sample, contest.ravel())).reshape(contest.shape)
+        self._note(texts, np.choose(logits.argmax(axis=0), contest), logits.max(axis=0))
+
+    def _note(self, texts: np.ndarray | slice, best: np.ndarray, logits: np.ndarray) -> None:
+        self._best[texts] = best
+        self._errors[texts] = np.abs(_probability(logits) - self._labels[texts])
+
+    def _descend(self, texts: np.ndarray, step: int) -> None:
+        settings, weights, embeddings = self._settings, self._model.weights, self._model.embeddings
+        seen = _picked(self._sample, self._best[texts])
+        kept = self._random.random(len(seen.rows)) >= settings.dropout
         seen = replace(seen, rows=seen.rows[kept], slots=seen.slots[kept])
-        inputs = seen.vectors(embeddings)[seen.windows]
-        by_weight, by_input = recurrent.gradients(model.weights, inputs, seen.windows >= 0, labels)
-        pace = min(1.0, 2.02 - 2 * step / settings.steps)
-        optimizer.step(by_weight, pace * settings.learning_rate)
+        inputs, present = seen.vectors(embeddings)[seen.windows], seen.windows >= 0
+        by_weight, by_input = recurrent.gradients(weights, inputs, present, self._labels[texts])
+        pace = min(1.0, 2 - 2 * step / settings.steps)
+        self._optimizer.step(by_weight, pace * settings.learning_rate)
 
         # All embeddings share one step size. With their own, rare ones would learn texts by heart.
         by_row = np.zeros_like(embeddings)
         np.add.at(by_row, seen.rows, by_input.reshape(-1, settings.embedding_size)[seen.slots])
-        mean_square += (np.square(by_row).sum() - mean_square) / min(step, 100)
-        embeddings -= pace * settings.embedding_rate * by_row / (np.sqrt(mean_square) + 1e-8)
+        self._mean_square += (np.square(by_row).sum() - self._mean_square) / min(step + 1, 100)
+        embeddings -= pace * settings.embedding_rate * by_row / (np.sqrt(self._mean_square) + 1e-8)
         lengths = np.linalg.norm(embeddings, axis=1, keepdims=True)
         embeddings *= np.maximum(0, 1 - pace * settings.shrinkage / (lengths + 1e-12))
 
 
+def _probability(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's number among the distinct ones, and those words' hashed features and slots."""
     tokens, distinct = pd.factorize(words.hashes())
