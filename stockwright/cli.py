@@ -8,8 +8,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,21 +38,26 @@ _FAILED_ROWS = {
 
 
 def find_jobs() -> dict[str, Job]:
-    """The jobs by name: the public functions in ``stockwright.plans`` that take a session first."""
-    jobs = {}
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            takes_session = next(iter(inspect.signature(job).parameters), None) == "spark"
-            if takes_session and job.__module__ == found.name and not name.startswith("_"):
-                jobs[name] = job
-    return jobs
-
-
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stockwright", description="Retail replenishment jobs.")
+    """The jobs of ``stockwright.plans`` by name."""
+    modules = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    found = (jobs_in(importlib.import_module(module.name)) for module in modules)
+    return {name: job for jobs in found for name, job in jobs.items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that take a session first."""
+    return {
+        name: job
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(job).parameters), None) == "spark"
+    }
+
+
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stockwright", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted((jobs or find_jobs()).items()):
         about = inspect.getdoc(job).replace("``", "")
         summary = about.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -64,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run the job that ``argv`` names. Returns 1 if a day of the daily batch failed, else 0."""
-    options = build_parser().parse_args(argv)
+    options = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockwright").setLevel(logging.INFO)
     spark = build_session()
