@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwright.llm import decontamination, mixing, toxicity
 from stockwright.llm.near_duplicates import drop_near_duplicates
-from stockwright.llm.queries import SHARDS, cyclic_weights, read_table, training_labels
+from stockwright.llm.queries import SHARDS, cyclic_weights
 from stockwright.llm.sharding import shard_documents
+from stockwright.llm.tables import read_table, training_labels
 from stockwright.sources.storage import store
 
 

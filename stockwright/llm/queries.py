@@ -1,9 +1,4 @@
-"""Each corpus operator as a job of ``(spark, data_dir)`` over a whole table, with its settings.
-
-``data_dir`` holds ``<table>.parquet`` for ``documents`` (doc_id, text, source), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding, label). A job reads only those that it needs.
-"""
+"""Each corpus operator as a job of ``(spark, data_dir)`` over a whole table, with its settings."""
 
 from __future__ import annotations
 
@@ -17,6 +12,7 @@ from stockwright.llm.html_text import extract_text
 from stockwright.llm.licenses import scan_licenses
 from stockwright.llm.near_duplicates import find_near_duplicates
 from stockwright.llm.sharding import assign_shards, text_bytes, text_group
+from stockwright.llm.tables import read_table, training_labels
 from stockwright.operators.ranking import numbered
 from stockwright.sources.storage import new_work_dir
 
@@ -30,14 +26,6 @@ URL_RULES = (
 )
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "labels").filter(~toxicity.is_held_out())
-
-
 def cyclic_weights(measured: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, 2, ... for the sources in order of code points, null last."""
     sources = numbered(measured.select("source").distinct(), [], [F.asc_nulls_last("source")])

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from stockwright.llm import queries
+from stockwright.llm import queries, tables
 from stockwright.session import together
 from stockwright.sources.storage import store
 from tests.llm.corpus import assert_clashes_survive, edited, frame, prose, with_clashes
@@ -80,7 +80,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, corp
     rows = clean + toxic + copies + leaks
     data = corpus(documents=rows, labels=labels, benchmark=[(1, " ".join(item))])
 
-    docs, results = with_clashes(queries.read_table(spark, data, "documents")), []
+    docs, results = with_clashes(tables.read_table(spark, data, "documents")), []
     for _, stage in corpus_pipeline.STAGES:
         docs = store(stage(spark, docs, data))
         results.append(docs.collect())

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from stockwright.llm import queries, recurrent, toxicity, window_classifier
+from stockwright.llm import queries, recurrent, tables, toxicity, window_classifier
 from stockwright.llm.window_classifier import NetworkSettings
 from tests.llm.corpus import DOCS, assert_clashes_survive, frame, prose, with_clashes
 
@@ -91,9 +91,9 @@ def test_held_out_documents_are_unseen_and_classified_well(spark, medium_dir):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
     rows = queries.toxicity_scores(spark, medium_dir).collect()
-    labels = queries.read_table(spark, medium_dir, "labels").select("doc_id", "toxic")
+    labels = tables.read_table(spark, medium_dir, "labels").select("doc_id", "toxic")
     truth = dict(labels.collect())
-    learnt_from = queries.training_labels(spark, medium_dir).collect()
+    learnt_from = tables.training_labels(spark, medium_dir).collect()
     assert not any(is_held_out(row.doc_id) for row in learnt_from)
     assert all(row.held_out == is_held_out(row.doc_id) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
