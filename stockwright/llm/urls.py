@@ -84,16 +84,22 @@ def judge_urls(
 
 
 def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and its ``ruling`` per place, by an equi-join on the host's domains."""
-    rules = rules.select(
-        _lower_ascii(F.col("host")).alias("domain"),
-        F.col("path").alias("prefix"),
-        F.col("verdict").alias("ruling"),
-    ).dropna()
-    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
+    """The winning ``rule`` and its ``ruling`` per place.
+
+    A place looks up its domains, and then its path's prefixes of the lengths that their rules
+    have. Both are equi-joins, so a domain may have any number of rules.
+    """
+    domain = _lower_ascii(F.col("host")).alias("domain")
+    rules = rules.dropna(subset=["host", "path", "verdict"])
+    rules = rules.groupBy(domain, F.col("path").alias("prefix"))
+    rules = store(rules.agg(F.max("verdict").alias("ruling")))
+    lengths = store(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    most_labels = lengths.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = (F.substring_index("host", ".", -count) for count in range(1, most_labels + 1))
     probes = places.select(*_PLACE, F.explode(F.array_distinct(F.array(*domains))).alias("domain"))
-    fitting = lookup(probes, rules, ["domain"]).filter(F.startswith("path", "prefix"))
+    prefixes = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    probes = lookup(probes, lengths, ["domain"]).withColumn("prefix", F.explode(prefixes))
+    fitting = lookup(probes.drop("lengths"), rules, ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     ranked = F.struct(F.length(rule), F.length("domain"), "ruling", rule.alias("rule"))
     best = fitting.groupBy(*_PLACE).agg(F.max(ranked).alias("best"))
