@@ -3,7 +3,8 @@
 A vector is described by its nearest pivots in order, and entered in the inverted list of each.
 Two vectors are candidates if they share enough pivots, and are linked if their cosine, in double
 precision, reaches the threshold. A pair meets in every list that it shares, and counts only in the
-one whose pivot comes first for the lower node.
+one whose pivot comes first for the lower node. A very long list is split by its members' other
+pivots, since a candidate has to share one of them too.
 
 Equal vectors are one node. Vectors within half the linking angle of a pivot are all linked by the
 triangle inequality, so such a crowd is counted without comparing its members.
@@ -39,6 +40,7 @@ class PivotSettings:
         max_pivots: the bound on the sample that the pivots are made from. The sample is four
             times the square root of the number of distinct vectors, up to this.
         block_rows: the least and most vectors per block of a long list; a task holds two blocks.
+        split_rows: a longer list is split by a second pivot. This changes no result.
     """
 
     threshold: float = 0.98
@@ -46,10 +48,11 @@ class PivotSettings:
     min_shared: int = 2
     max_pivots: int = 8192
     block_rows: tuple[int, int] = (128, 2048)
+    split_rows: int = 32_768
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or not 0 < self.min_shared <= self.nearest:
-            raise ValueError("threshold must be in (0, 1], and min_shared from 1 to nearest")
+        if not 0 < self.threshold <= 1 or not 2 <= self.min_shared <= self.nearest:
+            raise ValueError("threshold must be in (0, 1], and min_shared from 2 to nearest")
 
 
 def find_near_vectors(
@@ -65,13 +68,11 @@ def find_near_vectors(
     """
     rows, classes = _classes(vectors, within)
     described = store(_described(classes, _fit_pivots(classes, settings), settings))
-    in_lists = described.withColumn("pivot", F.explode("pivots")).withColumn("weight", F.lit(1))
-    in_lists = in_lists.withColumn("group", F.struct("space", "pivot"))
-    tiles = linking.tiles_of(in_lists, linking.fair_block_weight(in_lists, *settings.block_rows))
-    inputs = ["tile_blocks", "block", "pivot", "node", "copies", "family", "pivots", "vector"]
-    compared = linking.map_tiles(
-        tiles, partial(_compare, settings=settings), inputs, ["node", "root", "links"]
-    )
+    entries = _list_entries(described, settings)
+    tiles = linking.tiles_of(entries, linking.fair_block_weight(entries, *settings.block_rows))
+    inputs = ["tile_blocks", "block", "heading", "node", "copies", "family", "pivots", "vector"]
+    compare = partial(_compare, settings=settings)
+    compared = linking.map_tiles(tiles, compare, inputs, ["node", "root", "links"])
     found = store(compared.unionByName(_family_links(described)))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -193,6 +194,20 @@ def _described(classes: DataFrame, pivots: np.ndarray, settings: PivotSettings)
     return classes.select("node", "copies", "space", "embedding").mapInArrow(in_task, _DESCRIBED)
 
 
+def _list_entries(described: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Each class once per list (``group``) that it is in, whose ``heading`` is one pivot or two."""
+    entries = described.withColumn("pivot", F.explode("pivots"))
+    lengths = entries.groupBy("space", "pivot").agg(F.count("*").alias("length"))
+    long = store(lengths.filter(F.col("length") > settings.split_rows))
+    others = F.array_remove("pivots", F.col("pivot"))
+    pairs = F.transform(others, lambda other: F.array("pivot", other))
+    is_split = F.col("length").isNotNull() & (F.size("pivots") > 1)
+    headings = F.when(is_split, pairs).otherwise(F.array(F.array("pivot")))
+    entries = lookup(entries, long, ["space", "pivot"], "left")
+    entries = entries.withColumn("heading", F.explode(headings))
+    return entries.withColumns({"group": F.struct("space", "heading"), "weight": F.lit(1)})
+
+
 def _family_links(described: DataFrame) -> DataFrame:
     """The links among the vectors close around each pivot, from their number alone."""
     members = described.filter(F.col("family") < 0).select("space", "family", "node", "copies")
@@ -204,18 +219,19 @@ def _family_links(described: DataFrame) -> DataFrame:
 
 
 def _compare(
-    tile_blocks, blocks, pivot, nodes, copies, families, orders, vectors, settings: PivotSettings
+    tile_blocks, blocks, headings, nodes, copies, families, orders, vectors, *, settings
 ) -> np.ndarray:
-    """Per node with links in one tile of a pivot's list: its local root, and the rows linked."""
+    """Per node with links in one tile of a list: its local root, and the rows linked to it."""
     nodes, copies, families, orders = map(np.array, (nodes, copies, families, orders))
     left, right, linked = _pairs_in_tile(tile_blocks[0], np.array(blocks), nodes)
-    shared, earlier = _shared_pivots(orders[left], orders[right], pivot[0])
-    earlier_for_right = _shared_pivots(orders[right], orders[left], pivot[0])[1].T
+    shared, first_for_left = _shared_pivots(orders[left], orders[right], headings[0])
+    first_for_right = _shared_pivots(orders[right], orders[left], headings[0])[1].T
     linked &= shared >= min(settings.min_shared, orders.shape[1])
-    linked &= np.where(nodes[left, None] < nodes[right], earlier, earlier_for_right) == 0
+    linked &= np.where(nodes[left, None] < nodes[right], first_for_left, first_for_right)
     linked &= families[left, None] != families[right]
     if linked.any():
-        units = _unit(np.frombuffer(b"".join(vectors)).reshape(len(nodes), -1))
+        matrix = np.frombuffer(b"".join(vectors)).reshape(len(nodes), -1)
+        units = _unit(matrix.astype(np.float64))
         linked &= units[left] @ units[right].T >= settings.threshold
     at_left, at_right = np.nonzero(linked)
     ends = np.concatenate([left[at_left], right[at_right]])
@@ -237,14 +253,17 @@ def _pairs_in_tile(
     return left, right, np.ones((len(left), len(right)), bool)
 
 
-def _shared_pivots(left: np.ndarray, right: np.ndarray, pivot: int) -> tuple[np.ndarray, ...]:
-    """Per pair, the pivots shared in all, and those that the left ranks before ``pivot``."""
+def _shared_pivots(
+    left: np.ndarray, right: np.ndarray, heading: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per pair, how many pivots it shares, and whether the left's first of them are ``heading``."""
     holds = np.zeros((max(left.max(initial=0), right.max(initial=0)) + 1, len(right)), np.uint8)
     holds[right, np.arange(len(right))[:, None]] = 1
-    hits = holds[left]
-    is_before = np.cumsum(left == pivot, axis=1) == 0
-    earlier = (hits * is_before[:, :, None]).sum(axis=1, dtype=np.uint8)
-    return hits.sum(axis=1, dtype=np.uint8), earlier
+    hits, is_first = holds[left], np.ones((len(left), len(right)), bool)
+    for rank, pivot in enumerate(heading):
+        is_before = np.cumsum(left == pivot, axis=1) == 0
+        is_first &= (hits * is_before[:, :, None]).sum(axis=1, dtype=np.uint8) == rank
+    return hits.sum(axis=1, dtype=np.uint8), is_first
 
 
 def _lowest_reached(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:

@@ -35,11 +35,11 @@ def table_of(spark, vectors, labels):
     return frame(spark, VECTORS, zip(range(len(vectors)), vectors.tolist(), labels.tolist()))
 
 
-@pytest.mark.parametrize("block_rows", [(20, 20), (2048, 2048)])
-def test_links_and_components_match_brute_force_in_blocks_of_any_size(spark, block_rows):
+@pytest.mark.parametrize("layout", [{}, {"block_rows": (20, 20), "split_rows": 40}])
+def test_links_and_components_match_brute_force_in_any_layout(spark, layout):
     vectors, labels = clustered()
     linked, ids = true_links(vectors, labels), range(len(vectors))
-    settings = PivotSettings(block_rows=block_rows)
+    settings = PivotSettings(**layout)
     rows = find_near_vectors(table_of(spark, vectors, labels), F.col("label"), settings)
     roots = smallest_reached(ids, np.argwhere(linked))
     expected = [(i, linked[i].sum(), roots[i], i == roots[i]) for i in ids]
