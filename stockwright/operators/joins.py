@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwright.sources.storage import materialize
@@ -12,29 +12,37 @@ from stockwright.sources.storage import materialize
 BROADCAST_SETTING = "spark.stockwright.broadcastBytes"
 BROADCAST_BYTES = 64 * 2**20
 
-# Once this many of the commonest keys are set apart, no other holds much over 0.01% of the rows.
+# Once this many of the commonest keys are salted, no other holds much over 0.01% of the rows.
 _HOT_KEYS = 10_000
 _SAMPLED_SHARE = 0.01
 
 
 def lookup(facts: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a stored ``side`` with one row per key: inner, left, semi or anti.
+    """Join ``facts`` to a stored ``side`` with few rows per key: inner, left, semi or anti.
 
-    The side is measured, and broadcast if it is within the session's limit. Otherwise only its
-    rows for the commonest keys are, and the other facts are shuffled. Those keys are told from a
-    sample, which decides the way that a row takes but never the result.
+    The side is measured, and broadcast if it is within the session's limit. Otherwise both are
+    shuffled, with the facts of the commonest keys salted over several tasks. Those keys are told
+    from a sample, which decides the way that a row takes but never the result.
     """
-    keys = list(keys)
-    limit = int(facts.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
-    if _bytes_in(side) <= limit:
+    keys, settings = list(keys), facts.sparkSession.conf
+    if _bytes_in(side) <= int(settings.get(BROADCAST_SETTING, str(BROADCAST_BYTES))):
         return facts.join(F.broadcast(side), keys, how)
     key = F.struct(*keys)
     counts = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(key.alias("_hot_key")).count()
-    hot_keys = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(_HOT_KEYS)))
-    is_hot = key == F.col("_hot_key")
-    hot_side = F.broadcast(side.join(hot_keys, is_hot, "left_semi"))
-    hot = facts.join(hot_keys, is_hot, "left_semi").join(hot_side, keys, how)
-    return hot.unionByName(facts.join(hot_keys, is_hot, "left_anti").join(side, keys, how))
+    # No key gets more salts than it has sampled rows, which bounds the copies of the side's rows.
+    salts = F.least("count", F.lit(int(settings.get("spark.sql.shuffle.partitions"))))
+    commonest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS)
+    hot_keys = F.broadcast(materialize(commonest.select("_hot_key", salts.alias("_salts"))))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot_keys, key == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
+
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    own_salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(facts, F.spark_partition_id() % own_salts)
+    copied = salted(side, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _bytes_in(rows: DataFrame) -> int:

@@ -1,6 +1,7 @@
 """What keeps the jobs efficient on large tables shows in their physical plans."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,18 +63,19 @@ def test_masters_are_broadcast_only_by_their_size(spark, small_dir, plan_of, con
     assert not re.search("Broadcast|Cartesian|Python", plan_of(job(spark, small_dir)))
 
 
-def test_a_lookup_over_the_limit_shuffles_only_the_rare_keys(spark, plan_of, configure):
+def test_a_lookup_over_the_limit_spreads_a_hot_key_in_one_pass(spark, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1", "spark.sql.adaptive.enabled": "false"})
     third_is_hot = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("id")
-    facts = spark.range(0, 30_000, numPartitions=8).select(third_is_hot)
-    side = spark.range(30_000).withColumn("label", F.lit("x"))
+    facts = spark.range(0, 30_000, numPartitions=64).select(third_is_hot)
+    side = spark.range(40_000).withColumn("label", F.lit("x"))
     assert "SortMergeJoin" not in plan_of(lookup(facts, side, ["id"]))
-    configure({BROADCAST_SETTING: "100"})
+    configure({BROADCAST_SETTING: "100", "spark.sql.shuffle.partitions": "64"})
     joined = lookup(facts, side, ["id"])
     plan = plan_of(joined)
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin LeftAnti" in plan
+    assert "SortMergeJoin" in plan and plan.count("Range (0, 30000") == 1
     placed = joined.select("id", F.spark_partition_id()).collect()
-    assert len(placed) == 30_000 and len({task for key, task in placed if key == 0}) == 8
+    hot_rows = Counter(task for key, task in placed if key == 0)
+    assert len(placed) == 30_000 and max(hot_rows.values()) <= hot_rows.total() / 10
 
 
 @pytest.mark.parametrize(
