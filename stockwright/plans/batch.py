@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ from stockwright.sources.day_table import days_in
 from stockwright.sources.lake import AUDIT, Lake
 from stockwright.sources.run_log import DONE, SKIPPED, STARTED, Outcome, RunLog
 from stockwright.sources.storage import materialize
-from stockwright.sources.tables import Tables, TableSource, read_if_possible
+from stockwright.sources.tables import TableSource, read_if_possible
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +49,8 @@ class DayFailed(LookupError):
     """A stage could not be done for the one day that was asked for."""
 
 
-@dataclass(frozen=True)
-class Feeds:
-    """Orders and stock counts that come from somewhere else than the input tables."""
+class Feeds(Protocol):
+    """Where orders and stock counts come from. Each is asked for only when a stage needs it."""
 
     orders: DataFrame
     stock: DataFrame
@@ -63,7 +63,7 @@ class DailyBatch:
     The aggregate is published in the catalog ``database``, by default one of the lake's own.
     """
 
-    feeds: Tables | Feeds
+    feeds: Feeds
     masters: TableSource
     lake: Lake
     policy: str = "round10"

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from stockwright.functions.quantities import total
 from stockwright.operators import aggregate, demand, ordering
 from stockwright.operators.lines import order_lines, sold_lines
 from stockwright.plans import stages
-from stockwright.plans.batch import STAGES, DailyBatch, Feeds
+from stockwright.plans.batch import STAGES, DailyBatch
 from stockwright.plans.common import DEMAND_CTES, SALES_CTES, money_as_double
 from stockwright.plans.daily import DAILY_REPLENISHMENT_RUN_SQL
 from stockwright.session import together
@@ -41,25 +43,32 @@ def accept_stock_files(lake: Lake, files: DataFrame, days: list[date]) -> DataFr
     return raw_files.good_stock(parsed)
 
 
-def land_and_accept(tables: Tables, lake: Lake, day: date | None) -> tuple[Feeds, list[date]]:
-    """Land the files of one day or of all, and return what the landed files hold, and their days.
+@dataclass(frozen=True)
+class LandedFeeds:
+    """What the files landed for ``days`` hold. What cannot be loaded is quarantined on the way."""
 
-    What cannot be loaded is quarantined.
-    """
-    zones = lake.landed_order_files, lake.landed_stock_files
-    order_days, stock_days = together(
-        lake.spark,
-        lambda: landing.land(tables.files_of("order_files", day), zones[0]),
-        lambda: landing.land(tables.files_of("stock_files", day), zones[1]),
-    )
-    days = [day] if day else sorted({*order_days, *stock_days})
-    order_files, stock_files = (landing.landed_files(zone, days) for zone in zones)
-    orders, stock = together(
-        lake.spark,
-        lambda: raw_files.good_orders(accept_order_files(lake, order_files, days)),
-        lambda: store(accept_stock_files(lake, stock_files, days)),
-    )
-    return Feeds(orders, stock), days
+    lake: Lake
+    days: list[date]
+
+    @classmethod
+    def land(cls, tables: Tables, lake: Lake, day: date | None = None) -> LandedFeeds:
+        """Land the order and stock files of one day, or of all days."""
+        order_days, stock_days = together(
+            lake.spark,
+            lambda: landing.land(tables.files_of("order_files", day), lake.landed_order_files),
+            lambda: landing.land(tables.files_of("stock_files", day), lake.landed_stock_files),
+        )
+        return cls(lake, [day] if day else sorted({*order_days, *stock_days}))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        files = landing.landed_files(self.lake.landed_order_files, self.days)
+        return raw_files.good_orders(accept_order_files(self.lake, files, self.days))
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        files = landing.landed_files(self.lake.landed_stock_files, self.days)
+        return store(accept_stock_files(self.lake, files, self.days))
 
 
 ORDER_FILE_CTES = """
@@ -182,14 +191,15 @@ def replenishment_from_raw_files(
     Days that lack orders or stock are reported and get no orders.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    feeds, days = land_and_accept(tables, lake, None)
-    sales = materialize(aggregate.daily_sales(sold_lines(feeds.orders)))
-    demand_rows = demand.to_order(demand.needs(sales, feeds.stock, tables.products))
+    feeds = LandedFeeds.land(tables, lake)
+    orders, stock = together(spark, lambda: feeds.orders, lambda: feeds.stock)
+    sales = materialize(aggregate.daily_sales(sold_lines(orders)))
+    demand_rows = demand.to_order(demand.needs(sales, stock, tables.products))
     drafts = materialize(ordering.draft_lines(demand_rows, tables.products, tables.suppliers))
     placed, failures = together(
         spark,
-        lambda: stages.store_orders(lake, drafts, days),
-        lambda: stages.missing_inputs(days, sales, feeds.stock),
+        lambda: stages.store_orders(lake, drafts, feeds.days),
+        lambda: stages.missing_inputs(feeds.days, sales, stock),
     )
     stages.report("replenishment", placed | failures)
     return money_as_double(ordering.placed(drafts)).select(
@@ -230,10 +240,10 @@ def daily_run_from_files(
     landed first, and the batch works on all that has been landed for its days.
     """
     tables, lake = open_lake(spark, data_dir, lake_dir)
-    feeds, days = land_and_accept(tables, lake, None if day is None else parse_day(day))
+    feeds = LandedFeeds.land(tables, lake, None if day is None else parse_day(day))
     batch = DailyBatch(feeds, masters or tables, lake, policy, database=database)
-    batch.run(days, only=STAGES if stage is None else [stage], resume=resume)
-    return batch.audit(days)
+    batch.run(feeds.days, only=STAGES if stage is None else [stage], resume=resume)
+    return batch.audit(feeds.days)
 
 
 DAILY_RUN_FROM_FILES_SQL = f"""
