@@ -11,6 +11,7 @@ from stockwright.llm.embeddings import find_near_vectors
 from stockwright.llm.html_text import extract_text
 from stockwright.llm.licenses import scan_licenses
 from stockwright.llm.near_duplicates import find_near_duplicates
+from stockwright.llm.rows import utf8
 from stockwright.llm.sharding import assign_shards, text_bytes, text_group
 from stockwright.llm.tables import read_table, training_labels
 from stockwright.operators.ranking import numbered
@@ -76,13 +77,14 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, with a checksum to verify the written shards by.
 
     The ``law`` is that shards have near equal bytes. One more shard moves all cuts, so no
-    ``grown_shard`` is promised. Only sizes and hashes are shuffled, not the texts.
+    ``grown_shard`` is promised. Only sizes and hashes are shuffled, not the texts. A null text has
+    no bytes, and so the checksum 0.
     """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id",
         text_bytes().alias("size"),
         text_group().alias("group"),
-        F.crc32("text").alias("text_crc32"),
+        F.crc32(utf8("text")).alias("text_crc32"),
     )
     return assign_shards(docs, F.col("size"), SHARDS, F.col("group"), ["doc_id"]).select(
         "doc_id",
