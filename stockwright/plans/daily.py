@@ -187,7 +187,7 @@ def aggregate_publication(
     batch = DailyBatch(tables, tables, lake, database=database)
     days = _run_alone(batch, "publish", day, tables.orders)
     return (
-        labelled("file_format", stages.published_copies(batch.catalog, days))
+        labelled("file_format", stages.published_copies(lake, batch.catalog, days))
         .groupBy("batch_date", "file_format")
         .agg(
             F.count("*").alias("row_count"),

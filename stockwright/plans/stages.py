@@ -81,10 +81,13 @@ def publish_stage(lake: Lake, catalog: Catalog, days: Days) -> Outcomes:
     return outcomes
 
 
-def published_copies(catalog: Catalog, days: Days) -> dict[str, DataFrame]:
-    """By format, the days' rows in the tables that ``publish_stage`` has registered."""
-    names = {form: _published_name(form) for form in ("csv", "parquet", "json")}
-    return {form: on_days(days, catalog.read(n)) for form, n in names.items() if catalog.has(n)}
+def published_copies(lake: Lake, catalog: Catalog, days: Days) -> dict[str, DataFrame]:
+    """By format, the days' stored aggregate and what the catalog finds in each published copy."""
+    copies = {"csv": lake.sku_daily.read(days)}
+    for file_format in ("parquet", "json"):
+        if catalog.has(name := _published_name(file_format)):
+            copies[file_format] = on_days(days, catalog.read(name))
+    return copies
 
 
 def demand_stage(
