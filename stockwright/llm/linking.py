@@ -104,7 +104,8 @@ def map_tiles(
 
     dealt = tiled.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
     schema = ", ".join(f"`{name}` long" for name in outputs)
-    return dealt.select("group", "tile", *inputs).mapInArrow(in_task, schema)
+    keys = F.col("group").alias("_group"), F.col("tile").alias("_tile")
+    return dealt.select(*keys, *inputs).mapInArrow(in_task, schema)
 
 
 def fair_block_weight(members: DataFrame, least: int, most: int) -> int:

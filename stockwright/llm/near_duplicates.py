@@ -224,8 +224,7 @@ def _link_groups(
         return np.array([groups, nodes, roots])[:, nodes != roots]
 
     def links_in(tiled: DataFrame) -> DataFrame:
-        inputs = ["of_group", "node", "family", "payload"]
-        tiled = tiled.withColumn("of_group", F.col("group"))
+        inputs = ["group", "node", "family", "payload"]
         return store(linking.map_tiles(tiled, compare, inputs, ["group", "node", "root"]))
 
     sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
