@@ -151,13 +151,14 @@ def _fit_pivots(classes: DataFrame, settings: PivotSettings) -> np.ndarray:
     sample = [vector.values.to_numpy() for vector in sample]
     if not sample:
         return np.ones((1, 1))
-    waiting = _in_pivot_space(sample, int(np.median([len(vector) for vector in sample])))
+    units = _in_pivot_space(sample, int(np.median([len(vector) for vector in sample])))
     apart = math.cos(min(3 * math.acos(settings.threshold), math.pi / 3)) - 1e-9
-    pivots = []
-    while len(waiting):
-        is_close = np.append(True, waiting[1:] @ waiting[0] >= apart)
-        pivots.append(waiting[is_close].sum(axis=0))
-        waiting = waiting[~is_close]
+    closeness = (row for part in np.array_split(units, 32) for row in part @ units.T >= apart)
+    pivots, is_free = [], np.ones(len(units), bool)
+    for number, is_close in enumerate(closeness):
+        if is_free[number]:
+            pivots.append(units[is_close & is_free].sum(axis=0))
+            is_free &= ~is_close
     return _unit(np.array(pivots))
 
 
