@@ -138,7 +138,7 @@ class DailyBatch:
     def _unsettled(self, stage: str, days: Days) -> list[date]:
         """The days on which the stage has not ended, or can now end better than it did."""
         ended = {day: outcome for day in days if (outcome := self.outcome(stage, day))}
-        unsettled = set(days) - set(ended)
+        unsettled = {day for day in days if ended.get(day) in (None, NO_INPUT)}
         if unsold := [day for day in ended if ended[day] == NO_ORDERS]:
             unsettled.update(days_in(sold_lines(on_days(unsold, self.feeds.orders))))
         if uncounted := [day for day in ended if ended[day] == NO_STOCK]:

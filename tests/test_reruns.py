@@ -73,6 +73,8 @@ def test_stand_ins_are_logged_and_replaced_once_the_masters_are_back(spark, one_
 
 
 def test_a_new_aggregate_never_leaves_old_demand_in_use(spark, one_sale, lake_dir):
+    too_early = daily.daily_replenishment_run(spark, one_sale, lake_dir, stage="demand")
+    assert too_early.first().status == "NO_INPUT"
     assert daily.supplier_order_generation(spark, one_sale, lake_dir).first().quantity_ordered == 20
     add_rows(one_sale, "store_orders", [order(item("A", 2000))])
     daily.sku_daily_aggregation(spark, one_sale, lake_dir)
