@@ -24,15 +24,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwright.functions.frames import stacked
 from stockwright.llm import linking, sketches
 from stockwright.llm.rows import document_key, unwrapped, utf8, wrapped
-from stockwright.llm.words import in_steps
-from stockwright.operators.components import connected_components
+from stockwright.llm.words import in_small_batches, in_steps
 from stockwright.operators.joins import lookup
 from stockwright.operators.ranking import top_rows
 from stockwright.sources.storage import store
 
 _ANCHORS = 16
+_SMALL_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -155,28 +156,30 @@ def _buckets(
     band_starts = F.sequence(F.lit(1), F.lit(2 * settings.bins), F.lit(band_bytes))
     bands = classes.select("node", "sketch", F.explode(band_starts).alias("start"))
     key = F.xxhash64("start", F.substring("sketch", F.col("start"), band_bytes))
-    members = _shared_keys(bands.select("node", key.alias("key")))
+    members = _shared_keys(bands.select("node", key.alias("key")), settings)
 
-    is_crowded = F.col("size") > settings.crowded
-    crowd = members.filter(is_crowded)
+    crowd = members.filter("is_crowded")
     if not crowd.isEmpty():
         prefixes = _prefixes(with_texts(crowd.select("node").distinct()), settings)
-        still_crowd = crowd.join(prefixes.filter(is_crowded), "node", "left_semi")
-        by_rare_shingle = _shared_keys(prefixes.filter(~is_crowded).select("node", "key"))
-        members = members.filter(~is_crowded).unionByName(still_crowd).unionByName(by_rare_shingle)
+        is_common = F.col("size") > settings.crowded
+        still_crowd = crowd.join(prefixes.filter(is_common), "node", "left_semi")
+        by_rare_shingle = _shared_keys(prefixes.filter(~is_common).drop("size"), settings)
+        members = stacked([members.filter("NOT is_crowded"), still_crowd, by_rare_shingle])
     return members.select("group", "node")
 
 
-def _shared_keys(keyed: DataFrame) -> DataFrame:
-    """Per ``key`` that several nodes have: each ``node``, with the bucket's ``group`` and ``size``.
+def _shared_keys(keyed: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Per ``key`` that several nodes have: each ``node``, a ``group``, and if that ``is_crowded``.
 
-    A group is named after its members, so the many keys that the same nodes share make one group.
+    Near copies share many keys. So that their sketches do not travel once for each, small buckets
+    with the same lowest node make one group, and so do large ones with the same members.
     """
-    buckets = keyed.groupBy("key").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group")
-    )
+    size = F.count("*")
+    group = F.when(size <= _SMALL_BUCKET, F.min("node")).otherwise(F.bit_xor(F.xxhash64("node")))
+    buckets = keyed.groupBy("key").agg(size.alias("size"), group.alias("group"))
     shared = lookup(keyed, store(buckets.filter(F.col("size") > 1)), ["key"])
-    return store(shared.select("node", "group", "size").distinct())
+    is_crowded = (F.col("size") > settings.crowded).alias("is_crowded")
+    return store(shared.select("node", "group", is_crowded).distinct())
 
 
 def _prefixes(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
