@@ -76,7 +76,7 @@ def find_near_vectors(
     found = store(compared.unionByName(_family_links(described)))
 
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = linking.component_ids(classes, store(found.select("node", "root").distinct()))
+    components = linking.component_ids(classes, found)
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
     linked = components.join(counts, "node", "left").withColumn("n_links", n_links)
     linked = store(linked.filter(F.col("n_links") > 0).select("digest", "n_links", "component_id"))
@@ -239,7 +239,7 @@ def _compare(
     other_ends = np.roll(ends, len(at_left))
     links = np.zeros(len(nodes), np.int64)
     np.add.at(links, ends, copies[other_ends])
-    roots = nodes[_lowest_reached(len(nodes), ends, other_ends)]
+    roots = nodes[linking.lowest_reached(len(nodes), ends, other_ends)]
     return np.array([nodes, roots, links])[:, links > 0]
 
 
@@ -267,15 +267,6 @@ def _shared_pivots(
     return hits.sum(axis=1, dtype=np.uint8), is_first
 
 
-def _lowest_reached(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
-    """For each of ``count`` members, the lowest that it reaches by the links, given both ways."""
-    roots = np.arange(count)
-    while not np.array_equal(roots[ends], roots[other_ends]):
-        np.minimum.at(roots, ends, roots[other_ends])
-        roots = roots[roots]
-    return roots
-
-
 def _in_pivot_space(vectors: Sequence[np.ndarray], length: int) -> np.ndarray:
     """Unit vectors of the pivots' length: shorter ones are padded, longer ones folded onto it."""
     scaled = (vector.astype(np.float64) / np.abs(vector).max() for vector in vectors)

@@ -21,6 +21,7 @@ from stockwright.operators.joins import lookup
 from stockwright.sources.storage import store
 
 _ROWS_PER_BATCH = 50_000
+_LINKS_PER_TASK = 2_000_000
 
 
 def classes_of(rows: DataFrame, *carried: str) -> DataFrame:
@@ -37,10 +38,38 @@ def classes_of(rows: DataFrame, *carried: str) -> DataFrame:
     return store(classes.select(node, "digest", "copies", "id", "one.*"))
 
 
+def components_of(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the stored ``links`` (``node``, ``root``) with the lowest that it reaches.
+
+    Every task first turns its own share of the links into stars. Most components are small, and
+    this leaves the distributed steps little more than those that span several tasks.
+    """
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches)
+            nodes, ends = np.unique(np.concatenate(table.columns), return_inverse=True)
+            roots = nodes[lowest_reached(len(nodes), ends, np.roll(ends, table.num_rows))]
+            yield pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    shares = links.select("node", "root").coalesce(1 + links.count() // _LINKS_PER_TASK)
+    return connected_components(store(shares.mapInArrow(in_task, "node long, root long")))
+
+
+def lowest_reached(count: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
+    """For each of ``count`` members, the lowest that it reaches by the links, given both ways."""
+    roots = np.arange(count)
+    while not np.array_equal(roots[ends], roots[other_ends]):
+        np.minimum.at(roots, roots[ends], roots[other_ends])
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
 def component_ids(classes: DataFrame, links: DataFrame) -> DataFrame:
     """The classes with their ``component_id``, the smallest id that they reach by ``links``."""
     slim = classes.select("node", "digest", "copies", "id")
-    linked = store(connected_components(links).join(slim.select("node", "id"), "node"))
+    linked = store(components_of(links).join(slim.select("node", "id"), "node"))
     smallest = store(linked.groupBy("root").agg(F.min("id").alias("smallest")))
     reached = slim.join(lookup(linked.drop("id"), smallest, ["root"]), "node", "left")
     component_id = F.coalesce("smallest", "id").alias("component_id")

@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets become one node.
 2. Nodes that agree in a band of their fast similarity sketches share a bucket.
 3. Within buckets, sketches are compared with a wide margin. What this connects is a
-   *neighbourhood*; only its members' texts are ever shuffled.
+   *neighbourhood*; only its members' texts are needed again.
 4. Within neighbourhoods, links are confirmed on the full sets, and their components are the result.
 
 Steps 3 and 4 return spanning forests, never pairs. A bucket that is crowded by a common passage is
@@ -116,7 +116,7 @@ def _label(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     buckets = _buckets(classes, with_texts, settings)
     screened = buckets.join(classes.select("node", F.col("sketch").alias("payload")), "node")
     screen = partial(sketches.roots_by_sketch, min_agreed=settings.min_agreed)
-    near = connected_components(_link_groups(screened, screen, settings))
+    near = linking.components_of(_link_groups(screened, screen, settings))
 
     members = with_texts(near).withColumnsRenamed({"root": "group", "text": "payload"})
     verify = partial(sketches.roots_by_text, width=settings.width, percent=settings.percent)
@@ -240,7 +240,7 @@ def _link_groups(
     first_tiles = placed.unionByName(anchors.withColumn("tile", F.explode(other_tiles)))
     links = links_in(first_tiles.withColumn("family", F.col("node")))
     if not large.isEmpty():
-        related = in_large.join(links, ["group", "node"], "left")
+        related = lookup(in_large, links, ["group", "node"], "left")
         related = related.select(*members.columns, F.coalesce("root", "node").alias("family"))
         links = links.union(links_in(linking.tiles_of(related, block_bytes)))
-    return store(links.select("node", "root").distinct())
+    return links
