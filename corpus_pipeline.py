@@ -19,7 +19,8 @@ from stockwright.sources.storage import store
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model fitted on the labelled ones of ``docs`` rejects; without one, nothing."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, training_labels(spark, sf_dir)))
+    sample = toxicity.training_sample(docs, training_labels(spark, sf_dir))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(sample))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

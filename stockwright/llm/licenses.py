@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from stockwright.llm.license_texts import TEMPLATES
 from stockwright.llm.rows import unwrapped, utf8, wrapped
-from stockwright.llm.words import AT_PUNCTUATION, Words, gram_hashes, in_steps
+from stockwright.llm.words import AT_PUNCTUATION, Words, gram_hashes, in_small_batches, in_steps
 
 MATCH = "license string, coverage double, matched_words int, start long, end long"
 MAX_TEMPLATE_BYTES = 8 * 2**20
@@ -63,7 +63,7 @@ def scan_licenses(
         for rows, texts in in_steps(batches):
             yield rows.append_column("matches", pa.array(index.scan(texts), arrow_type))
 
-    rows = wrapped(docs, text=utf8("text"))
+    rows = in_small_batches(wrapped(docs, text=utf8("text")))
     scanned = rows.mapInArrow(in_task, StructType([rows.schema["row"]]).add("matches", matches))
     return unwrapped(scanned, "matches")
 

@@ -145,7 +145,8 @@ def _sketched(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
             yield pa.record_batch(columns)
 
     added = StructType.fromDDL("n_shingles long, digest binary, sketch binary")
-    return texts.mapInArrow(in_task, StructType([texts.schema["document"], *added]))
+    schema = StructType([texts.schema["document"], *added])
+    return in_small_batches(texts).mapInArrow(in_task, schema)
 
 
 def _buckets(

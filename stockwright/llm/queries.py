@@ -36,7 +36,7 @@ def cyclic_weights(measured: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has seen no label of the ``held_out`` fifth."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    model = toxicity.fit_toxicity(toxicity.training_sample(docs, training_labels(spark, data_dir)))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         toxicity.is_held_out().alias("held_out"),

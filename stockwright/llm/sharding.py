@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockwright.llm.rows import unwrapped, utf8, wrapped
+from stockwright.llm.words import in_small_batches
 from stockwright.sources.storage import store
 
 
@@ -84,7 +85,7 @@ def _with_prefix_sums(keyed: DataFrame, order: Sequence[Column]) -> DataFrame:
     ranges = keyed.withColumn("origin", F.spark_partition_id()).repartitionByRange(*keys)
     ranges = ranges.sortWithinPartitions(*keys).withColumn("block", F.spark_partition_id())
     schema = StructType([*ranges.schema]).add("offset", "long").add("position", "long")
-    blocks = store(ranges.mapInArrow(_local_sums, schema))
+    blocks = store(in_small_batches(ranges).mapInArrow(_local_sums, schema))
 
     earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     totals = blocks.groupBy("block").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))

@@ -1,12 +1,13 @@
 """Toxicity scores from a recurrent network over all overlapping windows of every text.
 
-The network (see ``window_classifier``) is fitted on a bounded sample of labelled documents. Scoring
-is then one pass over the corpus, without a shuffle.
+The network (see ``window_classifier``) is fitted by one task on a bounded sample of labelled
+documents. Scoring is then one pass over the corpus, without a shuffle.
 """
 
 from __future__ import annotations
 
 import logging
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stockwright.llm import window_classifier
 from stockwright.llm.rows import unwrapped, utf8, wrapped
-from stockwright.llm.window_classifier import NetworkSettings, WindowClassifier
-from stockwright.llm.words import in_steps
+from stockwright.llm.window_classifier import NetworkSettings, WindowClassifier, fit
+from stockwright.llm.words import in_small_batches, in_steps
 from stockwright.sources.storage import store
 
 log = logging.getLogger(__name__)
@@ -31,19 +31,17 @@ def is_held_out(folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
-def fit_toxicity(
+def training_sample(
     docs: DataFrame,
     labels: DataFrame,
     documents_per_label: int = 2000,
     bytes_per_label: int = 8 * 2**20,
-    settings: NetworkSettings = NetworkSettings(),
-) -> WindowClassifier | None:
-    """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the texts of ``docs``.
+) -> DataFrame:
+    """Each sampled ``text`` with its ``labels.toxic``, and the ``prior`` share of toxic labels.
 
     The sample has at most ``documents_per_label`` ids and ``bytes_per_label`` of whole, distinct
     texts for each label, none over an eighth of that, chosen by hash so that reruns agree. Null ids
-    and labels are ignored, and an id labelled both ways is toxic. Without a text for each label,
-    there is no model.
+    and labels other than 0 and 1 are ignored, and an id labelled both ways is toxic.
     """
     labelled = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labelled = labelled.agg(F.max("toxic").alias("toxic"))
@@ -58,14 +56,27 @@ def fit_toxicity(
 
     in_order = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
     fitting = texts.withColumn("bytes", F.sum(F.length("text")).over(in_order))
-    sample = fitting.filter(F.col("bytes") <= bytes_per_label).toArrow().sort_by("bytes")
-    prior = labelled.agg(F.avg("toxic")).first()[0]
-    model = window_classifier.fit(
-        sample["text"].to_pylist(), sample["toxic"].to_pylist(), prior, settings
-    )
-    if model is None:
-        log.warning("no toxic or no clean text to learn from; every text will score 0")
-    return model
+    prior = F.lit(labelled.agg(F.avg("toxic")).first()[0]).cast("double").alias("prior")
+    return fitting.filter(F.col("bytes") <= bytes_per_label).select("text", "toxic", prior)
+
+
+def fit_toxicity(
+    sample: DataFrame, settings: NetworkSettings = NetworkSettings()
+) -> WindowClassifier | None:
+    """Train on a :func:`training_sample`. Without a text for each label, there is no model."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        texts, labels, priors = zip(*rows) if rows else ((), (), (None,))
+        if model := fit(texts, labels, priors[0], settings):
+            learnt = model.vocabulary, model.embeddings, model.weights
+            yield pa.record_batch({"learnt": [pickle.dumps(learnt)]})
+
+    fitted = in_small_batches(store(sample)).coalesce(1).mapInArrow(in_task, "learnt binary")
+    for row in fitted.collect():
+        return WindowClassifier(settings, *pickle.loads(row.learnt))
+    log.warning("no toxic or no clean text to learn from; every text will score 0")
+    return None
 
 
 def score_toxicity(docs: DataFrame, model: WindowClassifier | None) -> DataFrame:
@@ -89,5 +100,5 @@ def _scored(docs: DataFrame, model: WindowClassifier | None) -> DataFrame:
             scores = model.score(texts) if model else np.zeros(len(texts))
             yield rows.append_column("score", pa.array(scores))
 
-    rows = wrapped(docs, text=utf8("text"))
+    rows = in_small_batches(wrapped(docs, text=utf8("text")))
     return rows.mapInArrow(in_task, StructType([rows.schema["row"]]).add("score", "double"))

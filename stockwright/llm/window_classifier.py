@@ -20,7 +20,7 @@ from stockwright.llm import recurrent
 from stockwright.llm.words import AT_PUNCTUATION, Words, mix, spread
 
 _WINDOWS_AT_ONCE = 512
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 128
 # The windows of a text, besides its best so far, that one training step looks at.
 _RIVALS = 3
 # A text that is judged right is drawn for training as if it were off by this much.
@@ -230,7 +230,7 @@ def _vocabulary(clean: list[bytes], marked: list[bytes], settings: NetworkSettin
     for_it, against = _text_counts(marked), _text_counts(clean)
     chance = for_it.sum() / (for_it.sum() + against.sum())
     telling = chance * _TELLING_ODDS / (chance * _TELLING_ODDS + 1 - chance)
-    against = against.reindex(for_it.index, fill_value=0)
+    against = against.align(for_it, join="right", fill_value=0)[0]
     evidence = for_it * np.log(telling / chance) + against * np.log((1 - telling) / (1 - chance))
     strongest = evidence[evidence >= settings.min_evidence].nlargest(settings.telling_features)
     commonest = (for_it + against).nlargest(settings.common_features)
@@ -239,12 +239,17 @@ def _vocabulary(clean: list[bytes], marked: list[bytes], settings: NetworkSettin
 
 def _text_counts(texts: list[bytes]) -> pd.Series:
     """In how many of the texts each feature occurs."""
-    counts = []
+    features, counts = np.empty(0, np.uint64), np.empty(0, np.int32)
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
         split = (Words.split([t], AT_PUNCTUATION) for t in texts[first : first + _TEXTS_AT_ONCE])
-        features = np.concatenate([pd.unique(_features(words)[1]) for words in split])
-        counts.append(pd.Series(features).value_counts(sort=False))
-    return pd.concat(counts).groupby(level=0, sort=False).sum()
+        seen = np.concatenate([pd.unique(_features(words)[1]) for words in split])
+        seen, times = np.unique(seen, return_counts=True)
+        places = features.searchsorted(seen)
+        is_new = places == features.searchsorted(seen, "right")
+        counts[places[~is_new]] += times[~is_new]
+        features = np.insert(features, places[is_new], seen[is_new])
+        counts = np.insert(counts, places[is_new], times[is_new])
+    return pd.Series(counts, features)
 
 
 def _joined(texts: list[_Encoded]) -> _Encoded:

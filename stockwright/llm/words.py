@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-# The text that is worked on at a time. The arrays made from it take some twenty times as much.
-STEP_BYTES = 2 * 2**20
+# The text that is worked on at a time. The arrays made from it take up to fifty times as much.
+STEP_BYTES = 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SPACE = 0x20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -88,6 +90,18 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, on a session that hands Python a few megabytes at a time unless told otherwise.
+
+    By default a batch has 10,000 documents, and both the JVM and the worker hold several of those
+    outside the heap. The setting is read when the rows are computed, so it stays on the session.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, 4 * STEP_BYTES)
+    return rows
+
+
 def in_steps(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut batches into about ``STEP_BYTES`` of whole texts: the other columns, and ``text``."""
     for batch in batches:

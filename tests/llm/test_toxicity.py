@@ -70,19 +70,20 @@ def test_odd_and_very_long_texts_are_scored_and_filtered(spark, model):
     assert_clashes_survive(kept)
 
 
-def test_the_sample_is_bounded_and_takes_only_usable_labels(spark, monkeypatch):
-    monkeypatch.setattr(window_classifier, "fit", lambda *arguments: arguments)
+def test_the_sample_is_bounded_and_takes_only_usable_labels(spark):
     docs = frame(spark, DOCS, [(number, f"text {number:05d}") for number in range(100)] * 2)
     odd = [(None, 1), (90, None), (91, 7), (500, 1), (0, 0), (1, 0)]
     labels = frame(spark, LABELS, [*((number, int(number < 20)) for number in range(80)), *odd])
-    texts, marks, prior, _ = toxicity.fit_toxicity(docs, labels, 30, bytes_per_label=250)
-    assert (marks.count(0), marks.count(1), prior) == (25, 20, 0.25)
+    sample = toxicity.training_sample(docs, labels, 30, bytes_per_label=250)
+    texts, marks, priors = zip(*sample.collect())
+    assert (marks.count(0), marks.count(1), set(priors)) == (25, 20, {0.25})
     assert all(mark == (int(text.split()[1]) < 20) for text, mark in zip(texts, marks))
 
 
 def test_without_both_labels_nothing_is_rejected(spark):
     docs = frame(spark, DOCS, [(1, "ba ke"), (2, None)])
-    model = toxicity.fit_toxicity(docs, frame(spark, LABELS, [(1, 1), (2, 0)]))
+    labels = frame(spark, LABELS, [(1, 1), (2, 0)])
+    model = toxicity.fit_toxicity(toxicity.training_sample(docs, labels))
     assert model is None and toxicity.drop_toxic(docs, model).count() == 2
 
 
