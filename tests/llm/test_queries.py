@@ -4,13 +4,14 @@ import html
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 
 from stockwright import cli
 from stockwright.llm import queries
-from tests.llm.corpus import shingles
+from tests.llm.corpus import shingles, smallest_reached
 
 NOTICES = {
     "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
@@ -47,6 +48,19 @@ def test_shards_hold_every_document_once_and_near_equal_bytes(spark, medium_dir,
     assert sizes == pytest.approx([sum(sizes) / 8] * 8, abs=max(row.size for row in placed))
 
 
+def test_components_are_those_of_comparing_all_documents(spark, medium_dir, rows_of):
+    docs = rows_of("documents")
+    ids, sets = [doc["doc_id"] for doc in docs], [shingles(doc["text"]) for doc in docs]
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(docs)), 2)
+        if (shared := len(sets[a] & sets[b])) and 100 * shared >= 75 * len(sets[a] | sets[b])
+    ]
+    expected = zip(ids, map(len, sets), smallest_reached(ids, links))
+    found = queries.near_duplicate_documents(spark, medium_dir).collect()
+    assert links and sorted(row[:3] for row in found) == sorted(expected)
+
+
 def test_every_notice_is_found_and_nothing_in_plain_prose(spark, medium_dir, rows_of):
     docs, matches = rows_of("documents"), queries.license_matches(spark, medium_dir).collect()
     noted = {(d["doc_id"], NOTICES[text]) for d in docs for text in NOTICES if text in d["text"]}
