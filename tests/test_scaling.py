@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from stockwright.operators import aggregate
 from stockwright.operators.groups import GROUP_SETTING, TASK_SETTING
+from stockwright.operators.joins import BROADCAST_SETTING
 from stockwright.operators.lines import sold_lines
 from stockwright.plans.ingest import lake_catalog_setup
 from stockwright.session import OPEN_FILES_SETTING, default_setting
@@ -85,3 +86,16 @@ def test_distinct_counts_are_exact_and_copy_only_crowded_groups(
         (day(0), "B", None, 1, 1, None, None),
         (day(1), "A", 5, 1, 1, 5.0, 5.0),
     ]
+
+
+def test_many_corrections_need_no_shuffle_of_whole_lines(spark, tables, plan_of, configure):
+    configure({BROADCAST_SETTING: "1"})
+    late = order(item("A", 4), item("C", 1), on=1, order_date=str(day(0)))
+    orders = Tables(spark, tables(store_orders=[order(item("A", 2), item("B", 3)), late])).orders
+    stored = aggregate.sku_daily(sold_lines(orders)).replace(3, 99, "total_quantity")
+    lines = aggregate.lines_by_sales_date(orders)
+    restated = aggregate.restate(stored, lines, aggregate.late_corrections(lines))
+    plan = plan_of(restated)
+    assert shuffles(plan, "order_id") and not shuffles(plan, "unit_price")
+    found = values(restated, "sku", "total_quantity", "num_orders")
+    assert found == [("A", 6, 2), ("B", 99, 1), ("C", 1, 1)]
