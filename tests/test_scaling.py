@@ -12,6 +12,7 @@ from stockwright.operators import aggregate
 from stockwright.operators.groups import GROUP_SETTING, TASK_SETTING
 from stockwright.operators.joins import BROADCAST_SETTING
 from stockwright.operators.lines import sold_lines
+from stockwright.plans import daily
 from stockwright.plans.ingest import lake_catalog_setup
 from stockwright.session import OPEN_FILES_SETTING, default_setting
 from stockwright.sources.lake import Lake
@@ -99,3 +100,9 @@ def test_many_corrections_need_no_shuffle_of_whole_lines(spark, tables, plan_of,
     assert shuffles(plan, "order_id") and not shuffles(plan, "unit_price")
     found = values(restated, "sku", "total_quantity", "num_orders")
     assert found == [("A", 6, 2), ("B", 99, 1), ("C", 1, 1)]
+
+
+def test_the_json_copy_of_the_aggregate_is_compressed(spark, tables, lake_dir):
+    daily.stage_run_report(spark, tables(store_orders=[order(item("A", 30))]), lake_dir)
+    (line,) = unzipped_lines(Lake.at(spark, lake_dir).sku_daily_json)
+    assert json.loads(line)["total_quantity"] == 30
