@@ -106,3 +106,20 @@ def test_the_json_copy_of_the_aggregate_is_compressed(spark, tables, lake_dir):
     daily.stage_run_report(spark, tables(store_orders=[order(item("A", 30))]), lake_dir)
     (line,) = unzipped_lines(Lake.at(spark, lake_dir).sku_daily_json)
     assert json.loads(line)["total_quantity"] == 30
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        daily.daily_replenishment_run,
+    ],
+)
+def test_the_batch_shuffles_only_the_codes_of_a_line_and_once(
+    spark, tables, plan_of, monkeypatch, job
+):
+    kept, frame, checkpoint = [], type(spark.range(0)), type(spark.range(0)).checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: kept.append(rows) or checkpoint(rows))
+    job(spark, tables(store_orders=[order(item("A", 30))]))
+    plans = "".join(plan_of(rows.select("*")) for rows in kept)
+    (of_lines,) = shuffles(plans, "store_id")
+    assert "order_id" in of_lines and not re.search("quantity|sum", of_lines)
