@@ -115,6 +115,7 @@ def test_the_json_copy_of_the_aggregate_is_compressed(spark, tables, lake_dir):
         daily.aggregate_publication,
         daily.replenishment_resume,
         daily.net_demand_calculation,
+        daily.sku_daily_aggregation,
     ],
 )
 def test_the_batch_shuffles_only_the_codes_of_a_line_and_once(
