@@ -17,6 +17,7 @@ from stockwright.functions.quantities import is_finite, or_zero, total, total_if
 from stockwright.operators.joins import lookup
 from stockwright.operators.lines import is_on_time, order_lines
 from stockwright.operators.timeline import next_day
+from stockwright.sources.storage import materialize
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -101,7 +102,8 @@ def with_line_faults(lines: DataFrame, products: DataFrame) -> DataFrame:
 def latest_orders(orders: DataFrame) -> DataFrame:
     """The last received version of each order, with its size and the number of ``copies``.
 
-    Versions are reduced inside each task first, so an order sent very often costs no more.
+    The ids alone tell which orders came more than once, and only those are sorted and compared.
+    Their versions are reduced inside each task first, so an order sent very often costs no more.
     """
     version = F.struct(
         "received_at",
@@ -112,12 +114,17 @@ def latest_orders(orders: DataFrame) -> DataFrame:
         "order_date",
         "items",
     )
+    identified = orders.filter(F.col("order_id").isNotNull())
+    # A hash keeps the lookup small. An order that shares one by chance is compared with itself.
+    key = F.hash("order_id").alias("key")
+    repeated = materialize(identified.groupBy("order_id").count().filter("count > 1").select(key))
+    versions = identified.select(key, "order_id", version.alias("version"))
+    single, resent = (lookup(versions, repeated, ["key"], how) for how in ("anti", "semi"))
     return (
-        orders.filter(F.col("order_id").isNotNull())
-        .select("order_id", version.alias("version"))
-        .groupBy("order_id")
-        .agg(F.max("version").alias("latest"), F.count("*").alias("copies"))
-        .select("order_id", "latest.*", "copies")
+        resent.groupBy("order_id")
+        .agg(F.max("version").alias("version"), F.count("*").alias("copies"))
+        .unionByName(single.select("order_id", "version", F.lit(1).alias("copies")))
+        .select("order_id", "version.*", "copies")
     )
 
 

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stockwright.operators import aggregate
 from stockwright.operators.groups import GROUP_SETTING, TASK_SETTING
 from stockwright.operators.joins import BROADCAST_SETTING
 from stockwright.operators.lines import sold_lines
+from stockwright.operators.quality import latest_orders
 from stockwright.plans import daily
 from stockwright.plans.ingest import lake_catalog_setup
 from stockwright.session import OPEN_FILES_SETTING, default_setting
@@ -127,3 +129,23 @@ def test_the_batch_shuffles_only_the_codes_of_a_line_and_once(
     plans = "".join(plan_of(rows.select("*")) for rows in kept)
     (of_lines,) = shuffles(plans, "store_id")
     assert "order_id" in of_lines and not re.search("quantity|sum", of_lines)
+
+
+def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, plan_of):
+    ids = spark.range(300_000).select(F.concat(F.lit("ORDER-"), "id").alias("id"))
+    alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    _, resent, same_hash = alike.filter("low < high").first()
+    orders = [
+        order(item("A", 9), order_id=resent),
+        order(item("B", 1), order_id=resent, on=1),
+        order(item("C", 2), order_id=same_hash),
+        order(item("D", 3), order_id="SINGLE"),
+        order(item("E", 4), order_id=None),
+    ]
+    latest = latest_orders(Tables(spark, tables(store_orders=orders)).orders)
+    assert "LeftAnti" in plan_of(latest)
+    assert values(latest, "order_id", "items.sku", "total_quantity", "copies") == [
+        (resent, ["B"], 1, 2),
+        (same_hash, ["C"], 2, 1),
+        ("SINGLE", ["D"], 3, 1),
+    ]
