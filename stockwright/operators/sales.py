@@ -9,6 +9,7 @@ from stockwright.functions.dates import week_start
 from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, total, total_if, whole_div
 from stockwright.operators.aggregate import DAY_AND_SKU
+from stockwright.operators.groups import in_key_ranges
 from stockwright.operators.joins import lookup
 from stockwright.operators.lines import is_on_time, line_value, order_lines
 from stockwright.operators.ordering import active
@@ -142,9 +143,13 @@ def weekly_cube(orders: DataFrame, products: DataFrame) -> DataFrame:
 def store_best_sellers(lines: DataFrame, count: int) -> DataFrame:
     """Each store's ``count`` best-selling SKUs per week, with their share of its units."""
     week_and_store, units = ["week_start", "store_id"], F.col("total_quantity")
+    keys = [*week_and_store, "sku"]
+    named = lines.filter(F.col("store_id").isNotNull() & (F.col("sku") != "")).select(
+        week_start("batch_date").alias("week_start"), "store_id", "sku", "quantity"
+    )
     sold = (
-        lines.filter(F.col("store_id").isNotNull() & (F.col("sku") != ""))
-        .groupBy(week_start("batch_date").alias("week_start"), "store_id", "sku")
+        in_key_ranges(named, keys, named.count())
+        .groupBy(*keys)
         .agg(F.sum("quantity").alias("total_quantity"))
         .filter(units > 0)
     )

@@ -16,6 +16,7 @@ from stockwright.operators.lines import sold_lines
 from stockwright.operators.quality import latest_orders
 from stockwright.plans import daily
 from stockwright.plans.ingest import lake_catalog_setup
+from stockwright.plans.sales import top_skus_per_store
 from stockwright.session import OPEN_FILES_SETTING, default_setting
 from stockwright.sources.lake import Lake
 from stockwright.sources.tables import Tables
@@ -149,3 +150,13 @@ def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, p
         (same_hash, ["C"], 2, 1),
         ("SINGLE", ["D"], 3, 1),
     ]
+
+
+def test_best_sellers_get_more_tasks_as_the_lines_grow(spark, tables, plan_of, configure):
+    configure({TASK_SETTING: "2"})
+    skus = spark.sparkContext.defaultParallelism + 3
+    items = [item(f"S{units}", units) for units in range(1, skus + 1)]
+    best = top_skus_per_store(spark, tables(store_orders=[order(*items), order(*items)]), 1)
+    of_lines = shuffles(plan_of(best), "quantity")
+    assert of_lines and all(f", {skus}), " in node for node in of_lines)
+    assert values(best) == [(day(0), "STORE-1", 1, f"S{skus}", 2 * skus, 2 / (skus + 1))]
