@@ -11,12 +11,13 @@ from stockwright.functions.labels import first_label
 from stockwright.functions.quantities import at_least, or_zero, total
 from stockwright.operators.aggregate import DAY_AND_SKU, daily_stock
 from stockwright.operators.exceptions import is_low_stock
+from stockwright.operators.groups import SIZE, is_crowded, rows_in, split_crowded, tasks_for
 from stockwright.operators.joins import lookup
 from stockwright.operators.ordering import active
 from stockwright.operators.ranking import running_total
 from stockwright.operators.timeline import by_day, days_around, next_day
 from stockwright.schemas import MONEY
-from stockwright.sources.storage import materialize
+from stockwright.sources.storage import materialize, store
 
 PAIR = ["warehouse_id", "sku"]
 
@@ -248,27 +249,45 @@ def first_breaches(latest_lines: DataFrame, sales: DataFrame, stock: DataFrame)
     """The first instant in ``latest_lines`` at which a day's sales exceed the morning's stock.
 
     These are all the lines from some instant on, and ``sales`` the totals of the whole days. Most
-    SKUs cannot reach their stock, which the sums show; only the others are followed in time.
+    SKUs cannot reach their stock, which the sums show; only the others are followed in time. One
+    shuffle of the lines serves to pick and to follow them, except that a crowded SKU's lines are
+    followed in blocks.
     """
     morning, before = F.col("morning_stock"), F.col("sold_before")
-    at_risk = (
-        latest_lines.groupBy(*DAY_AND_SKU)
-        .agg(total("quantity").alias("sold"), F.sum(at_least("quantity", 0)).alias("peak"))
-        .join(sales, DAY_AND_SKU)
+    sums = store(
+        latest_lines.groupBy(*DAY_AND_SKU).agg(
+            F.count("*").alias(SIZE),
+            total("quantity").alias("sold"),
+            F.sum(at_least("quantity", 0)).alias("peak"),
+        )
+    )
+    at_risk = store(
+        sums.join(sales, DAY_AND_SKU)
         .withColumn("sold_before", F.col("daily_demand") - F.col("sold"))
         .join(daily_stock(stock).withColumnRenamed("current_stock", "morning_stock"), DAY_AND_SKU)
         .filter(before + F.col("peak") > morning)
-        .select(*DAY_AND_SKU, morning, before)
+        .select(*DAY_AND_SKU, SIZE, morning, before)
     )
-    instants = (
-        lookup(latest_lines, materialize(at_risk), DAY_AND_SKU)
-        .groupBy(*DAY_AND_SKU, morning, before, "received_at")
-        .agg(total("quantity").alias("sold"))
+    spark = latest_lines.sparkSession
+    usual, crowded = split_crowded(latest_lines, DAY_AND_SKU, sums)
+    # The frame of this window takes in all lines of the same instant.
+    up_to_instant = Window.partitionBy(*DAY_AND_SKU).orderBy("received_at")
+    followed = (
+        usual.repartition(tasks_for(spark, rows_in(sums)), *DAY_AND_SKU)
+        .join(at_risk, DAY_AND_SKU)
+        .withColumn("sold_since", F.sum(or_zero("quantity")).over(up_to_instant))
     )
+    if crowded is not None:
+        instants = (
+            lookup(crowded, at_risk.filter(is_crowded(spark)), DAY_AND_SKU)
+            .groupBy(*DAY_AND_SKU, morning, before, "received_at")
+            .agg(total("quantity").alias("sold"))
+        )
+        in_blocks = running_total(instants, DAY_AND_SKU, ["received_at"], sold_since=F.col("sold"))
+        followed = stacked([followed, in_blocks])
     running = before + F.col("sold_since")
     return (
-        running_total(instants, DAY_AND_SKU, ["received_at"], sold_since=F.col("sold"))
-        .filter(running > morning)
+        followed.filter(running > morning)
         .groupBy(*DAY_AND_SKU, morning)
         .agg(
             F.min("received_at").alias("breach_at"),

@@ -52,7 +52,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def append_table(lake: Lake, folder: str, schema: str) -> DayTable:
     """A day table for ``append_once``: every micro-batch has a partition of its own in each day."""
-    return lake.day_table(folder, f"{schema}, micro_batch bigint", split_by=("micro_batch",))
+    columns = f"{schema}, micro_batch bigint"
+    return lake.day_table(folder, columns, split_by=("micro_batch",), bulky=True)
 
 
 def append_once(table: DayTable, rows: DataFrame, batch_id: int) -> None:

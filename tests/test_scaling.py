@@ -3,6 +3,7 @@
 import gzip
 import json
 import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stockwright.operators import aggregate
 from stockwright.operators.groups import GROUP_SETTING, TASK_SETTING
+from stockwright.operators.inventory import first_breaches
 from stockwright.operators.joins import BROADCAST_SETTING
 from stockwright.operators.lines import sold_lines
 from stockwright.operators.quality import latest_orders
@@ -160,3 +162,28 @@ def test_best_sellers_get_more_tasks_as_the_lines_grow(spark, tables, plan_of, c
     of_lines = shuffles(plan_of(best), "quantity")
     assert of_lines and all(f", {skus}), " in node for node in of_lines)
     assert values(best) == [(day(0), "STORE-1", 1, f"S{skus}", 2 * skus, 2 / (skus + 1))]
+
+
+@pytest.mark.parametrize("most_rows, crowded", [("100", False), ("3", True)])
+def test_breaches_take_one_shuffle_of_the_lines_unless_a_sku_is_crowded(
+    spark, tables, plan_of, configure, most_rows, crowded
+):
+    configure({GROUP_SETTING: most_rows})
+    sold = {
+        8: [item("A", 4), item("B", 9), item("B", -9), item("C", None), item("D", 1)],
+        9: [item("A", 2), item("A", 3), item("B", 6), item("UNCOUNTED", 9)],
+        10: [item("A", -9)],
+    }
+    at = {hour: datetime(2025, 3, 3, hour) for hour in sold}
+    orders = [order(*items, received_at=at[hour]) for hour, items in sold.items()]
+    stock = [counted("A", 5), counted("B", 5), counted("C", -1), counted("D", 1)]
+    data = Tables(spark, tables(store_orders=orders, stock_snapshots=stock))
+    lines = sold_lines(data.orders)
+    found = first_breaches(lines, aggregate.daily_sales(lines), data.stock)
+    plan = plan_of(found)
+    assert len(shuffles(plan, "quantity")) == 1 and ("Union" in plan) == crowded
+    assert values(found, "sku", "breach_at", "demand_at_breach") == [
+        ("A", at[9], 9),
+        ("B", at[9], 6),
+        ("C", at[8], 0),
+    ]
