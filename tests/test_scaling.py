@@ -6,6 +6,7 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -45,6 +46,10 @@ def unzipped_lines(table):
     return [line for content in files for line in content.decode().splitlines()]
 
 
+def codecs(files):
+    return {pq.read_metadata(path).row_group(0).column(0).compression for path in files}
+
+
 def test_raw_tables_are_compressed_and_need_no_sort(
     spark, tables, lake_dir, configure, monkeypatch
 ):
@@ -134,6 +139,14 @@ def test_the_batch_shuffles_only_the_codes_of_a_line_and_once(
     assert "order_id" in of_lines and not re.search("quantity|sum", of_lines)
 
 
+def test_the_batch_stores_its_sold_lines_compactly(spark, tables, lake_dir):
+    data = tables(store_orders=[order(item("A", 30), item(" a", None))])
+    daily.daily_replenishment_run(spark, data, lake_dir)
+    stored = Lake.at(spark, lake_dir).sold_lines
+    assert codecs(data_files(stored.path)) == {"ZSTD"}
+    assert values(stored.read(), "line_no", "sku", "quantity") == [(1, "A", 30), (2, " a", None)]
+
+
 def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, plan_of):
     ids = spark.range(300_000).select(F.concat(F.lit("ORDER-"), "id").alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
