@@ -147,6 +147,21 @@ def test_the_batch_stores_its_sold_lines_compactly(spark, tables, lake_dir):
     assert values(stored.read(), "line_no", "sku", "quantity") == [(1, "A", 30), (2, " a", None)]
 
 
+def test_published_copies_are_measured_without_shuffling_their_figures(
+    spark, tables, lake_dir, plan_of
+):
+    orders = [order(item("A", 2), item("A ", 3), None), order(item("B", None), on=1)]
+    copies = daily.aggregate_publication(spark, tables(store_orders=orders), lake_dir)
+    (of_rows,) = shuffles(plan_of(copies), "sku")
+    assert not re.search("total|sum|count", of_rows)
+    assert codecs(data_files(Lake.at(spark, lake_dir).sku_daily_parquet.path)) == {"ZSTD"}
+    assert values(copies) == [
+        (day(on), file_format, *figures)
+        for on, figures in enumerate([(3, 3, 5, 5.0), (1, 1, 0, 0.0)])
+        for file_format in ("csv", "json", "parquet")
+    ]
+
+
 def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, plan_of):
     ids = spark.range(300_000).select(F.concat(F.lit("ORDER-"), "id").alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
