@@ -162,6 +162,17 @@ def test_published_copies_are_measured_without_shuffling_their_figures(
     ]
 
 
+def test_the_mean_quantity_is_worked_out_after_the_shuffles(spark, tables, plan_of):
+    most = 2**31 - 1
+    sold = {"A": [1, 0, None, 0], "B": [None], "C": [most, most], "D": [-3, 2]}
+    orders = [order(*(item(sku, units) for units in lines)) for sku, lines in sold.items()]
+    totals = aggregate.sku_daily(sold_lines(Tables(spark, tables(store_orders=orders)).orders))
+    scans = [line for line in plan_of(totals).splitlines() if line.startswith("ReadSchema")]
+    assert scans and not any("avg_quantity_per_order" in scan for scan in scans)
+    found = values(totals, "sku", "avg_quantity_per_order")
+    assert found == [("A", 1 / 3), ("B", None), ("C", most), ("D", -0.5)]
+
+
 def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, plan_of):
     ids = spark.range(300_000).select(F.concat(F.lit("ORDER-"), "id").alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
