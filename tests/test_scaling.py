@@ -173,6 +173,18 @@ def test_the_mean_quantity_is_worked_out_after_the_shuffles(spark, tables, plan_
     assert found == [("A", 1 / 3), ("B", None), ("C", most), ("D", -0.5)]
 
 
+@pytest.mark.parametrize("most_rows", ["100", "1"])
+def test_a_shuffled_line_ends_with_its_sku(spark, tables, lake_dir, plan_of, configure, most_rows):
+    configure({GROUP_SETTING: most_rows})
+    orders = [order(item("A", 30), item("B", 10)), order(item("A", 10))]
+    data = tables(store_orders=orders, stock_snapshots=[counted("A", 20)])
+    needs = daily.net_demand_calculation(spark, data, lake_dir)
+    assert values(needs, "sku", "net_demand") == [("A", 70), ("B", 60)]
+    plan = plan_of(aggregate.sku_daily(Lake.at(spark, lake_dir).sold_lines.read()))
+    (of_lines,) = (node for node in shuffles(plan, "store_id") if "rangepartitioning" in node)
+    assert re.search(r"Input \[4\]: \[order_id#\d+, .*, sku#\d+\]", of_lines)
+
+
 def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, plan_of):
     ids = spark.range(300_000).select(F.concat(F.lit("ORDER-"), "id").alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
