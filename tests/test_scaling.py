@@ -185,6 +185,13 @@ def test_a_shuffled_line_ends_with_its_sku(spark, tables, lake_dir, plan_of, con
     assert re.search(r"Input \[4\]: \[order_id#\d+, .*, sku#\d+\]", of_lines)
 
 
+def test_the_sums_of_the_aggregate_are_stored_compactly(spark, tables):
+    orders = Tables(spark, tables(store_orders=[order(item("A", 2), item("A", 4))])).orders
+    totals = aggregate.sku_daily(sold_lines(orders))
+    assert codecs(set(totals.inputFiles()) - set(orders.inputFiles())) == {"ZSTD"}
+    assert values(totals) == [(day(0), "A", 6, 1, 1, 3.0, 6.0)]
+
+
 def test_only_repeated_orders_are_compared_and_by_their_full_id(spark, tables, plan_of):
     ids = spark.range(300_000).select(F.concat(F.lit("ORDER-"), "id").alias("id"))
     alike = ids.groupBy(F.hash("id")).agg(F.min("id").alias("low"), F.max("id").alias("high"))
